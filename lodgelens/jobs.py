@@ -3,7 +3,7 @@
 import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lodgelens.plans import (
     cleaning,
@@ -39,3 +39,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for name, member in vars(family).items()
     if inspect.isfunction(member) and member.__module__ == family.__name__ and name[0] != "_"
 }
+
+
+def run_job(spark: SparkSession, name: str, data_dir: str, output_dir: str) -> DataFrame:
+    """Run a job by name. If it stores tables, they go into `output_dir`."""
+    job = JOBS[name]
+    if "output_dir" in inspect.signature(job).parameters:
+        return job(spark, data_dir, output_dir)
+    return job(spark, data_dir)

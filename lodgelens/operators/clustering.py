@@ -62,4 +62,4 @@ def _hashed_vectors(weights: DataFrame) -> DataFrame:
     )
     # A struct can't be cast to a vector, but Arrow batches can be handed back under that type.
     schema = StructType().add("listing_no", "long").add("features", VectorUDT())
-    return stored_form.mapInArrow(iter, schema)
+    return stored_form.mapInArrow(lambda batches: batches, schema)

@@ -71,8 +71,8 @@ def weigh_postings(
     documents = documents.select(corpus, key)
     postings = postings.select(corpus, key, "term", "tf")
 
-    counted = documents if scheme.counts_empty_documents else postings["corpus", key].distinct()
-    sizes = counted.groupBy("corpus").count()
+    with_terms = postings.select("corpus", key).distinct()
+    sizes = (documents if scheme.counts_empty_documents else with_terms).groupBy("corpus").count()
     size_by_corpus = sizes.agg(F.map_from_entries(F.collect_list(F.struct("*")))).scalar()
     vocabulary = materialize(
         postings.groupBy("corpus", "term")
