@@ -5,7 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WHITE_SPACE = r"\p{IsWhite_Space}"
+# The characters that Unicode calls white space.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 PLAIN_WORD = r"[\p{L}\p{N}_]{2,}"
 
 # Straight and curly double quotes, which titles are shown without.
@@ -14,8 +19,7 @@ DOUBLE_QUOTES = '"“”'
 
 def strip_white_space(text: Column | str) -> Column:
     """The text without leading and trailing Unicode white space."""
-    edges = rf"\A{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z"
-    return F.regexp_replace(text, edges, "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def strip_quotes(text: Column | str) -> Column:

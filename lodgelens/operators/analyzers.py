@@ -5,7 +5,7 @@ Each works row by row, apart from the stop word lookup, so counting terms needs
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions.text import plain_words, term_counts
@@ -21,25 +21,45 @@ SHORTEST_REVIEW_WORD = 3
 class Analyzer(ABC):
     """Cuts texts into tokens and removes stop words. Columns other than `text` pass through."""
 
+    # Tokens that go before stop words are looked up, and the length below which they go after.
+    ignored: tuple[str, ...] = ("",)
+    shortest = 1
+
     def __init__(self, stop_words: DataFrame) -> None:
         self.stop_words = WordList(stop_words)
 
     @abstractmethod
     def tokenize(self, texts: DataFrame) -> DataFrame:
-        """Replace `text` by the array `tokens`, which may hold stop words and empty strings."""
+        """Replace `text` by the array of all its `tokens`."""
 
-    def counted(self, texts: DataFrame) -> DataFrame:
-        """Like `tokenize`, but `tokens` holds each distinct `term` once, with its count `tf`."""
-        return self.tokenize(texts).withColumn("tokens", term_counts("tokens"))
+    def is_term(self, token: Column) -> Column:
+        """Whether a token is kept, provided that it is no stop word."""
+        return ~token.isin(*self.ignored) & (F.length(token) >= self.shortest)
 
-    def token_counts(self, texts: DataFrame) -> DataFrame:
-        """One row per text and `term`, stop words included, with its frequency `tf`."""
-        counts = self.tokenize(texts).select("*", F.inline(term_counts("tokens"))).drop("tokens")
-        return counts.where(F.col("term") != "")
+    def token_uses(self, texts: DataFrame) -> DataFrame:
+        """One row per use of a token, as `word`, as it is compared with the stop words."""
+        # A plain `explode` would have the planner compute the tokens twice, once for a filter.
+        uses = self.tokenize(texts).withColumn("word", F.explode_outer("tokens"))
+        return uses.where(~F.col("word").isin(*self.ignored)).drop("tokens")
+
+    def occurrences(self, texts: DataFrame) -> DataFrame:
+        """One row per use of a term, as `word`; the cheaper start for counts over many texts."""
+        terms = self.token_uses(texts).where(self.is_term(F.col("word")))
+        return self.stop_words.drop_rows(terms, "word")
 
     def postings(self, texts: DataFrame) -> DataFrame:
-        """The `token_counts` without stop words."""
-        return self.stop_words.drop_rows(self.token_counts(texts), "term")
+        """One row per text and `term`, with its frequency `tf`."""
+        counts = self.tokenize(texts).select("*", F.inline(term_counts("tokens"))).drop("tokens")
+        return self.stop_words.drop_rows(counts.where(self.is_term(F.col("term"))), "term")
+
+    def clean_texts(self, texts: DataFrame) -> DataFrame:
+        """Replace `text` by `clean_text`, its terms in their order, and their number `words`."""
+        terms = self.tokenize(texts).withColumn("tokens", F.filter("tokens", self.is_term))
+        return (
+            self.stop_words.drop_elements(terms, "tokens")
+            .withColumns({"clean_text": F.array_join("tokens", " "), "words": F.size("tokens")})
+            .drop("tokens")
+        )
 
 
 class PlainWords(Analyzer):
@@ -49,62 +69,41 @@ class PlainWords(Analyzer):
         return texts.withColumn("tokens", plain_words("text")).drop("text")
 
 
-class SegmentedWords(Analyzer):
-    """Lower-cased segmented words without ASCII digits and common symbols."""
-
+class _SegmentingAnalyzer(Analyzer):
     def __init__(self, stop_words: DataFrame, segmenter: Segmenter) -> None:
         super().__init__(stop_words)
         self._segmenter = segmenter
 
-    def tokenize(self, texts: DataFrame) -> DataFrame:
-        tokens = F.split(F.lower(F.regexp_replace("segmented", "[0-9]+", "")), " ")
-        segmented = self._segmenter.segment(texts)
-        return segmented.withColumn("tokens", tokens).drop("segmented", "compounds")
-
-    def token_counts(self, texts: DataFrame) -> DataFrame:
-        return super().token_counts(texts).where(~F.col("term").isin(*IGNORED_SYMBOLS))
+    def _segment(self, texts: DataFrame, spaced_tokens: Column) -> DataFrame:
+        segmented = self._segmenter.segment(texts).withColumn("tokens", F.split(spaced_tokens, " "))
+        return segmented.drop("segmented", "compounds")
 
 
-class ReviewWords(Analyzer):
-    """The meaningful words of reviews: segmented, without any digits, and not too short."""
+class SegmentedWords(_SegmentingAnalyzer):
+    """Lower-cased segmented words without ASCII digits and common symbols."""
 
-    def __init__(self, stop_words: DataFrame, segmenter: Segmenter) -> None:
-        super().__init__(stop_words)
-        self._segmenter = segmenter
+    ignored = ("", *IGNORED_SYMBOLS)
 
     def tokenize(self, texts: DataFrame) -> DataFrame:
-        tokens = F.split(F.regexp_replace("segmented", r"\p{Nd}+", ""), " ")
-        segmented = self._segmenter.segment(texts.withColumn("text", F.lower("text")))
-        return segmented.withColumn("tokens", tokens).drop("segmented", "compounds")
+        return self._segment(texts, F.lower(F.regexp_replace("segmented", "[0-9]+", "")))
 
-    def postings(self, texts: DataFrame) -> DataFrame:
-        return super().postings(texts).where(F.length("term") >= SHORTEST_REVIEW_WORD)
 
-    def occurrences(self, texts: DataFrame) -> DataFrame:
-        """One row per use of a `word`; cheaper than `postings` for counts over many texts."""
-        tokens = self.tokenize(texts)
-        uses = tokens.withColumn("word", F.explode_outer("tokens")).drop("tokens")
-        long_enough = uses.where(F.length("word") >= SHORTEST_REVIEW_WORD)
-        return self.stop_words.drop_rows(long_enough, "word")
+class ReviewWords(_SegmentingAnalyzer):
+    """The meaningful words of reviews: segmented, without any digits, and not too short."""
 
-    def clean_texts(self, texts: DataFrame) -> DataFrame:
-        """Replace `text` by `clean_text`, its words in their order, and their number `words`."""
-        long_enough = F.filter("tokens", lambda token: F.length(token) >= SHORTEST_REVIEW_WORD)
-        tokens = self.tokenize(texts).withColumn("tokens", long_enough)
-        return (
-            self.stop_words.drop_elements(tokens, "tokens")
-            .withColumns({"clean_text": F.array_join("tokens", " "), "words": F.size("tokens")})
-            .drop("tokens")
-        )
+    shortest = SHORTEST_REVIEW_WORD
+
+    def tokenize(self, texts: DataFrame) -> DataFrame:
+        lowered = texts.withColumn("text", F.lower("text"))
+        return self._segment(lowered, F.regexp_replace("segmented", r"\p{Nd}+", ""))
 
 
-def stop_word_usage(stop_words: DataFrame, **token_counts: DataFrame) -> DataFrame:
-    """Per distinct stop word, how many tokens it removes from each of the named token counts."""
-    listed = stop_words.select("word")
-    removed = listed
-    for name, counts in token_counts.items():
-        tokens = counts.select(F.col("term").alias("word"), F.col("tf").alias(name))
-        stopped = tokens.join(listed, "word", "left_semi")
-        removed = removed.unionByName(stopped, allowMissingColumns=True)
-    totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in token_counts)
-    return removed.groupBy("word").agg(*totals)
+def stop_word_usage(stop_words: DataFrame, **token_uses: DataFrame) -> DataFrame:
+    """Per distinct stop word, how many rows it removes from each of the named `token_uses`."""
+    removed = listed = stop_words.select("word")
+    for name, uses in token_uses.items():
+        counts = uses.groupBy("word").agg(F.count("*").alias(name))
+        removed = removed.unionByName(
+            counts.join(listed, "word", "left_semi"), allowMissingColumns=True
+        )
+    return removed.groupBy("word").agg(*(F.zeroifnull(F.sum(n)).alias(n) for n in token_uses))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.operators.analyzers import ReviewWords
+from lodgelens.operators.joins import join_skewed
 from lodgelens.operators.review_words import word_contrast
 
 # Decimal sums don't depend on the order of addition, so equal texts get equal probabilities.
@@ -30,8 +31,7 @@ def predict_level(texts: DataFrame, model: DataFrame, analyzer: ReviewWords) ->
     """Replace each review's `text` by `p_high` and `predicted_side`. Unseen words don't count."""
     prior = model.where(F.col("word").isNull()).select("log_odds").scalar()
     evidence = (
-        analyzer.occurrences(texts.select("review_no", "text"))
-        .join(model, "word")
+        join_skewed(analyzer.occurrences(texts.select("review_no", "text")), model, "word")
         .groupBy("review_no")
         .agg(F.sum("log_odds").alias("evidence"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lodgelens.operators.joins import join_skewed
 from lodgelens.workspace import materialize
 
 CLUSTERS = 10
@@ -27,7 +28,7 @@ def cluster_listings(weights: DataFrame, clusters: int = CLUSTERS, seed: int = 4
     )
     similarity = F.least(F.col("product") / F.col("length"), F.lit(1.0)).alias("similarity")
     return (
-        labelled.join(centres, ["cluster", "term"])
+        join_skewed(labelled, centres, ["term", "cluster"])
         .groupBy("listing_no", "cluster")
         .agg(F.sum(F.col("weight") * F.col("mass")).alias("product"))
         # One row per cluster.

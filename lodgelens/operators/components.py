@@ -1,14 +1,14 @@
 """Connected components by randomised contraction.
 
-In each round every node joins the neighbour with the lowest hash, which shrinks a graph of any
-shape by a constant factor, so even long chains take only logarithmically many rounds (Bögeholz,
+In each step every node joins the neighbour with the lowest hash, which shrinks a graph of any
+shape by a constant factor, so even long chains take only logarithmically many steps (Bögeholz,
 Brand and Todor, "In-database Connected Component Analysis", 2020).
 """
 
 from collections.abc import Hashable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.operators.joins import join_skewed
@@ -27,20 +27,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _roots(edges: DataFrame, depth: int) -> DataFrame:
     """Map every `node` to a `root` that it shares with exactly the nodes connected to it."""
-    ends = F.array("a", "b")
-    by_hash = F.array_min(F.transform(ends, lambda n: F.struct(F.xxhash64(n, F.lit(depth)), n)))
+
+    def hashed(end: str) -> Column:
+        return F.struct(F.xxhash64(end, F.lit(depth)).alias("hash"), F.col(end).alias("node"))
+
+    ends, choice = F.explode(F.array("a", "b")), F.least(hashed("a"), hashed("b"))
     leaders = materialize(
-        edges.select(F.explode(ends).alias("node"), by_hash.alias("choice"))
+        edges.select(ends.alias("node"), choice.alias("choice"))
         .groupBy("node")
-        .agg(F.min("choice").alias("choice"))
-        .select("node", "choice.*")
-        .toDF("node", "hash", "leader")
-        .drop("hash")
+        .agg(F.min("choice")["node"].alias("leader"))
     )
+    for end in ("a", "b"):
+        edges = join_skewed(edges, leaders.toDF(end, f"of_{end}"), end)
     contracted = materialize(
-        edges.join(leaders.toDF("a", "of_a"), "a")
-        .join(leaders.toDF("b", "of_b"), "b")
-        .where(F.col("of_a") != F.col("of_b"))
+        edges.where(F.col("of_a") != F.col("of_b"))
         .select(F.least("of_a", "of_b").alias("a"), F.greatest("of_a", "of_b").alias("b"))
         .distinct()
     )

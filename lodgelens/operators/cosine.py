@@ -46,14 +46,12 @@ class _Load(NamedTuple):
 def pack_vectors(weights: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """One row per `corpus` and key: parallel arrays `terms` and `weights`, and any aggregates.
 
-    A row with a null term stands for a vector that may be empty.
+    A row with null term and weight stands for a vector that may be empty.
     """
-    entries = F.collect_list(F.when(F.col("term").isNotNull(), F.struct("term", "weight")))
-    return (
-        weights.groupBy("corpus", key)
-        .agg(entries.alias("entries"), *aggregates)
-        .withColumns({"terms": F.col("entries.term"), "weights": F.col("entries.weight")})
-        .drop("entries")
+    return weights.groupBy("corpus", key).agg(
+        F.collect_list("term").alias("terms"),
+        F.collect_list("weight").alias("weights"),
+        *aggregates,
     )
 
 
@@ -63,25 +61,26 @@ def best_matches(
     """Each query's best listings of its corpus: `query`, `rank`, `listing_no`, `similarity`.
 
     Both inputs are stored, packed vectors. A query has a unique key `query` and wants `k` results,
-    at most `max_k`. If it has a `listing_no` of its own, that listing is not eligible. Ties go to
-    the lower `listing_no`. With `keep_zeros`, listings that share no term are eligible too.
+    at most `max_k`. Ties go to the lower `listing_no`. With `keep_zeros`, listings that share no
+    term are eligible too.
     """
     matches = _score_tiles(*_lay_tiles(queries, listings), _select_best(keep_zeros))
     return rank_matches(matches, max_k)
 
 
 def best_within_blocks(vectors: DataFrame, blocks: int, k: int) -> DataFrame:
-    """Unranked matches of every listing with its `k` best others in the same numbered `block`."""
+    """Unranked matches that include each listing's `k` best others in its numbered `block`."""
     rows = vectors.select(
         F.col("block").alias("tile"),
         F.col("listing_no").alias("query"),
-        F.lit(k).alias("k"),
+        F.lit(k + 1).alias("k"),
         F.lit(True).alias("is_listing"),
         "listing_no",
         "terms",
         "weights",
     )
-    return _score_tiles(rows, blocks, _select_best(keep_zeros=True))
+    matches = _score_tiles(rows, blocks, _select_best(keep_zeros=True))
+    return matches.where(F.col("query") != F.col("listing_no"))
 
 
 def rank_matches(matches: DataFrame, max_k: int) -> DataFrame:
@@ -108,12 +107,6 @@ def matches_above(vectors: DataFrame, floor: float) -> DataFrame:
 
 def _select_best(keep_zeros: bool) -> _Selector:
     def select(scores: np.ndarray, queries: pa.Table, listings: pa.Table) -> tuple:
-        numbers = listings["listing_no"].to_numpy()
-        rows = np.flatnonzero(queries["listing_no"].is_valid())
-        own = queries["listing_no"].drop_null().to_numpy()
-        columns = np.searchsorted(numbers, own).clip(max=len(numbers) - 1)
-        present = numbers[columns] == own
-        scores[rows[present], columns[present]] = -np.inf
         if not keep_zeros:
             scores[scores == 0] = -np.inf
         return best_cells(scores, queries["k"].to_numpy(), COMPARED_DECIMALS)
@@ -166,9 +159,7 @@ def _score_tiles(rows: DataFrame, tiles: int, select: _Selector) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.Table.from_batches(batches)
         queries = tile.filter(pc.is_valid(tile["query"])).combine_chunks()
-        listings = tile.filter(tile["is_listing"])
-        _, once_in_order = np.unique(listings["listing_no"].to_numpy(), return_index=True)
-        listings = listings.take(once_in_order).combine_chunks()
+        listings = tile.filter(tile["is_listing"]).sort_by("listing_no").combine_chunks()
         if not queries.num_rows or not listings.num_rows:
             return
         for first, scores in sparse_products(queries, listings):

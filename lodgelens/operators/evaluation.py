@@ -1,13 +1,12 @@
 """How well rating models do on the held-out ratings."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgelens.concurrency import concurrently
 from lodgelens.functions.reviews import DEFAULT_RESULTS
 from lodgelens.operators.factorization import AlsSettings, RatingModel, TrainingSet
 from lodgelens.operators.ranking import in_rank_order
@@ -21,9 +20,6 @@ PARAMETER_GRID = tuple(
     for regularisation in (0.1, 0.5, 1.0)
 )
 
-# A fit is a chain of short stages, so a few side by side keep a cluster busier than one.
-CONCURRENT_FITS = 3
-
 
 class Trial(NamedTuple):
     """A fitted model and its error; `rmse` is None if it can score no held-out rating."""
@@ -56,15 +52,13 @@ def run_trials(ratings: DataFrame, grid: Sequence[AlsSettings] = PARAMETER_GRID)
     """Fit and measure one model per setting. The best comes first; simpler ones win ties."""
     training = TrainingSet(training_share(ratings))
 
-    @inheritable_thread_target(ratings.sparkSession)
     def run(settings: AlsSettings) -> Trial:
         model = RatingModel(materialize(training.fit(settings).vectors))
         predictions = model.predict(held_out_share(ratings))
         scored, rmse = predictions.agg(F.count("*"), _rmse(F.col("prediction"))).first()
         return Trial(settings, model, scored, rmse)
 
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-        trials = list(pool.map(run, grid))
+    trials = concurrently(ratings.sparkSession, run, grid)
     return sorted(
         trials, key=lambda t: (t.rmse or 0.0, t.settings.factor_count, t.settings.regularisation)
     )

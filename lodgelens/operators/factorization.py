@@ -65,11 +65,9 @@ class RatingModel:
         """Add a `prediction` on the rating scale; rows with an unknown guest or hotel go."""
         products = F.zip_with("of_guest", "of_hotel", lambda a, b: a.cast("double") * b)
         prediction = F.aggregate(products, F.lit(0.0), lambda total, p: total + p, clamp_score)
-        return (
-            pairs.join(self.guests.toDF("guest_key", "of_guest"), "guest_key")
-            .join(self.hotels.toDF("hotel_id", "of_hotel"), "hotel_id")
-            .select(*pairs.columns, prediction.alias("prediction"))
-        )
+        with_guest = join_skewed(pairs, self.guests.toDF("guest_key", "of_guest"), "guest_key")
+        with_both = join_skewed(with_guest, self.hotels.toDF("hotel_id", "of_hotel"), "hotel_id")
+        return with_both.select(*pairs.columns, prediction.alias("prediction"))
 
 
 class TrainingSet:
@@ -83,7 +81,7 @@ class TrainingSet:
 
     def __init__(self, ratings: DataFrame) -> None:
         self._ratings = ratings
-        self._ids = materialize(assign_ids(entities(ratings)))
+        self._ids = assign_ids(entities(ratings))
         total, busiest = self._ids.agg(F.sum("ratings"), F.max("ratings")).first()
         self._size = (total or 0) // len(ENTITY_KEYS)
         self._has_stand_ins = (busiest or 0) > RATINGS_PER_ID
@@ -91,7 +89,7 @@ class TrainingSet:
         if self._has_stand_ins:
             self._stand_ins = _stand_ins(self._ids)
             numbered = _share_among_stand_ins(numbered, self._stand_ins)
-        self._numbered = materialize(numbered.select("guest_no", "hotel_no", "rating"))
+        self._numbered = numbered.select("guest_no", "hotel_no", "rating")
 
     def fit(self, settings: AlsSettings = AlsSettings()) -> RatingModel:
         """Factorise the ratings. Save the model before using it more than once."""
@@ -103,9 +101,10 @@ class TrainingSet:
             return RatingModel(ids.join(vectors, ["kind", "entity_id"]))
 
         merged = _merge_stand_ins(vectors, self._stand_ins, settings.factor_count)
-        hotels = materialize(ids.where(F.col("kind") == "hotel").join(merged, ["kind", "entity_id"]))
+        is_hotel = F.col("kind") == "hotel"
+        hotels = materialize(ids.where(is_hotel).join(merged, ["kind", "entity_id"]))
         solved = solve_guests(self._ratings, RatingModel(hotels).hotels, settings)
-        guests = ids.where(F.col("kind") == "guest").join(
+        guests = ids.where(~is_hotel).join(
             solved.select(F.col("guest_key").alias("entity_key"), "factors"), "entity_key"
         )
         return RatingModel(hotels.unionByName(guests))
@@ -147,7 +146,7 @@ def _share_among_stand_ins(ratings: DataFrame, stand_ins: DataFrame) -> DataFram
         busy = firsts.select(F.col("entity_id").alias(column), "shares", "stand_in")
         stand_in = F.col("stand_in") - F.pmod(F.xxhash64("review_no"), "shares").cast("int")
         ratings = (
-            ratings.join(busy, column, "left")
+            join_skewed(ratings, busy, column, "left")
             .withColumn(column, F.coalesce(stand_in, column))
             .drop("shares", "stand_in")
         )

@@ -181,35 +181,39 @@ def review_totals(hotels: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
-def insight_report(hotels: DataFrame, reviews: DataFrame, top_words: DataFrame) -> DataFrame:
-    """All reports for each hotel name, as `section`, `label`, `amount` and `score`."""
+def insight_report(
+    hotels: DataFrame, *, aspects: DataFrame, counts: DataFrame, months: DataFrame, words: DataFrame
+) -> DataFrame:
+    """Gather four reports for each name in `hotels`, as `section`, `label`, `amount` and `score`.
+
+    They are those of `compare_with_all`, `breakdowns` and `monthly_trend`, and the top words per
+    hotel and side. A name stands for its first listing.
+    """
     names = materialize(first_listings(hotels, "hotel_name", "listing_no", "hotel_id"))
-    aspects = (
-        compare_with_all(hotels)
-        .join(names.drop("hotel_id"), "listing_no")
+    of_listing = (
+        aspects.join(names.drop("hotel_id"), "listing_no")
         .withColumnsRenamed(
             {"aspect": "label", "hotel_score": "hotel", "all_hotels_score": "all_hotels"}
         )
         .unpivot(["hotel_name", "hotel_id", "label"], ["hotel", "all_hotels"], "section", "score")
     )
-    month = F.col("month_end").cast("string")
     sections = [
-        _section(breakdowns(reviews), F.col("dimension"), F.col("label"), "reviews"),
-        _section(monthly_trend(reviews), F.lit("month"), month, "reviews", "avg_score"),
-        _section(top_words, F.concat("side", F.lit("_words")), F.col("word"), "occurrences"),
+        _section(counts, F.col("dimension"), "label", "reviews"),
+        _section(months, F.lit("month"), "month_end", "reviews", "avg_score"),
+        _section(words, F.concat("side", F.lit("_words")), "word", "occurrences"),
     ]
     of_reviews = reduce(DataFrame.unionByName, sections).join(names, "hotel_id")
-    report = of_reviews.unionByName(aspects, allowMissingColumns=True)
+    report = of_reviews.unionByName(of_listing, allowMissingColumns=True)
     return report.select("hotel_name", "hotel_id", "section", "label", "amount", "score")
 
 
 def _section(
-    rows: DataFrame, section: Column, label: Column, amount: str, score: str | None = None
+    rows: DataFrame, section: Column, label: str, amount: str, score: str | None = None
 ) -> DataFrame:
     return rows.select(
         "hotel_id",
         section.alias("section"),
-        label.alias("label"),
+        F.col(label).cast("string").alias("label"),
         F.col(amount).alias("amount"),
         (F.col(score) if score else F.lit(None).cast("double")).alias("score"),
     )

@@ -12,11 +12,14 @@ def join_skewed(
     """Join `rows`, which has hot keys, with a `lookup` that has few rows per key.
 
     Spark broadcasts a lookup that it measures to be small. Beyond that, adaptive execution splits
-    each hot key of `rows` over many tasks, but only if both sides are shuffled for the join
-    itself. A lookup just aggregated by the same key would keep its partitioning and silently
-    switch the splitting off, so its key is passed through a generator, which makes it a new
-    column to the planner.
+    each hot key of `rows` over many tasks, but only if no neighbouring step shares the join's
+    partitioning. A lookup just aggregated by the key, or a later aggregation that includes the key,
+    would silently switch the splitting off. This function rules both out.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    reshuffled = lookup.withColumn(keys[0], F.explode(F.array(keys[0])))
-    return rows.join(reshuffled, keys, how)
+    return _as_new_column(rows.join(_as_new_column(lookup, keys[0]), keys, how), keys[0])
+
+
+def _as_new_column(rows: DataFrame, key: str) -> DataFrame:
+    """The same rows, but the planner no longer knows how they are partitioned by `key`."""
+    return rows.withColumn(key, F.explode(F.array(key)))

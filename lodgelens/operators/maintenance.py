@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgelens.functions.text import term_counts
 from lodgelens.operators.analyzers import PlainWords
 from lodgelens.operators.catalogue import (
     fill_and_classify,
@@ -97,7 +98,8 @@ class _AnalysedHotelTable(HotelTable):
         texts = versions.select(
             *_VERSION, *SCORES, "comments_count", F.col("hotel_description").alias("text")
         )
-        return self._analyzer.counted(texts).withColumnRenamed("tokens", "hotel_description")
+        tokens = self._analyzer.tokenize(texts)
+        return tokens.withColumn("hotel_description", term_counts("tokens")).drop("tokens")
 
 
 class RefreshableIndex:

@@ -44,7 +44,7 @@ def _middles_from_counts(histogram: list[Row]) -> dict[str, list[float]]:
 
 
 def _middles_by_sorting(values: DataFrame, key: str) -> dict[str, list[float]]:
-    numbered = number_rows(values, ["value", key], by=["name"])
+    numbered = number_rows(values, ["value", key], kind="name")
     ends = numbered.groupBy("name").agg(F.max("position").alias("last"))
     in_middle = F.abs(2 * F.col("position") - F.col("last")) <= 1
     middles = join_skewed(numbered, ends, "name").where(in_middle)

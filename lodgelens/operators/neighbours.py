@@ -5,10 +5,11 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgelens.operators.catalogue import first_listings
 from lodgelens.operators.components import connected_components
 from lodgelens.operators.cosine import best_matches, best_within_blocks, pack_vectors, rank_matches
 from lodgelens.operators.joins import join_skewed
-from lodgelens.operators.ranking import comparable, number_rows
+from lodgelens.operators.ranking import comparable, in_rank_order, number_rows, top_k
 from lodgelens.workspace import materialize
 
 NEIGHBOURS = 5
@@ -16,7 +17,7 @@ NEIGHBOURS = 5
 # The approximate method sorts the catalogue in this many orders and compares within blocks of
 # this many listings.
 SORT_ORDERS = 4
-BLOCK_LISTINGS = 1024
+BLOCK_LISTINGS = 512
 
 # Sort keys are drawn with this power of the weight, which favours a listing's telling terms.
 _KEY_SHARPNESS = 4
@@ -31,12 +32,40 @@ def nearest_listings(
     """Exactly the `k` most similar other listings, for all listings or those among `anchors`.
 
     The result has `listing_no`, `rank`, `similar_listing_no` and `similarity`. The arithmetic grows
-    with anchors times listings; `nearly_nearest_listings` grows linearly.
+    with distinct anchors times distinct listings; `nearly_nearest_listings` grows linearly.
+
+    Copies of one text ask once between them, for one result more than `k` since each drops itself
+    from the answer. For the same reason, only the first `k + 1` copies can be anyone's neighbour.
     """
-    vectors = materialize(_vectors(weights))
-    asking = vectors if anchors is None else vectors.join(anchors, "listing_no", "left_semi")
-    queries = asking.withColumns({"query": F.col("listing_no"), "k": F.lit(k)})
-    return _as_neighbours(best_matches(queries, vectors, k, keep_zeros))
+    vectors = materialize(_vectors(weights, _fingerprint().alias("query")))
+    eligible = materialize(top_k(vectors, ["query"], ["listing_no"], k + 1))
+    asking, queries = vectors.select("listing_no", "query"), eligible.where(F.col("rank") == 1)
+    if anchors is not None:
+        asking = asking.join(anchors, "listing_no", "left_semi")
+        queries = queries.join(asking.select("query").distinct(), "query", "left_semi")
+    queries = queries.drop("listing_no", "rank").withColumn("k", F.lit(k + 1))
+
+    match = F.struct(F.col("listing_no").alias("similar_listing_no"), "similarity")
+    answers = (
+        best_matches(queries, eligible.drop("query", "rank"), k + 1, keep_zeros)
+        .groupBy("query")
+        .agg(in_rank_order(match).alias("matches"))
+    )
+    others = F.filter("matches", lambda m: m["similar_listing_no"] != F.col("listing_no"))
+    return (
+        join_skewed(asking, answers, "query")
+        .select("listing_no", F.posexplode(F.slice(others, 1, k)))
+        .select("listing_no", (F.col("pos") + 1).alias("rank"), "col.*")
+    )
+
+
+def neighbours_of_hotels(hotels: DataFrame, catalogue: DataFrame, weights: DataFrame) -> DataFrame:
+    """For each `hotel_id` that `hotels` mentions, the neighbours of its first catalogue listing."""
+    wanted = hotels.select("hotel_id").distinct()
+    anchors = materialize(
+        first_listings(catalogue, "hotel_id", "listing_no").join(wanted, "hotel_id", "left_semi")
+    )
+    return anchors.join(nearest_listings(weights, anchors), "listing_no")
 
 
 def nearly_nearest_listings(
@@ -55,49 +84,44 @@ def nearly_nearest_listings(
     signatures = F.array(
         *(F.slice(F.concat("samples", "samples"), first + 1, orders) for first in range(orders))
     )
-    keyed = materialize(_vectors(weights).drop("corpus").withColumn("samples", samples))
-    placed = keyed.withColumn("signature", F.explode(signatures)).drop("samples")
+    keyed = materialize(_vectors(weights, samples.alias("samples")).drop("corpus"))
+    placed = keyed.select("listing_no", F.explode(signatures).alias("signature"))
     places = keyed.count() * orders
     blocks = max(1, math.ceil(places / block_listings))
     block = F.floor(F.col("position") * (blocks / max(places, 1)))
-    blocked = number_rows(placed, ["signature", "listing_no"]).withColumn("block", block)
+    ordered = number_rows(placed, ["signature", "listing_no"])
+    seats = ordered.select("listing_no", block.alias("block")).distinct()
+    blocked = keyed.join(seats, "listing_no")
     matches = best_within_blocks(blocked, blocks, k).dropDuplicates(["query", "listing_no"])
-    return _as_neighbours(rank_matches(matches, k))
+    return rank_matches(matches, k).toDF("listing_no", "rank", "similar_listing_no", "similarity")
 
 
-def _vectors(weights: DataFrame) -> DataFrame:
-    return pack_vectors(weights.withColumn("corpus", F.lit(0)), "listing_no")
+def _vectors(weights: DataFrame, *aggregates: Column) -> DataFrame:
+    return pack_vectors(weights.withColumn("corpus", F.lit(0)), "listing_no", *aggregates)
 
 
-def _sampled_term(seed: int) -> Column:
-    """The hash of one term of a vector, drawn so that similar vectors tend to draw the same."""
-
-    def draw(term: Column, weight: Column) -> Column:
-        ticket = F.xxhash64(term, F.lit(seed))
-        uniform = (F.pmod(ticket, F.lit(1 << 30)) + 1) / (1 << 30)
-        wait = -F.log(uniform) / F.pow(weight, _KEY_SHARPNESS)
-        return F.struct(wait.alias("wait"), ticket.alias("ticket"))
-
-    return F.array_min(F.zip_with("terms", "weights", draw))["ticket"]
+def _fingerprint() -> Column:
+    """Aggregate a vector's weights into 128 bits that don't depend on their order."""
+    weight = (F.col("weight") * 1e12).cast("long")
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "term", weight)) for seed in range(2))
+    return F.concat_ws(":", *halves)
 
 
-def _as_neighbours(matches: DataFrame) -> DataFrame:
-    return matches.select(
-        F.col("query").alias("listing_no"),
-        "rank",
-        F.col("listing_no").alias("similar_listing_no"),
-        "similarity",
-    )
+def _sampled_term(seed: int) -> Column:
+    """Aggregate a vector into the hash of one term; similar vectors tend to draw the same."""
+    ticket = F.xxhash64(F.lit(seed), "term")
+    uniform = (F.pmod(ticket, F.lit(1 << 30)) + 1) / (1 << 30)
+    return F.min_by(ticket, -F.log(uniform) / F.pow("weight", _KEY_SHARPNESS))
 
 
-def describe_neighbours(neighbours: DataFrame, catalogue: DataFrame, **columns: str) -> DataFrame:
-    """Insert catalogue columns of the neighbour before `similarity`, as `new_name="column"`."""
-    facts = catalogue.select(
-        F.col("listing_no").alias("similar_listing_no"),
-        *(F.col(column).alias(name) for name, column in columns.items()),
+def describe_neighbours(neighbours: DataFrame, catalogue: DataFrame, *columns: str) -> DataFrame:
+    """Insert columns of the neighbour before `similarity`; its id is `similar_hotel_id`."""
+    renamed = catalogue.withColumnsRenamed(
+        {"listing_no": "similar_listing_no", "hotel_id": "similar_hotel_id"}
     )
+    facts = renamed.select("similar_listing_no", *columns)
     leading = [name for name in neighbours.columns if name != "similarity"]
-    described = join_skewed(neighbours, facts, "similar_listing_no")
+    described = join_skewed(neighbours, facts, "similar_listing_no", "left")
     return described.select(*leading, *columns, "similarity")
 
 

@@ -16,8 +16,11 @@ from lodgelens.workspace import materialize
 
 STRONG_SIMILARITY = 0.8
 
-# A term in more prefixes than this is not joined on; its listings are matched in tiles instead.
-CROWDED_TERM = 100
+# A term that is in the prefix of more than this share of the listings is not joined on, since tiles
+# match them faster. The number of listings that this means is kept within these bounds.
+CROWDED_SHARE = 0.005
+CROWDED_AT_LEAST = 100
+CROWDED_AT_MOST = 5000
 
 # Prefixes are made this much longer than needed, so that sharing a term or two by chance isn't
 # enough to have a pair verified.
@@ -29,14 +32,15 @@ def similar_pairs(index: Index, threshold: float = STRONG_SIMILARITY) -> DataFra
 
     A listing is crowded if its prefix holds a crowded term, as in a large group of copies. Pairs of
     two crowded listings come from the sharded index, all others from the prefix join, in which no
-    row meets more than `CROWDED_TERM` others. No pair is missed either way.
+    row meets more than a bounded number of others. No pair is missed either way.
     """
     floor = threshold - 10.0**-COMPARED_DECIMALS
     if floor <= _PREFIX_MARGIN:
         raise ValueError(f"The threshold must be above {_PREFIX_MARGIN}, not {threshold}")
     vectors = materialize(_with_prefixes(index, floor - _PREFIX_MARGIN))
     prefixes = vectors.select("listing_no", "tail", F.inline("prefix"))
-    crowded_terms = prefixes.groupBy("term").count().where(F.col("count") > CROWDED_TERM)
+    limit = min(max(vectors.count() * CROWDED_SHARE, CROWDED_AT_LEAST), CROWDED_AT_MOST)
+    crowded_terms = prefixes.groupBy("term").count().where(F.col("count") > limit)
     crowded = materialize(
         join_skewed(prefixes, crowded_terms, "term", "left_semi")
         .select("listing_no", F.lit(True).alias("crowded"))

@@ -1,5 +1,6 @@
 """Ranking and numbering that never sort a whole table or a whole group in one task."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
@@ -29,33 +30,40 @@ def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k:
     if k <= MAP_SIDE_TOP_K:
         rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
         return rows.withColumn("rank", rank).where(F.col("rank") <= k)
-    kept = number_rows(rows, order, by).where(F.col("position") < k)
-    return kept.withColumn("rank", (F.col("position") + 1).cast("int")).drop("position")
+    numbered = number_rows(rows, [*by, *order])
+    starts = numbered.groupBy(*by).agg(F.min("position").alias("start"))
+    rank = F.col("position") - F.col("start") + 1
+    kept = join_skewed(numbered, starts, by).where(rank <= k)
+    return kept.select(*rows.columns, rank.cast("int").alias("rank"))
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()
+    rows: DataFrame, order: Sequence[Column | str], kind: str | None = None
 ) -> DataFrame:
-    """Add each row's `position` in its group, from 0 without gaps. `order` must leave no ties.
+    """Add each row's `position` in an `order` without ties, from 0 and without gaps.
 
+    `kind` may name a text column with a handful of values, each of which is numbered by itself.
     The rows are sorted in ranges, and every range counts on from the sizes of those before it.
-    Only these sizes, one number per partition, are collected.
+    Only these sizes, one number per partition and kind, are collected.
     """
+    keys = [kind, *order] if kind else order
     ranges = materialize(
-        rows.repartitionByRange(*by, *order)
-        .sortWithinPartitions(*by, *order)
+        rows.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
         .withColumn("range_no", F.spark_partition_id())
         .withColumn("position", F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK))
     )
-    sizes = dict(ranges.groupBy("range_no").count().collect())
-    earlier = [sizes.get(range_no, 0) for range_no in range(max(sizes, default=0))]
+    label = F.col(kind) if kind else F.lit("")
+    range_sizes, kind_sizes = Counter(), Counter()
+    for range_no, name, size in ranges.groupBy("range_no", label).count().collect():
+        range_sizes[range_no] += size
+        kind_sizes[name] += size
+
+    earlier = [range_sizes[range_no] for range_no in range(max(range_sizes, default=0))]
     start = F.lit(np.cumsum([0, *earlier], dtype=np.int64))[F.col("range_no")]
-    numbered = ranges.withColumn("position", start + F.col("position")).drop("range_no")
-    if not by:
-        return numbered
-    starts = numbered.groupBy(*by).agg(F.min("position").alias("group_start"))
-    position = (F.col("position") - F.col("group_start")).alias("position")
-    return join_skewed(numbered, starts, by).select(*rows.columns, position)
+    for name in sorted(kind_sizes)[:-1]:
+        start -= F.when(label > name, kind_sizes[name]).otherwise(0)
+    return ranges.withColumn("position", start + F.col("position")).drop("range_no")
 
 
 def largest(rows: DataFrame, column: str) -> int:

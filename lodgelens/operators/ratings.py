@@ -69,7 +69,7 @@ def assign_ids(keys: DataFrame, existing: DataFrame | None = None) -> DataFrame:
         (first_id + F.col("position")).try_cast("int"),
         F.raise_error("There are more keys than 32-bit ids."),
     )
-    numbered = number_rows(keys, ["entity_key"], by=["kind"])
+    numbered = number_rows(keys, ["entity_key"], kind="kind")
     return numbered.select("kind", "entity_key", entity_id.alias("entity_id"), *keys.columns[2:])
 
 

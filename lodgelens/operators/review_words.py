@@ -1,4 +1,4 @@
-"""What guests write about. The inputs have one row per use of a `word`, with the review's `side`."""
+"""What guests write about. Inputs have one row per use of a `word`, with the review's `side`."""
 
 from collections.abc import Sequence
 

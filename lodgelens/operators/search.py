@@ -2,13 +2,16 @@
 
 from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodgelens.concurrency import concurrently
 from lodgelens.operators.analyzers import Analyzer
-from lodgelens.operators.catalogue import MIN_COMMENTS, searchable_text
+from lodgelens.operators.catalogue import MIN_COMMENTS, has_comments, searchable_text
 from lodgelens.operators.cosine import best_matches, pack_vectors
+from lodgelens.operators.joins import join_skewed
 from lodgelens.operators.ranking import comparable, largest, top_k
 from lodgelens.operators.requests import hand_out, wanting_results
 from lodgelens.operators.tfidf import LOG2, SMOOTH, Index, Scheme, build_index, unit_weights
@@ -46,7 +49,7 @@ def search(requests: DataFrame, index: Index, analyzer: Analyzer) -> DataFrame:
         .withColumns({name: F.coalesce(name, F.array()) for name in ("terms", "weights")})
     )
     asked_terms = query_vectors.select("corpus", F.explode("terms").alias("term")).distinct()
-    reached = index.weights.join(asked_terms, ["corpus", "term"], "left_semi")
+    reached = join_skewed(index.weights, asked_terms, ["term", "corpus"], "left_semi")
     fillers = top_k(index.documents, ["corpus"], ["listing_no"], max_k).drop("rank")
     candidates = reached.unionByName(fillers, allowMissingColumns=True)
     listing_vectors = materialize(pack_vectors(candidates, "listing_no"))
@@ -64,19 +67,34 @@ def search_with_settings(
     """
     defaults = {"search_method": DEFAULT_METHOD, "min_comments": MIN_COMMENTS}
     requests = materialize(wanting_results(requests).fillna(defaults))
-    answers = [requests.sparkSession.createDataFrame([], ANSWER_SCHEMA).limit(0)]
-    for method, scheme in METHODS.items():
-        of_method = requests.where(F.col("search_method") == method)
-        for thresholds in _pages_of_thresholds(of_method):
-            texts = listings.where(F.col("comments_count") > thresholds[0]).select(
-                "listing_no", _corpora_holding(thresholds), searchable_text().alias("text")
-            )
-            analyzer = analyzer_of(scheme)
-            index = build_index(texts, analyzer, scheme, F.sequence(F.lit(0), "last_corpus"))
-            corpus = (F.array_position(F.lit(thresholds), F.col("min_comments")) - 1).cast("int")
-            page = of_method.withColumn("corpus", corpus).where(F.col("corpus") >= 0)
-            answers.append(search(page, index, analyzer))
-    return reduce(DataFrame.unionByName, answers)
+
+    def answer(method: str) -> list[DataFrame]:
+        of_method, scheme = requests.where(F.col("search_method") == method), METHODS[method]
+        return [
+            _search_corpora(of_method, listings, thresholds, analyzer_of(scheme), scheme)
+            for thresholds in _pages_of_thresholds(of_method)
+        ]
+
+    spark = requests.sparkSession
+    answers = chain.from_iterable(concurrently(spark, answer, METHODS))
+    return reduce(DataFrame.unionByName, answers, spark.createDataFrame([], ANSWER_SCHEMA).limit(0))
+
+
+def _search_corpora(
+    requests: DataFrame,
+    listings: DataFrame,
+    thresholds: list[int],
+    analyzer: Analyzer,
+    scheme: Scheme,
+) -> DataFrame:
+    """Answer the requests that have one of the ascending thresholds, each a corpus of one index."""
+    passed = F.filter(F.lit(thresholds), lambda threshold: F.col("comments_count") > threshold)
+    texts = listings.where(has_comments(thresholds[0])).select(
+        "listing_no", F.size(passed).alias("corpora"), searchable_text().alias("text")
+    )
+    index = build_index(texts, analyzer, scheme, F.sequence(F.lit(0), F.col("corpora") - 1))
+    corpus = (F.array_position(F.lit(thresholds), F.col("min_comments")) - 1).cast("int")
+    return search(requests.where(corpus >= 0).withColumn("corpus", corpus), index, analyzer)
 
 
 def _pages_of_thresholds(requests: DataFrame) -> Iterator[list[int]]:
@@ -89,20 +107,20 @@ def _pages_of_thresholds(requests: DataFrame) -> Iterator[list[int]]:
         remaining = thresholds.where(F.col("min_comments") > page[-1].min_comments)
 
 
-def _corpora_holding(thresholds: list[int]) -> Column:
-    """Corpora are nested: a listing is in all up to that of the last threshold it passes."""
-    passed = F.filter(F.lit(thresholds), lambda threshold: F.col("comments_count") > threshold)
-    return (F.size(passed) - 1).alias("last_corpus")
-
+def describe_answers(answers: DataFrame, listings: DataFrame, *columns: str) -> DataFrame:
+    """Insert columns of the listing found before `similarity`."""
+    described = join_skewed(answers, listings.select("listing_no", *columns), "listing_no", "left")
+    return described.select("request_id", "rank", "listing_no", *columns, "similarity")
 
-def method_agreement(requests: DataFrame, smooth: DataFrame, log2: DataFrame) -> DataFrame:
-    """Per request, how many hits each scheme's answers hold and how far they coincide."""
 
-    def hits(answers: DataFrame, name: str) -> DataFrame:
-        found = answers.where(comparable("similarity") > 0)
-        return found.select("request_id", "listing_no", F.col("rank").alias(name))
-
-    ranks = hits(smooth, "smooth").join(hits(log2, "log2"), ["request_id", "listing_no"], "full")
+def method_agreement(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """Per request, how many hits the answers of each `scheme` hold and how far they coincide."""
+    ranks = (
+        answers.where(comparable("similarity") > 0)
+        .groupBy("request_id", "listing_no")
+        .pivot("scheme", [SMOOTH.name, LOG2.name])
+        .min("rank")
+    )
     both_first = (F.col("smooth") == 1) & (F.col("log2") == 1)
     return (
         ranks.unionByName(requests.select("request_id"), allowMissingColumns=True)
@@ -123,7 +141,7 @@ def unknown_terms(requests: DataFrame, texts: DataFrame, analyzer: Analyzer) ->
     queries = requests.groupBy(F.col("query_text").alias("text")).agg(
         F.min("request_id").alias("query"), F.count("*").alias("requests")
     )
-    terms = analyzer.postings(queries).join(materialize(known), "term", "left")
+    terms = join_skewed(analyzer.postings(queries), known, "term", "left")
     is_dead = F.count("known").over(Window.partitionBy("query")) == 0
     return (
         terms.withColumn("dead", F.when(is_dead, F.col("requests")).otherwise(0))

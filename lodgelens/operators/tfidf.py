@@ -1,12 +1,13 @@
 """TF-IDF indexes as long tables of weights, under two weighting schemes."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgelens.operators.analyzers import Analyzer
+from lodgelens.operators.joins import join_skewed
 from lodgelens.operators.ranking import comparable, top_k
 from lodgelens.sources.store import StoredTable
 from lodgelens.workspace import materialize
@@ -40,6 +41,16 @@ class Index:
     vocabulary: DataFrame
     weights: DataFrame
 
+    @staticmethod
+    def is_saved(spark: SparkSession, path: str) -> bool:
+        """Whether a folder holds a whole index; the weights are stored last."""
+        return StoredTable(spark, f"{path}/weights").exists()
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Index":
+        """The index saved in a folder."""
+        return cls(*(StoredTable(spark, f"{path}/{part.name}").read() for part in fields(cls)))
+
     def save(self, path: str) -> "Index":
         """Store the three tables in a folder, and return the index as stored."""
         spark = self.weights.sparkSession
@@ -86,15 +97,15 @@ def unit_weights(postings: DataFrame, vocabulary: DataFrame, key: str) -> DataFr
     """Weigh term counts by `idf` and scale to unit length. Unknown and weightless terms go."""
     idfs = vocabulary.where(F.col("idf") > 0).select("corpus", "term", "idf")
     weight = (F.col("tf") * F.col("idf")).alias("weight")
-    raw = postings.join(idfs, ["corpus", "term"]).select("corpus", key, "term", "tf", weight)
-    return _to_unit_length(raw, key)
+    known = join_skewed(postings, idfs, ["term", "corpus"])
+    return _to_unit_length(known.select("corpus", key, "term", "tf", weight), key)
 
 
 def distinctive_weights(index: Index, one_in: int) -> DataFrame:
     """The weights of the terms that at most one in `one_in` listings uses, at unit length again."""
     size = index.documents.count()
     common = index.vocabulary.where(F.col("df") * one_in > size)
-    return _to_unit_length(index.weights.join(common, "term", "left_anti"), "listing_no")
+    return _to_unit_length(join_skewed(index.weights, common, "term", "left_anti"), "listing_no")
 
 
 def _to_unit_length(weights: DataFrame, key: str) -> DataFrame:

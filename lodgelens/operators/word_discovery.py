@@ -6,7 +6,6 @@ learns from them to tell words from chance neighbours. Each further pass segment
 found so far, so that longer words can form from shorter ones.
 """
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -18,10 +17,13 @@ from lodgelens.operators.segmentation import MAX_SYLLABLES, Segmenter
 from lodgelens.workspace import materialize
 
 HIDE_ONE_IN = 4
-MIN_OCCURRENCES = 3
-MIN_PROBABILITY = 0.5
+MIN_PROBABILITY = 0.6
 PASSES = 2
 
+# A pair is considered if it occurs this often, and this many times more often than by chance.
+MIN_OCCURRENCES = 3
+MIN_LIFT = 2
+
 # Every two adjacent tokens of letters; the lookahead lets the pairs overlap.
 _TOKEN = r"\p{L}++(?:_\p{L}++)*+"
 _ADJACENT_TOKENS = rf"(?<![^ ])(?=({_TOKEN} {_TOKEN})(?![^ ]))"
@@ -44,12 +46,12 @@ def discover_words(texts: DataFrame, lexicon: DataFrame, passes: int = PASSES) -
     )
     if examples.select("label").distinct().count() < 2:
         return examples.select("word", "occurrences", F.lit(0.0).alias("probability")).limit(0)
-    model = _fit(examples)
+    model = _WordModel(examples)
 
-    found = _likely_words(model, examples.where(F.col("label") == 0))
+    found = model.likely_words(examples.where(F.col("label") == 0))
     for _ in range(passes - 1):
         pairs = _adjacent_pairs(corpus, lexicon.union(found.select("word")))
-        found = materialize(found.union(_likely_words(model, pairs)))
+        found = materialize(found.union(model.likely_words(pairs)))
     return found.groupBy("word").agg(
         F.sum("occurrences").alias("occurrences"), F.max("probability").alias("probability")
     )
@@ -81,14 +83,15 @@ def _adjacent_pairs(corpus: DataFrame, lexicon: DataFrame) -> DataFrame:
         recurring = join_skewed(recurring, totals, side)
     left_share, right_share = count / F.col("left_total"), count / F.col("right_total")
     share = count / (pairs.agg(F.sum(count)).scalar() + 1)
-    return recurring.select(
+    lift = left_share * right_share / share
+    return recurring.where(lift >= MIN_LIFT).select(
         "word",
         "occurrences",
         F.log(count).alias("frequency"),
         F.log(left_share).alias("of_left"),
         F.log(right_share).alias("of_right"),
         # Normalised pointwise mutual information.
-        (F.log(left_share * right_share / share) / -F.log(share)).alias("association"),
+        (F.log(lift) / -F.log(share)).alias("association"),
     )
 
 
@@ -96,13 +99,27 @@ def _syllables(word: str) -> Column:
     return F.regexp_count(word, F.lit("_")) + 1
 
 
-def _fit(examples: DataFrame) -> PipelineModel:
-    features = VectorAssembler(inputCols=_FEATURES, outputCol="features")
-    regression = LogisticRegression(regParam=1e-4, maxIter=25, tol=1e-4)
-    return PipelineModel([features, regression.fit(features.transform(examples))])
+class _WordModel:
+    """Tells words from chance neighbours, having learned from pairs with a `label`.
 
+    The pairs labelled 0 include the very words that are sought, which lowers all estimates by a
+    common factor. That factor is read off the known words and divided out (Elkan and Noto,
+    "Learning Classifiers from Only Positive and Unlabeled Data", 2008).
+    """
 
-def _likely_words(model: PipelineModel, pairs: DataFrame) -> DataFrame:
-    probability = vector_to_array("probability")[1].alias("probability")
-    scored = model.transform(pairs).select("word", "occurrences", probability)
-    return scored.where(F.col("probability") >= MIN_PROBABILITY)
+    def __init__(self, examples: DataFrame) -> None:
+        self._features = VectorAssembler(inputCols=_FEATURES, outputCol="features")
+        regression = LogisticRegression(regParam=1e-4, maxIter=25, tol=1e-4)
+        self._regression = regression.fit(self._features.transform(examples))
+        known = self._estimate(examples.where(F.col("label") == 1))
+        self._typical = known.agg(F.percentile_approx("probability", 0.5)).first()[0]
+
+    def likely_words(self, pairs: DataFrame) -> DataFrame:
+        corrected = F.least(F.col("probability") / self._typical, F.lit(1.0))
+        estimates = self._estimate(pairs).withColumn("probability", corrected)
+        return estimates.where(F.col("probability") >= MIN_PROBABILITY)
+
+    def _estimate(self, pairs: DataFrame) -> DataFrame:
+        scored = self._regression.transform(self._features.transform(pairs))
+        probability = vector_to_array("probability")[1].alias("probability")
+        return scored.select("word", "occurrences", probability)

@@ -26,7 +26,7 @@ class WordList:
 
     def drop_rows(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows whose `column` is not listed."""
-        return rows.join(self.table.toDF(column), column, "left_anti").select(*rows.columns)
+        return join_skewed(rows, self.table.toDF(column), column, "left_anti").select(*rows.columns)
 
     def drop_elements(self, rows: DataFrame, column: str) -> DataFrame:
         """Remove listed words from an array column, keeping the order and repeats of the rest."""

@@ -9,7 +9,7 @@ from lodgelens.operators.reviews import review_texts
 from lodgelens.operators.segmentation import Segmenter
 from lodgelens.operators.tfidf import LOG2, SMOOTH, Scheme
 from lodgelens.operators.word_discovery import discover_words
-from lodgelens.plans.run import Run, for_both_schemes
+from lodgelens.plans.run import Run
 from lodgelens.sources.tables import spread
 
 WEIGHT_COLUMNS = ("listing_no", "term", "weight")
@@ -65,13 +65,13 @@ def segmented_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the terms of both indexes with their document frequency and its inverse."""
     run = Run(spark, data_dir)
-    return for_both_schemes(lambda scheme: run.build_index(scheme).vocabulary.drop("corpus"))
+    return run.per_scheme(lambda scheme: run.build_index(scheme).vocabulary.drop("corpus"))
 
 
 def index_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report corpus size, vocabulary size and volume of both indexes."""
     run = Run(spark, data_dir)
-    return for_both_schemes(lambda scheme: tfidf.postings_statistics(_postings(run, scheme)))
+    return run.per_scheme(lambda scheme: tfidf.postings_statistics(_postings(run, scheme)))
 
 
 def tfidf_smooth(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -96,9 +96,9 @@ def stop_word_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir)
     return analyzers.stop_word_usage(
         run.raw("stop_words"),
-        plain_removed=run.analyzer(SMOOTH).token_counts(run.listing_texts),
-        segmented_removed=run.analyzer(LOG2).token_counts(run.listing_texts),
-        review_removed=run.review_words.token_counts(review_texts(run.spread_reviews)),
+        plain_removed=run.analyzer(SMOOTH).token_uses(run.listing_texts),
+        segmented_removed=run.analyzer(LOG2).token_uses(run.listing_texts),
+        review_removed=run.review_words.token_uses(review_texts(run.spread_reviews)),
     )
 
 

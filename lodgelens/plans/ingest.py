@@ -53,4 +53,4 @@ def _ingest(run: Run, files: str, export: ExportFormat) -> DataFrame:
     report = f"{files}_refused"
     if count := run.publish(report, refused).count():
         logger.warning("Refused %d of the %s; see %s", count, files, run.path(report))
-    return run.publish(f"{files}_ingest", records)
+    return run.publish(f"{files}_ingest", records.drop("position"))

@@ -14,7 +14,7 @@ from lodgelens.operators.maintenance import (
     update_versions,
 )
 from lodgelens.plans.run import Run
-from lodgelens.streaming.inbox import in_deliveries
+from lodgelens.sources.deliveries import in_deliveries
 from lodgelens.workspace import materialize
 
 UPDATE_DELIVERIES = 2
@@ -26,7 +26,7 @@ def catalogue_upsert(
 ) -> DataFrame:
     """Merge the export and the refetched listings into one stored current row per hotel."""
     run = Run(spark, data_dir, output_dir)
-    table = HotelTable(spark, run.path("catalogue_upsert"))
+    table = HotelTable(spark, run.path("current_hotels"))
     table.merge(export_versions(run.hotels))
     for delivery in in_deliveries(run.raw("hotel_updates"), "update_no", UPDATE_DELIVERIES):
         table.merge(update_versions(delivery))
@@ -54,7 +54,7 @@ def surrogate_ids_extend(
     run = Run(spark, data_dir, output_dir)
     load_no = F.when(F.col("collected_at") >= second_load_from, 2).otherwise(1).alias("load_no")
     ratings = materialize(run.rated_reviews.select("guest_key", "hotel_id", load_no))
-    registry = IdRegistry(spark, run.path("surrogate_ids_extend"))
+    registry = IdRegistry(spark, run.path("id_registry"))
     for number in (1, 2):
         registry.extend(ratings.where(F.col("load_no") == number), number)
     return registry.read()

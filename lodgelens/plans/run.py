@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgelens.concurrency import concurrently
 from lodgelens.operators.analyzers import Analyzer, PlainWords, ReviewWords, SegmentedWords
 from lodgelens.operators.catalogue import lenient_catalogue, searchable_text, strict_catalogue
 from lodgelens.operators.factorization import RatingModel, TrainingSet
@@ -31,7 +32,7 @@ MODEL_TABLE = "rating_model"
 class Run:
     """One job's view of its raw tables and its output folder.
 
-    A step is taken when the job first asks for it, and once only. Runs share nothing.
+    A step is taken when the job first asks for it, and then remembered. Runs share nothing.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None) -> None:
@@ -105,6 +106,14 @@ class Run:
         """Index the searchable listings."""
         return build_index(self.listing_texts, self.analyzer(scheme), scheme)
 
+    def per_scheme(self, compute: Callable[[Scheme], DataFrame]) -> DataFrame:
+        """The rows computed for both schemes, side by side, with a leading `scheme` column."""
+
+        def labelled(scheme: Scheme) -> DataFrame:
+            return compute(scheme).select(F.lit(scheme.name).alias("scheme"), "*")
+
+        return DataFrame.unionByName(*concurrently(self.spark, labelled, (SMOOTH, LOG2)))
+
     @cached_property
     def neighbours(self) -> DataFrame:
         """The most similar listings of every searchable listing."""
@@ -144,10 +153,4 @@ class Run:
 
 def texts_of(catalogue: DataFrame) -> DataFrame:
     """The searchable `text` of each `listing_no`."""
-    return spread(catalogue.select("listing_no", searchable_text().alias("text")), "listing_no")
-
-
-def for_both_schemes(compute: Callable[[Scheme], DataFrame]) -> DataFrame:
-    """The rows computed for each weighting scheme, under its name in a leading `scheme` column."""
-    smooth, log2 = (compute(s).select(F.lit(s.name).alias("scheme"), "*") for s in (SMOOTH, LOG2))
-    return smooth.unionByName(log2)
+    return spread(catalogue, "listing_no").select("listing_no", searchable_text().alias("text"))

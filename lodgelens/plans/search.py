@@ -5,44 +5,53 @@ from pyspark.sql import functions as F
 
 from lodgelens.functions.reviews import DEFAULT_RESULTS
 from lodgelens.operators.catalogue import filled_listings
-from lodgelens.operators.search import method_agreement, search, search_with_settings, unknown_terms
+from lodgelens.operators.search import (
+    describe_answers,
+    method_agreement,
+    search,
+    search_with_settings,
+    unknown_terms,
+)
 from lodgelens.operators.tfidf import LOG2, SMOOTH, Scheme
-from lodgelens.plans.run import Run, for_both_schemes
+from lodgelens.plans.run import Run
+from lodgelens.schemas import SHOWN_FACTS
+from lodgelens.sources.tables import spread
 
 
 def hotel_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the best listings for every request, by its own method, threshold and result count."""
     run = Run(spark, data_dir, output_dir)
     listings = filled_listings(run.hotels)
-    answers = search_with_settings(run.requests("search_requests"), listings, run.analyzer)
-    shown = ("hotel_id", "hotel_name", "hotel_rank", "total_score")
-    return run.publish("hotel_search", _describe(answers, listings, *shown))
+    requests = run.requests("search_requests")
+    answers = search_with_settings(requests, spread(listings, "listing_no"), run.analyzer)
+    described = describe_answers(answers, listings, "hotel_id", *SHOWN_FACTS)
+    return run.publish("hotel_search", described)
 
 
 def search_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five best listings for every query in the index of plain words."""
     run = Run(spark, data_dir)
-    return _describe(_standard_search(run, SMOOTH), run.catalogue, "hotel_id")
+    return describe_answers(_standard_search(run, SMOOTH), run.catalogue, "hotel_id")
 
 
 def search_log2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five best listings for every query in the index of segmented words."""
     run = Run(spark, data_dir)
-    return _describe(_standard_search(run, LOG2), run.catalogue, "hotel_id")
+    return describe_answers(_standard_search(run, LOG2), run.catalogue, "hotel_id")
 
 
 def search_method_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the hits of the two search methods on every query."""
     run = Run(spark, data_dir)
-    smooth, log2 = _standard_search(run, SMOOTH), _standard_search(run, LOG2)
-    return method_agreement(run.raw("search_requests"), smooth, log2)
+    answers = run.per_scheme(lambda scheme: _standard_search(run, scheme))
+    return method_agreement(run.raw("search_requests"), answers)
 
 
 def search_unknown_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the words that users search for but no searchable listing mentions."""
     run = Run(spark, data_dir)
     requests = run.requests("search_requests")
-    return for_both_schemes(
+    return run.per_scheme(
         lambda scheme: unknown_terms(requests, run.listing_texts, run.analyzer(scheme))
     )
 
@@ -52,8 +61,3 @@ def _standard_search(run: Run, scheme: Scheme) -> DataFrame:
     settings = {"k": F.lit(DEFAULT_RESULTS), "corpus": F.lit(0)}
     requests = run.requests("search_requests").withColumns(settings)
     return search(requests, run.build_index(scheme), run.analyzer(scheme))
-
-
-def _describe(answers: DataFrame, listings: DataFrame, *columns: str) -> DataFrame:
-    described = answers.join(listings, "listing_no", "left")
-    return described.select("request_id", "rank", "listing_no", *columns, "similarity")

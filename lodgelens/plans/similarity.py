@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.operators.cards import detail_cards
-from lodgelens.operators.catalogue import first_listings, has_comments
+from lodgelens.operators.catalogue import has_comments
 from lodgelens.operators.clustering import cluster_listings
 from lodgelens.operators.insight import compare_with_peers
 from lodgelens.operators.joins import join_skewed
@@ -13,11 +13,12 @@ from lodgelens.operators.neighbours import (
     describe_neighbours,
     nearest_listings,
     nearly_nearest_listings,
+    neighbours_of_hotels,
 )
 from lodgelens.operators.pairs import similar_pairs
 from lodgelens.operators.tfidf import LOG2, SMOOTH, build_index, distinctive_weights
 from lodgelens.plans.run import Run, texts_of
-from lodgelens.workspace import materialize
+from lodgelens.schemas import SHOWN_FACTS
 
 # A term is distinctive if at most one listing in this many uses it.
 DISTINCTIVE_ONE_IN = 5
@@ -26,7 +27,7 @@ DISTINCTIVE_ONE_IN = 5
 def similar_hotels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store exactly the five most similar listings of every searchable listing."""
     run = Run(spark, data_dir, output_dir)
-    described = describe_neighbours(run.neighbours, run.catalogue, similar_hotel_id="hotel_id")
+    described = describe_neighbours(run.neighbours, run.catalogue, "similar_hotel_id")
     return run.publish("similar_hotels", described)
 
 
@@ -36,23 +37,17 @@ def similar_hotels_strict(
     """Store the five most similar listings among those whose scores are all valid."""
     run = Run(spark, data_dir, output_dir)
     corpus, neighbours = _strict_neighbours(run)
-    shown = {name: name for name in ("hotel_name", "hotel_rank", "total_score")}
-    return run.publish("similar_hotels_strict", describe_neighbours(neighbours, corpus, **shown))
+    described = describe_neighbours(neighbours, corpus, *SHOWN_FACTS)
+    return run.publish("similar_hotels_strict", described)
 
 
 def similar_hotels_for_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find five similar listings for each hotel that a user opened; unknown ones get none."""
     run = Run(spark, data_dir)
     lookups = run.requests("hotel_lookups").select("request_id", "hotel_id")
-    anchors = materialize(
-        first_listings(run.catalogue, "hotel_id", "listing_no").join(
-            lookups.select("hotel_id").distinct(), "hotel_id", "left_semi"
-        )
-    )
-    neighbours = nearest_listings(run.build_index(SMOOTH).weights, anchors)
-    answers = describe_neighbours(neighbours, run.catalogue, hotel_name="hotel_name")
-    answered = join_skewed(lookups, anchors.join(answers, "listing_no"), "hotel_id")
-    return answered.select("request_id", *answers.columns)
+    neighbours = neighbours_of_hotels(lookups, run.catalogue, run.build_index(SMOOTH).weights)
+    answers = describe_neighbours(neighbours, run.catalogue, "hotel_name")
+    return join_skewed(lookups, answers, "hotel_id").drop("hotel_id")
 
 
 def similar_hotels_pruned(spark: SparkSession, data_dir: str) -> DataFrame:

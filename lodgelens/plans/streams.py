@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgelens.operators.factorization import RatingModel, TrainingSet
 from lodgelens.operators.ratings import training_share
-from lodgelens.operators.tfidf import SMOOTH
+from lodgelens.operators.tfidf import SMOOTH, Index
 from lodgelens.plans.run import MODEL_TABLE, Run
+from lodgelens.sources.store import StoredTable
 from lodgelens.streaming.inbox import backfill
 from lodgelens.streaming.requests import Recommendations, SearchAnswers
 from lodgelens.streaming.reviews import (
@@ -68,9 +69,13 @@ def stream_top_words(
 
 
 def stream_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the index of plain words, and answer each arriving search request from it once."""
+    """Answer each arriving search request once, from a stored index built on first use."""
     run = Run(spark, data_dir, output_dir)
-    index = run.build_index(SMOOTH).save(run.path("live_search_index"))
+    index_path = run.path("live_search_index")
+    if Index.is_saved(spark, index_path):
+        index = Index.load(spark, index_path)
+    else:
+        index = run.build_index(SMOOTH).save(index_path)
     table = partial(SearchAnswers, spark, run.path("live_answers"), index, run.analyzer(SMOOTH))
     return backfill(run.raw("search_requests"), "request_id", table)
 
@@ -78,10 +83,11 @@ def stream_search(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def stream_recommendations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the rating model, and answer each arriving recommendation request from it once."""
+    """Answer each arriving recommendation request once, from a model fitted on first use."""
     run = Run(spark, data_dir, output_dir)
     model_path = run.path(MODEL_TABLE)
-    TrainingSet(training_share(run.ratings)).fit().save(model_path)
+    if not StoredTable(spark, model_path).exists():
+        TrainingSet(training_share(run.ratings)).fit().save(model_path)
 
     def table() -> Recommendations:
         model = RatingModel.load(spark, model_path)

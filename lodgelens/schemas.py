@@ -13,6 +13,7 @@ from pyspark.sql.types import (
 ASPECTS = ("location", "cleanliness", "service", "facilities", "value_for_money")
 SCORES = ("total_score", *ASPECTS)
 LISTING_FACTS = ("hotel_id", "hotel_name", "hotel_rank", "hotel_address")
+SHOWN_FACTS = ("hotel_name", "hotel_rank", "total_score")
 GUEST_COLUMNS = ("reviewer_name", "nationality", "group_name")
 REVIEW_COLUMNS = (
     "hotel_id",

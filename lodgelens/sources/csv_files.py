@@ -7,11 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-BYTE_ORDER_MARK = "﻿"
+from lodgelens.operators.joins import join_skewed
+from lodgelens.workspace import materialize
+
+BYTE_ORDER_MARK = "\N{BOM}"
 
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left at its default, this would swallow NUL characters.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -43,8 +48,11 @@ REVIEW_EXPORT = ExportFormat(
 
 
 class LoadedExports(NamedTuple):
-    """`records` has `file`, the fields as text and `well_formed`; `refused` has `file`,
-    `reason` and the `first_line` found."""
+    """What a load yields.
+
+    `records` has `file`, a `position` that rises within each file, the fields as text and
+    `well_formed`. `refused` has `file`, the `reason` and the `first_line` that was found.
+    """
 
     records: DataFrame
     refused: DataFrame
@@ -56,18 +64,14 @@ def load_exports(spark: SparkSession, path: str, export: ExportFormat) -> Loaded
     Records may end in LF or CRLF, even within one file. A record with too few or too many fields
     is kept and marked. A multi-line file can't be split, so parallelism follows the file count.
     """
-    files = _first_lines(spark, path)
+    files = materialize(_first_lines(spark, path))
     accepted = F.col("first_line") == export.header
     reason = F.when(F.col("first_line") == "", "no_header").otherwise("wrong_header")
     refused = files.where(~accepted).select("file", reason.alias("reason"), "first_line")
 
-    fields = [name for name in export.columns if name not in export.unused]
-    records = (
-        _records(spark, path, export)
-        .join(files.where(accepted).select("file", "crlf"), "file")
-        .select("file", *(_field(name).alias(name) for name in fields), "well_formed")
-    )
-    return LoadedExports(records, refused)
+    fields = [_field(name).alias(name) for name in export.columns if name not in export.unused]
+    records = join_skewed(_records(spark, path, export), files.where(accepted), "file")
+    return LoadedExports(records.select("file", "position", *fields, "well_formed"), refused)
 
 
 def _first_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -103,9 +107,12 @@ def _records(spark: SparkSession, path: str, export: ExportFormat) -> DataFrame:
         ends_line = is_last & F.col(name).endswith("\r")
         field = F.when(ends_line, F.left(name, F.length(name) - 1)).otherwise(F.col(name))
         fields.append(field.alias(name))
-    empty_line = ~well_formed & (F.col("misshapen") == "")
+    empty_line = F.col(columns[0]).eqNullSafe("\r") & F.col("misshapen").eqNullSafe("")
     return records.where(~empty_line).select(
-        F.col("_metadata.file_path").alias("file"), *fields, well_formed.alias("well_formed")
+        F.col("_metadata.file_path").alias("file"),
+        F.monotonically_increasing_id().alias("position"),
+        *fields,
+        well_formed.alias("well_formed"),
     )
 
 

@@ -1,8 +1,9 @@
-"""Files that were delivered as rows of a table: `file_no` and the whole `content`."""
+"""Deliveries: files that arrive as rows of a table, and tables that are handed on in portions."""
 
 import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -15,8 +16,16 @@ from lodgelens.sources.csv_files import ExportFormat, LoadedExports, load_export
 from lodgelens.workspace import hadoop_path, new_folder
 
 
+def in_deliveries(rows: DataFrame, number: str, count: int) -> list[DataFrame]:
+    """Divide rows into `count` consecutive ranges of the column `number`, of similar size."""
+    shares = [step / count for step in range(1, count + 1)]
+    ends = rows.agg(F.percentile_approx(number, shares)).first()[0] or [0] * count
+    reached = [F.lit(False), *(F.col(number) <= end for end in ends[:-1]), F.lit(True)]
+    return [rows.where(~before & until) for before, until in pairwise(reached)]
+
+
 def load_delivered(files: DataFrame, export: ExportFormat) -> LoadedExports:
-    """Load delivered exports as `load_exports` does, with `file_no` in place of `file`."""
+    """Load each `content` as `load_exports` does, with its `file_no` in place of `file`."""
     loaded = load_exports(files.sparkSession, unpack(files), export)
     file_no = F.regexp_extract("file", r"(-?\d+)\.csv$", 1).cast("long").alias("file_no")
     return LoadedExports(*(rows.select(file_no, *rows.columns[1:]) for rows in loaded))

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lodgelens.workspace import hadoop_path
+from lodgelens.workspace import hadoop_path, path_exists
 
 COMPACT_AFTER = 16
 
@@ -108,5 +108,4 @@ class StoredTable:
         return current
 
     def _is_finished(self, part: _Part) -> bool:
-        file_system, marker = hadoop_path(self.spark, f"{part.path}/_SUCCESS")
-        return file_system.exists(marker)
+        return path_exists(self.spark, f"{part.path}/_SUCCESS")

@@ -37,4 +37,5 @@ def spread(table: DataFrame, key: str) -> DataFrame:
     A table large enough to keep the cluster busy is returned as it is, without a shuffle.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores, key)
+    splits = table.select(key).rdd.getNumPartitions()
+    return table if splits >= cores else table.repartition(cores, key)

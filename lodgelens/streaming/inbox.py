@@ -1,14 +1,13 @@
 """Folders into which deliveries of a raw table arrive as Parquet files."""
 
 from collections.abc import Callable
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lodgelens.sources.deliveries import in_deliveries
 from lodgelens.streaming.live_table import LiveTable
-from lodgelens.workspace import new_folder
+from lodgelens.workspace import materialize, path_exists
 
 DELIVERIES = 3
 
@@ -23,28 +22,20 @@ def read_inbox(spark: SparkSession, folder: str, schema: StructType) -> DataFram
 
 
 def backfill(
-    history: DataFrame,
-    arrival: str,
-    open_table: Callable[[], LiveTable],
-    deliveries: int = DELIVERIES,
+    history: DataFrame, key: str, open_table: Callable[[], LiveTable], deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Feed a stored raw table through a stream in order of `arrival`; return the live table.
+    """Feed a stored raw table through a live table's inbox in `key` order; return the live table.
 
     Every delivery is a run of its own: the table is opened anew, resumes from its checkpoint,
-    catches up and stops.
+    catches up and stops. Keys that the inbox already holds are not delivered again, so a backfill
+    may be interrupted, repeated, or run on a history that has grown since.
     """
-    spark = history.sparkSession
-    inbox = new_folder(spark, "inbox")
-    for delivery in in_deliveries(history, arrival, deliveries):
+    spark, schema, inbox = history.sparkSession, history.schema, open_table().inbox
+    if path_exists(spark, inbox):
+        delivered = spark.read.schema(schema).parquet(inbox)
+        history = materialize(history.join(delivered, key, "left_anti"))
+    for delivery in in_deliveries(history, key, deliveries):
         delivery.write.mode("append").parquet(inbox)
         table = open_table()
-        table.catch_up(read_inbox(spark, inbox, history.schema))
+        table.catch_up(read_inbox(spark, inbox, schema))
     return table.read()
-
-
-def in_deliveries(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
-    """Divide rows into `count` consecutive ranges of the number `arrival`, of similar size."""
-    shares = [step / count for step in range(1, count + 1)]
-    ends = rows.agg(F.percentile_approx(arrival, shares)).first()[0] or [0] * count
-    reached = [F.lit(False), *(F.col(arrival) <= end for end in ends[:-1]), F.lit(True)]
-    return [rows.where(~before & until) for before, until in pairwise(reached)]

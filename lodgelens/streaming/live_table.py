@@ -1,9 +1,12 @@
 """A stored table that a stream feeds exactly once, across any number of stops and crashes."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lodgelens.sources.store import StoredTable
+from lodgelens.workspace import working_tables
 
 
 class LiveTable:
@@ -14,10 +17,13 @@ class LiveTable:
     checkpoint lies inside the table's folder, since the ids mean nothing without it.
     """
 
+    # Reduces the stored rows of several micro-batches to the current ones; None if all rows stay.
+    merge: Callable[[DataFrame], DataFrame] | None = None
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        merges = type(self).merge is not LiveTable.merge
-        self._table = StoredTable(spark, path, self.merge if merges else None)
+        self.inbox = f"{path}/inbox"
+        self._table = StoredTable(spark, path, self.merge)
 
     def on_stream(self, stream: DataFrame) -> DataFrame:
         """The streaming transformation, which may keep state."""
@@ -27,10 +33,6 @@ class LiveTable:
         """The rows to store for one micro-batch of `on_stream`."""
         return batch
 
-    def merge(self, rows: DataFrame) -> DataFrame:
-        """Reduce the stored rows of several micro-batches to the current ones."""
-        return rows
-
     def read(self) -> DataFrame:
         """The table as of the last finished micro-batch."""
         return self._table.read()
@@ -40,7 +42,7 @@ class LiveTable:
         writer = (
             self.on_stream(stream)
             .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self._table.path}/_checkpoint")
+            .option("checkpointLocation", f"{self._table.path}/checkpoint")
             .foreachBatch(self._store)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
@@ -54,5 +56,6 @@ class LiveTable:
         if self._table.holds(label):
             # Spark commits the stream's state only once the batch has been read to its end.
             batch.write.format("noop").mode("append").save()
-        else:
+            return
+        with working_tables():
             self._table.add(self.on_batch(batch), label)

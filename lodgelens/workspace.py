@@ -1,11 +1,16 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+_made_in_scope: ContextVar[list[tuple[JavaObject, JavaObject]]] = ContextVar("working_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -26,20 +31,43 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the fully qualified path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
     return file_system, file_system.makeQualified(location)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.exists(location)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once into a working table and read it back, in `spark` if one is given.
 
     Unlike a cache, the table outlives any executor, and the planner sees its true size when it
-    decides what to broadcast. The folder made here is removed when the application ends.
+    decides what to broadcast. The folder made here is removed when the application ends, or at the
+    end of an enclosing `working_tables` block.
     """
     spark = spark or rows.sparkSession
     folder = new_folder(spark, "working")
     rows.write.parquet(folder)
     file_system, location = hadoop_path(spark, folder)
-    file_system.deleteOnExit(location)
+    if (made := _made_in_scope.get(None)) is None:
+        file_system.deleteOnExit(location)
+    else:
+        made.append((file_system, location))
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def working_tables() -> Iterator[None]:
+    """Remove the working tables made inside the block at its end, so that none pile up."""
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for file_system, location in made:
+            file_system.delete(location, True)

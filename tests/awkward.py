@@ -9,8 +9,13 @@ from lodgelens.sources.csv_files import HOTEL_EXPORT, REVIEW_EXPORT
 from tests.support import listing, review
 
 SYLLABLES = "khách sạn trung tâm gần biển sạch sẽ gia đình phòng đẹp và rất là hồ bơi ồn ào".split()
-NOISE = ["24/7", "35m²", "!", ",", "😊", "_", "Ở", "٣", "a1b", "\r\n", "\xa0", "“Khách", "SẠN”", "\\"]
-ODD_SCORES = [None, "", " 8,5\t", "+7", "-1", "1e1", "8f", "nan", "inf", "9.", ",5", "11", "8\n", "８"]
+NOISE = [*"24/7 35m² ! , 😊 _ Ở ٣ a1b".split(), "\r\n", "\xa0", "“Khách", "SẠN”", "\\"]
+ODD_SCORES = [None, "", " 8,5\t", *"+7 -1 1e1 8f nan inf 9. ,5 11".split(), "8\n", "８"]
+STOP_WORDS = ["và", "và", "rất_là", "Gần", "là ", "ở", "", ",", "!"]
+COMPOUNDS = (
+    "khách_sạn khách_sạn khách_sạn_trung_tâm sạn_trung trung_tâm sạch_sẽ rất_là Gia_Đình hồ hồ_bơi "
+    "ồn_ào_và_rất_là"
+).split()
 NEW_YEAR = datetime(2024, 1, 1, tzinfo=UTC)
 
 
@@ -37,12 +42,8 @@ def awkward_tables() -> dict[str, list[dict]]:
         "hotel_lookups": _requests(
             {"hotel_id": key} for key in ["h1", "h1", "h2", "h30", "h33", "h36", "h99", "", None]
         ),
-        "stop_words": [{"word": w} for w in ["và", "và", "rất_là", "Gần", "là ", "ở", "", ",", "!"]],
-        "compound_words": [
-            {"word": word}
-            for word in "khách_sạn khách_sạn khách_sạn_trung_tâm sạn_trung trung_tâm sạch_sẽ rất_là "
-            "Gia_Đình hồ hồ_bơi ồn_ào_và_rất_là".split()
-        ],
+        "stop_words": [{"word": word} for word in STOP_WORDS],
+        "compound_words": [{"word": word} for word in COMPOUNDS],
     }
 
 
@@ -50,15 +51,16 @@ def _prose(rng: random.Random, length: int) -> str:
     phrases = []
     for _ in range(length):
         start = rng.randrange(len(SYLLABLES))
-        phrases += SYLLABLES[start : start + rng.randint(1, 4)] + rng.sample(NOISE, rng.randint(0, 1))
+        phrases += SYLLABLES[start : start + rng.randint(1, 4)]
+        phrases += rng.sample(NOISE, rng.randint(0, 1))
     return rng.choice([str, str, str, str.upper, decomposed])(" ".join(phrases))
 
 
 def _hotels(rng: random.Random) -> list[dict]:
     chain = _prose(rng, 8)
     ordinary = [
-        listing(no, _prose(rng, 6), f"{5 + no % 5},{no % 10}", comments_count=rng.choice([6, 11, 30]))
-        for no in range(1, 16)
+        listing(n, _prose(rng, 6), f"{5 + n % 5},{n % 10}", comments_count=rng.choice([6, 11, 30]))
+        for n in range(1, 16)
     ]
     return [
         *ordinary,
@@ -81,6 +83,7 @@ def _hotels(rng: random.Random) -> list[dict]:
 def _reviews(rng: random.Random) -> list[dict]:
     odd_dates = [None, "", "30 tháng 2 2023 (1 tháng 3 2023)", "1 Tháng 3 2023", "1 tháng 1 1023"]
     odd_dates += ["123\xa0tháng\n04  20225", "29 tháng 2 năm 2024", "0 tháng 13 2022"]
+    odd_names = [None, "", " GUEST 1", "\tĐ", "h1"]
     levels = [HIGH_LEVEL, HIGH_LEVEL, LOW_LEVEL, LOW_LEVEL.lower(), decomposed(HIGH_LEVEL), None]
 
     def sometimes(usual, *odd):
@@ -89,8 +92,8 @@ def _reviews(rng: random.Random) -> list[dict]:
     rows = [
         review(
             3 * number,
-            "h1" if number % 3 == 0 else sometimes(f"h{rng.randint(2, 34)}", None, "", "h99", " h2"),
-            reviewer_name=sometimes(f"Guest {rng.randint(1, 6)}", None, "", " GUEST 1", "\tĐ", "h1"),
+            sometimes(f"h{rng.randint(2, 34)}", None, "", "h99", " h2") if number % 3 else "h1",
+            reviewer_name=sometimes(f"Guest {rng.randint(1, 6)}", *odd_names),
             nationality=sometimes("Xứ Lạ", None, "", "xứ lạ "),
             group_name=sometimes(rng.choice(["Solo", "Cặp đôi"]), None, "", "SOLO "),
             room_type=rng.choice(["Suite", "suite", None]),
@@ -127,10 +130,11 @@ def _updates(rng: random.Random) -> list[dict]:
 
 def _searches(rng: random.Random) -> list[dict]:
     texts = [None, "", "và", "zzz", "zzz phòng", "location_high", "unrelated", "! ! ,"]
+    methods = [None, "cosine"] + ["Generate Similar", "Cosine Similarity"] * 3
     return [
         {
             "query_text": text,
-            "search_method": rng.choice([None, "cosine"] + ["Generate Similar", "Cosine Similarity"] * 3),
+            "search_method": rng.choice(methods),
             "min_comments": rng.choice([None, -5, 0, 5, 10, 29, 1_000_000]),
             "num_results": rng.choice([None, -1, 0, 1, 5, 70, 2_147_483_647]),
         }
@@ -146,7 +150,7 @@ def _requests(rows) -> list[dict]:
 def _files(header: str, record: str) -> list[dict]:
     contents = [
         f"{header}\n{record}\n\n{record}",
-        f"﻿{header}\r\n{record}\r\n\r\nshort,row\r\n{record},surplus\r\n",
+        f"\N{BOM}{header}\r\n{record}\r\n\r\nshort,row\r\n{record},surplus\r\n",
         f"{header}\nmixed\r\n{record}\r\n \n",
         f"{header.lower()}\n{record}\n",
         f"\n{header}\n{record}\n",

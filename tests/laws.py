@@ -79,7 +79,7 @@ def rmse(rows: list[dict], guess: float | None = None) -> float | None:
 
 def parse_export(content: str | None, export: ExportFormat) -> list[dict] | None:
     """The records of one file according to Python's CSV reader; None if it is refused."""
-    header, _, body = (content or "").removeprefix("﻿").partition("\n")
+    header, _, body = (content or "").removeprefix("\N{BOM}").partition("\n")
     if header.removesuffix("\r") != export.header:
         return None
     body = body.replace("\r\n", "\n") if header.endswith("\r") else body
@@ -141,7 +141,8 @@ def als_factors(outcome: Outcome) -> None:
     assert_same_rows(found, [(*key, count) for key, count in counts.items()])
     assert all(np.isfinite(row["factors"]).sum() == 10 for row in outcome.rows)
     for guest, ratings in grouped(training, "guest_key").items():
-        assert outcome.guests[guest] == pytest.approx(best_vector(ratings, outcome.hotels), abs=1e-3)
+        best = best_vector(ratings, outcome.hotels)
+        assert outcome.guests[guest] == pytest.approx(best, abs=1e-3)
     if outcome.learnable:
         mean = fmean(row["rating"] for row in training)
         assert rmse(outcome.predictions("train")) < rmse(training, mean)
@@ -171,7 +172,9 @@ def als_holdout_error(outcome: Outcome) -> None:
 
 @law
 def als_parameter_search(outcome: Outcome) -> None:
-    rows = sorted(outcome.rows, key=lambda r: (r["rmse"] or 0, r["factor_count"], r["regularisation"]))
+    rows = sorted(
+        outcome.rows, key=lambda row: (row["rmse"] or 0, row["factor_count"], row["regularisation"])
+    )
     scored = outcome.predictions("test")
     settings = {(row["factor_count"], str(row["regularisation"])) for row in rows}
     assert settings == {(size, penalty) for size in (5, 10) for penalty in ("0.1", "0.5", "1.0")}
@@ -248,7 +251,8 @@ def _ranked_hotels(outcome: Outcome, guest: str) -> list[tuple[str, float]]:
 
 def _answers_to_requests(outcome: Outcome) -> list[tuple]:
     answers = []
-    for number, (request, *_) in grouped(outcome.expected["recommend_requests"], "request_id").items():
+    requests = {row["request_id"]: row for row in outcome.expected["recommend_requests"]}
+    for number, request in requests.items():
         parts = [request[name] for name in ("reviewer_name", "nationality", "group_name")]
         guest = "_".join(part.lower().strip(" ") for part in parts if part is not None)
         wanted = 5 if request["num_results"] is None else max(request["num_results"], 0)

@@ -16,7 +16,9 @@ from lodgelens.schemas import RAW_TABLES, SCORES
 from lodgelens.sources.tables import table_path
 
 
-def listing(listing_no: int, description: str | None = "phòng đẹp", scores="8,5", **columns) -> dict:
+def listing(
+    listing_no: int, description: str | None = "phòng đẹp", scores: str | None = "8,5", **columns
+) -> dict:
     """A raw listing that both catalogues keep, unless `columns` says otherwise."""
     return {
         "listing_no": listing_no,
