@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from lodgelens.functions.reviews import DEFAULT_RESULTS
 from lodgelens.jobs import JOBS, run_job
+from lodgelens.operators.catalogue import MIN_COMMENTS
 from lodgelens.operators.search import DEFAULT_METHOD, METHODS
 from lodgelens.plans.site import SiteRefresh
 from lodgelens.schemas import RAW_TABLES
@@ -17,6 +18,7 @@ from lodgelens.sources.tables import check_columns, table_path
 from lodgelens.workspace import path_exists
 
 SHOWN_ROWS = 500
+QUESTION_OPTIONS = ("method", "min_comments", "results")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -62,8 +64,9 @@ def _import(arguments: argparse.Namespace) -> None:
 
 def _ask(arguments: argparse.Namespace) -> None:
     site = Site(build_session(arguments.master), arguments.data, arguments.output)
-    options = {name: vars(arguments)[name] for name in ("method", "results") if name in arguments}
-    arguments.question(site, arguments.subject, **options).show(SHOWN_ROWS, truncate=False)
+    options = {name: value for name, value in vars(arguments).items() if name in QUESTION_OPTIONS}
+    answer = arguments.question(site, arguments.subject, **options)
+    answer.show(SHOWN_ROWS, truncate=False, vertical=arguments.question is Site.card)
 
 
 def _positive(text: str) -> int:
@@ -101,7 +104,9 @@ def _parser() -> argparse.ArgumentParser:
     search = command("search", "search the listings", ranking, handler=_ask, question=Site.search)
     search.add_argument("subject", metavar="text")
     search.add_argument("--method", choices=METHODS, default=DEFAULT_METHOD)
+    search.add_argument("--min-comments", type=int, default=MIN_COMMENTS)
     for question, purpose, subject, options in (
+        (Site.card, "show a hotel's detail view", "hotel_id", storing),
         (Site.similar, "show a hotel's similar listings", "hotel_id", storing),
         (Site.insight, "report on a hotel", "hotel_name", storing),
         (Site.recommend, "recommend hotels to a guest", "guest_key", ranking),

@@ -47,10 +47,18 @@ class Analyzer(ABC):
         terms = self.token_uses(texts).where(self.is_term(F.col("word")))
         return self.stop_words.drop_rows(terms, "word")
 
-    def postings(self, texts: DataFrame) -> DataFrame:
-        """One row per text and `term`, with its frequency `tf`."""
-        counts = self.tokenize(texts).select("*", F.inline(term_counts("tokens"))).drop("tokens")
-        return self.stop_words.drop_rows(counts.where(self.is_term(F.col("term"))), "term")
+    def postings(self, texts: DataFrame, mark_texts: bool = False) -> DataFrame:
+        """One row per text and `term`, with its frequency `tf`.
+
+        With `mark_texts`, every text also gets one row with a null term, so that even texts
+        without terms can be counted and listed later on without reading them again.
+        """
+        counts = term_counts("tokens")
+        if mark_texts:
+            counts = F.array_append(F.coalesce(counts, F.array()), None)
+        rows = self.tokenize(texts).select("*", F.inline(counts)).drop("tokens")
+        kept = rows.where(F.col("term").isNull() | self.is_term(F.col("term")))
+        return self.stop_words.drop_rows(kept, "term")
 
     def clean_texts(self, texts: DataFrame) -> DataFrame:
         """Replace `text` by `clean_text`, its terms in their order, and their number `words`."""

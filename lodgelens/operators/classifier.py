@@ -1,14 +1,12 @@
 """A multinomial naive Bayes model that tells high-rated from low-rated reviews by their words.
 
-The model is a table with one row per word, so the vocabulary may be of any size.
+The model is a table with one row per word, so the vocabulary may be of any size. Every review also
+counts as holding the empty word once, whose row carries the prior.
 """
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.operators.analyzers import ReviewWords
 from lodgelens.operators.joins import join_skewed
 from lodgelens.operators.review_words import word_contrast
 
@@ -16,29 +14,29 @@ from lodgelens.operators.review_words import word_contrast
 _LOG_ODDS = "decimal(12,8)"
 
 
-def fit_level_model(texts: DataFrame, analyzer: ReviewWords) -> DataFrame:
-    """Learn from `text` and `side` each `word`'s `log_odds` for high; word null holds the prior."""
-    contrast = word_contrast(analyzer.occurrences(texts.select("side", "text")))
-    words = contrast.select("word", F.log("ratio").cast(_LOG_ODDS).alias("log_odds"))
-    reviews = dict(texts.groupBy("side").count().collect())
-    prior = math.log((reviews.get("high", 0) + 1) / (reviews.get("low", 0) + 1))
-    one_row = texts.sparkSession.range(1, numPartitions=1)
-    prior_row = one_row.select(F.lit(prior).cast(_LOG_ODDS).alias("log_odds"))
-    return words.unionByName(prior_row, allowMissingColumns=True)
-
-
-def predict_level(texts: DataFrame, model: DataFrame, analyzer: ReviewWords) -> DataFrame:
-    """Replace each review's `text` by `p_high` and `predicted_side`. Unseen words don't count."""
-    prior = model.where(F.col("word").isNull()).select("log_odds").scalar()
-    evidence = (
-        join_skewed(analyzer.occurrences(texts.select("review_no", "text")), model, "word")
-        .groupBy("review_no")
-        .agg(F.sum("log_odds").alias("evidence"))
-    )
-    log_odds = (prior + F.zeroifnull("evidence")).cast("double")
+def fit_level_model(reviews: DataFrame) -> DataFrame:
+    """Learn from `clean_text` and `side` the `log_odds` of a high review that each `word` adds."""
+    words = word_contrast(reviews.select("side", F.explode(_words()).alias("word")))
+    high, low = (F.count_if(F.col("side") == side) + 1 for side in ("high", "low"))
+    prior = reviews.agg(F.lit("").alias("word"), (high / low).alias("ratio"))
+    ratios = prior.unionByName(words.select("word", "ratio"))
+    return ratios.select("word", F.log("ratio").cast(_LOG_ODDS).alias("log_odds"))
+
+
+def predict_level(reviews: DataFrame, model: DataFrame) -> DataFrame:
+    """Replace `clean_text` by `p_high` and `predicted_side`; the other columns identify a review.
+
+    Words that the model hasn't seen don't count.
+    """
+    identity = [name for name in reviews.columns if name != "clean_text"]
+    uses = reviews.select(*identity, F.explode(F.array_append(_words(), "")).alias("word"))
     return (
-        texts.join(evidence, "review_no", "left")
-        .withColumn("p_high", 1 / (1 + F.exp(-log_odds)))
+        join_skewed(uses, model, "word")
+        .groupBy(*identity)
+        .agg((1 / (1 + F.exp(-F.sum("log_odds")))).alias("p_high"))
         .withColumn("predicted_side", F.when(F.col("p_high") >= 0.5, "high").otherwise("low"))
-        .drop("text", "evidence")
     )
+
+
+def _words() -> Column:
+    return F.array_remove(F.split("clean_text", " "), "")

@@ -158,7 +158,7 @@ def _measure(rows: DataFrame) -> tuple[_Load, _Load]:
 def _score_tiles(rows: DataFrame, tiles: int, select: _Selector) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.Table.from_batches(batches)
-        queries = tile.filter(pc.is_valid(tile["query"])).combine_chunks()
+        queries = tile.filter(pc.is_valid(tile["query"])).sort_by("k").combine_chunks()
         listings = tile.filter(tile["is_listing"]).sort_by("listing_no").combine_chunks()
         if not queries.num_rows or not listings.num_rows:
             return

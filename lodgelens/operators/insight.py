@@ -15,7 +15,7 @@ from lodgelens.operators.catalogue import first_listings
 from lodgelens.operators.joins import join_skewed
 from lodgelens.operators.ranking import comparable, top_k
 from lodgelens.operators.reviews import of_any_hotel, typed_reviews
-from lodgelens.schemas import ASPECTS
+from lodgelens.schemas import ASPECTS, SCORES
 from lodgelens.workspace import materialize
 
 BREAKDOWN_DIMENSIONS = ("nationality", "group_name", "room_type", "score", "score_level")
@@ -33,6 +33,13 @@ SHOWN_REVIEW_COLUMNS = (
 )
 
 
+def overview(hotels: DataFrame) -> DataFrame:
+    """For each hotel name, its first raw listing with the scores parsed but not filled."""
+    facts = ("listing_no", "hotel_id", "hotel_address", "hotel_rank", "hotel_description")
+    first = first_listings(hotels, "hotel_name", *facts, *SCORES)
+    return first.withColumns({name: lenient_score(name) for name in SCORES})
+
+
 def compare_with_all(hotels: DataFrame) -> DataFrame:
     """Each raw listing's five aspect scores beside the means of all raw listings."""
     parsed = hotels.withColumns({aspect: lenient_score(aspect) for aspect in ASPECTS})

@@ -130,13 +130,14 @@ class RefreshableIndex:
         catalogue = fill_and_classify(listings, "hotel_id").where(has_comments())
         once = F.lit(1).cast("long").alias("tf")
         tags = F.transform(score_tags(), lambda tag: F.struct(tag.alias("term"), once))
-        counts = catalogue.select("hotel_id", F.inline(F.concat("hotel_description", tags)))
+        marked = F.array_append(F.concat("hotel_description", tags), None)
+        counts = catalogue.select("hotel_id", F.inline(marked))
         postings = materialize(
             self._analyzer.stop_words.drop_rows(counts, "term")
             .groupBy("hotel_id", "term")
             .agg(F.sum("tf").alias("tf"))
         )
-        return weigh_postings(catalogue, postings, SMOOTH, "hotel_id").weights.drop("corpus")
+        return weigh_postings(postings, SMOOTH, "hotel_id").weights.drop("corpus")
 
 
 class IdRegistry:

@@ -10,6 +10,7 @@ from lodgelens.operators.components import connected_components
 from lodgelens.operators.cosine import best_matches, best_within_blocks, pack_vectors, rank_matches
 from lodgelens.operators.joins import join_skewed
 from lodgelens.operators.ranking import comparable, in_rank_order, number_rows, top_k
+from lodgelens.operators.tfidf import with_corpus
 from lodgelens.workspace import materialize
 
 NEIGHBOURS = 5
@@ -97,7 +98,7 @@ def nearly_nearest_listings(
 
 
 def _vectors(weights: DataFrame, *aggregates: Column) -> DataFrame:
-    return pack_vectors(weights.withColumn("corpus", F.lit(0)), "listing_no", *aggregates)
+    return pack_vectors(with_corpus(weights), "listing_no", *aggregates)
 
 
 def _fingerprint() -> Column:

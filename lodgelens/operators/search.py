@@ -14,7 +14,15 @@ from lodgelens.operators.cosine import best_matches, pack_vectors
 from lodgelens.operators.joins import join_skewed
 from lodgelens.operators.ranking import comparable, largest, top_k
 from lodgelens.operators.requests import hand_out, wanting_results
-from lodgelens.operators.tfidf import LOG2, SMOOTH, Index, Scheme, build_index, unit_weights
+from lodgelens.operators.tfidf import (
+    LOG2,
+    SMOOTH,
+    Index,
+    Scheme,
+    build_index,
+    unit_weights,
+    with_corpus,
+)
 from lodgelens.workspace import materialize
 
 # The names under which the site offers the two schemes.
@@ -30,15 +38,16 @@ ANSWER_SCHEMA = "request_id long, rank int, listing_no long, similarity double"
 def search(requests: DataFrame, index: Index, analyzer: Analyzer) -> DataFrame:
     """The best listings for each request, in `ANSWER_SCHEMA`.
 
-    `requests` has a unique `request_id`, `query_text`, the number of results `k` and the `corpus`
-    to search. Listings that share no term with a query fill its list up, lowest number first.
+    `requests` has a unique `request_id`, `query_text`, the number of results `k` and, if the index
+    has several, the `corpus` to search. Listings that share no term with a query fill its list up,
+    lowest number first.
 
     Each distinct query is searched once, and only the postings of terms that some query uses leave
     the index.
     """
     text = F.coalesce("query_text", F.lit(""))
     fingerprint = F.unhex(F.sha2(F.concat_ws(":", "corpus", text), 256))
-    requests = requests.withColumns({"text": text, "query": fingerprint})
+    requests = with_corpus(requests).withColumns({"text": text, "query": fingerprint})
     queries = materialize(requests.groupBy("query", "corpus", "text").agg(F.max("k").alias("k")))
     max_k = largest(queries, "k")
 

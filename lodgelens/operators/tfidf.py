@@ -58,6 +58,11 @@ class Index:
         return Index(*(StoredTable(spark, f"{path}/{name}").replace(t) for name, t in tables))
 
 
+def with_corpus(rows: DataFrame) -> DataFrame:
+    """The rows with a `corpus` column: their own, or else 0, that of an index with one corpus."""
+    return rows if "corpus" in rows.columns else rows.withColumn("corpus", F.lit(0))
+
+
 def build_index(
     texts: DataFrame, analyzer: Analyzer, scheme: Scheme, corpora: Column | None = None
 ) -> Index:
@@ -66,25 +71,22 @@ def build_index(
     By default all texts form corpus 0. `corpora` may instead derive, from further columns of
     `texts`, the array of the corpora that a text belongs to; it is still analysed only once.
     """
-    postings = materialize(analyzer.postings(texts))
-    return weigh_postings(texts, postings, scheme, "listing_no", corpora)
+    postings = materialize(analyzer.postings(texts, mark_texts=True))
+    return weigh_postings(postings, scheme, "listing_no", corpora)
 
 
 def weigh_postings(
-    documents: DataFrame,
-    postings: DataFrame,
-    scheme: Scheme,
-    key: str,
-    corpora: Column | None = None,
+    marked: DataFrame, scheme: Scheme, key: str, corpora: Column | None = None
 ) -> Index:
-    """Turn the term counts of `documents` into an index; `postings` is read more than once."""
+    """Turn stored postings, in which a null term marks each document, into an index."""
     corpus = (F.lit(0) if corpora is None else F.explode(corpora)).alias("corpus")
-    documents = documents.select(corpus, key)
-    postings = postings.select(corpus, key, "term", "tf")
+    documents = marked.where(F.col("term").isNull()).select(corpus, key)
+    postings = marked.where(F.col("term").isNotNull()).select(corpus, key, "term", "tf")
 
     with_terms = postings.select("corpus", key).distinct()
-    sizes = (documents if scheme.counts_empty_documents else with_terms).groupBy("corpus").count()
-    size_by_corpus = sizes.agg(F.map_from_entries(F.collect_list(F.struct("*")))).scalar()
+    counted = documents if scheme.counts_empty_documents else with_terms
+    sizes = dict(counted.groupBy("corpus").count().collect())
+    size_by_corpus = F.lit([sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)])
     vocabulary = materialize(
         postings.groupBy("corpus", "term")
         .agg(F.count("*").alias("df"), F.sum("tf").alias("occurrences"))

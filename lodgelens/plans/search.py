@@ -31,13 +31,13 @@ def hotel_search(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def search_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five best listings for every query in the index of plain words."""
     run = Run(spark, data_dir)
-    return describe_answers(_standard_search(run, SMOOTH), run.catalogue, "hotel_id")
+    return describe_answers(_standard_search(run, SMOOTH), run.hotels, "hotel_id")
 
 
 def search_log2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five best listings for every query in the index of segmented words."""
     run = Run(spark, data_dir)
-    return describe_answers(_standard_search(run, LOG2), run.catalogue, "hotel_id")
+    return describe_answers(_standard_search(run, LOG2), run.hotels, "hotel_id")
 
 
 def search_method_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +58,5 @@ def search_unknown_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _standard_search(run: Run, scheme: Scheme) -> DataFrame:
     """Answer every request with the default settings, whatever its own are."""
-    settings = {"k": F.lit(DEFAULT_RESULTS), "corpus": F.lit(0)}
-    requests = run.requests("search_requests").withColumns(settings)
+    requests = run.requests("search_requests").withColumn("k", F.lit(DEFAULT_RESULTS))
     return search(requests, run.build_index(scheme), run.analyzer(scheme))

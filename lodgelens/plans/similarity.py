@@ -27,7 +27,7 @@ DISTINCTIVE_ONE_IN = 5
 def similar_hotels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store exactly the five most similar listings of every searchable listing."""
     run = Run(spark, data_dir, output_dir)
-    described = describe_neighbours(run.neighbours, run.catalogue, "similar_hotel_id")
+    described = describe_neighbours(run.neighbours, run.hotels, "similar_hotel_id")
     return run.publish("similar_hotels", described)
 
 
@@ -46,7 +46,7 @@ def similar_hotels_for_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir)
     lookups = run.requests("hotel_lookups").select("request_id", "hotel_id")
     neighbours = neighbours_of_hotels(lookups, run.catalogue, run.build_index(SMOOTH).weights)
-    answers = describe_neighbours(neighbours, run.catalogue, "hotel_name")
+    answers = describe_neighbours(neighbours, run.hotels, "hotel_name")
     return join_skewed(lookups, answers, "hotel_id").drop("hotel_id")
 
 

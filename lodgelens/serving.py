@@ -4,43 +4,64 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.functions.reviews import DEFAULT_RESULTS
-from lodgelens.operators.catalogue import first_listings
+from lodgelens.operators.cards import detail_cards
+from lodgelens.operators.catalogue import MIN_COMMENTS, filled_listings, first_listings
 from lodgelens.operators.factorization import RatingModel
 from lodgelens.operators.insight import insight_report
 from lodgelens.operators.neighbours import describe_neighbours
 from lodgelens.operators.recommendations import name_hotels, top_hotels
-from lodgelens.operators.search import DEFAULT_METHOD, METHODS, describe_answers, search
-from lodgelens.operators.tfidf import Index
+from lodgelens.operators.requests import wanting_results
+from lodgelens.operators.search import (
+    DEFAULT_METHOD,
+    METHODS,
+    describe_answers,
+    search,
+    search_with_settings,
+)
+from lodgelens.operators.tfidf import Index, Scheme, with_corpus
 from lodgelens.plans.run import MODEL_TABLE, Run
-from lodgelens.schemas import SHOWN_FACTS
+from lodgelens.schemas import RAW_TABLES, SHOWN_FACTS
 from lodgelens.sources.store import StoredTable
 
 
 class Site:
-    """What a visitor can ask. Nothing is indexed or fitted here, and every answer is ordered."""
+    """What a visitor can ask. Every answer comes in the order in which it is shown."""
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str) -> None:
         self._run = Run(spark, data_dir, output_dir)
 
     def search(
-        self, text: str, method: str = DEFAULT_METHOD, results: int = DEFAULT_RESULTS
+        self,
+        text: str,
+        method: str = DEFAULT_METHOD,
+        min_comments: int = MIN_COMMENTS,
+        results: int = DEFAULT_RESULTS,
     ) -> DataFrame:
-        """The searchable listings that match a free text best, by one of the two `METHODS`."""
-        scheme = METHODS[method]
-        catalogue = self._stored("catalogue_lenient")
-        tables = (
-            catalogue.select("listing_no"),
-            self._stored(f"vocabulary_{scheme.name}"),
-            self._stored(f"tfidf_{scheme.name}"),
-        )
-        index = Index(*(table.withColumn("corpus", F.lit(0)) for table in tables))
-        request = self._run.spark.createDataFrame(
-            [(0, text, results, 0)], "request_id long, query_text string, k int, corpus int"
+        """The listings that match a free text best, by one of the two `METHODS`.
+
+        Only the default `min_comments` has a stored index; any other is indexed on the spot.
+        """
+        run, scheme = self._run, METHODS[method]
+        request = run.spark.createDataFrame(
+            [(0, None, text, method, min_comments, results)], RAW_TABLES["search_requests"]
         )
-        answers = search(request, index, self._run.analyzer(scheme))
-        described = describe_answers(answers, catalogue, "hotel_id", *SHOWN_FACTS)
+        if min_comments == MIN_COMMENTS:
+            listings = self._stored("catalogue_lenient")
+            answers = search(wanting_results(request), self._index(scheme), run.analyzer(scheme))
+        else:
+            listings = filled_listings(run.hotels)
+            answers = search_with_settings(request, listings, run.analyzer)
+        described = describe_answers(answers, listings, "hotel_id", *SHOWN_FACTS)
         return described.drop("request_id").orderBy("rank")
 
+    def card(self, hotel_id: str) -> DataFrame:
+        """The detail view of each searchable listing of a hotel."""
+        of_hotel = F.col("hotel_id") == hotel_id
+        listings = self._stored("catalogue_lenient").where(of_hotel)
+        neighbours = self._stored("similar_hotels").join(listings, "listing_no", "left_semi")
+        cards = detail_cards(listings, self._run.reviews.where(of_hotel), neighbours)
+        return cards.orderBy("listing_no")
+
     def similar(self, hotel_id: str) -> DataFrame:
         """The listings most similar to a hotel; none if it isn't searchable."""
         catalogue = self._stored("catalogue_lenient")
@@ -68,5 +89,13 @@ class Site:
         best = top_hotels(guest, model.hotels, results)
         return name_hotels(best, self._stored("catalogue_strict")).orderBy("rank")
 
+    def _index(self, scheme: Scheme) -> Index:
+        tables = (
+            self._stored("catalogue_lenient").select("listing_no"),
+            self._stored(f"vocabulary_{scheme.name}"),
+            self._stored(f"tfidf_{scheme.name}"),
+        )
+        return Index(*map(with_corpus, tables))
+
     def _stored(self, name: str) -> DataFrame:
         return StoredTable(self._run.spark, self._run.path(name)).read()

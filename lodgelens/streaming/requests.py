@@ -4,7 +4,6 @@ A request may be delivered again at any later time, so the stream remembers ever
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lodgelens.operators.analyzers import Analyzer
 from lodgelens.operators.factorization import RatingModel
@@ -29,7 +28,7 @@ class SearchAnswers(LiveTable):
 
     def on_batch(self, batch: DataFrame) -> DataFrame:
         requests = wanting_results(materialize(batch, self.spark))
-        return search(requests.withColumn("corpus", F.lit(0)), self._index, self._analyzer)
+        return search(requests, self._index, self._analyzer)
 
 
 class Recommendations(LiveTable):

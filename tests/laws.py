@@ -183,14 +183,25 @@ def als_parameter_search(outcome: Outcome) -> None:
     assert rows[0]["rmse"] == pytest.approx(rmse(scored))
 
 
+def _check_above_average(outcome: Outcome, column: str) -> None:
+    """What the model ranks first was rated higher in training than the average one."""
+    if outcome.learnable:
+        groups = grouped(outcome.share("train"), column)
+        means = {key: fmean(row["rating"] for row in rows) for key, rows in groups.items()}
+        first = [means[row[column]] for row in outcome.rows if row["rank"] == 1]
+        assert fmean(first) > fmean(means.values())
+
+
 @law
 def als_top_hotels(outcome: Outcome) -> None:
     _check_all_best(outcome.rows, outcome.guests, outcome.hotels, "guest_key", "hotel_id")
+    _check_above_average(outcome, "hotel_id")
 
 
 @law
 def als_top_guests(outcome: Outcome) -> None:
     _check_all_best(outcome.rows, outcome.hotels, outcome.guests, "hotel_id", "guest_key")
+    _check_above_average(outcome, "guest_key")
 
 
 @law

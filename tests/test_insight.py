@@ -1,10 +1,9 @@
 from datetime import date
 
 from lodgelens.operators import insight
-from lodgelens.operators.analyzers import PlainWords
 from lodgelens.operators.classifier import fit_level_model, predict_level
 from lodgelens.operators.reviews import typed_reviews
-from tests.support import raw_table, review, table, tuples, words
+from tests.support import raw_table, review, table, tuples
 
 
 def test_months_between_reviews_are_present_and_empty(spark):
@@ -38,12 +37,11 @@ def test_best_reviews_are_ordered_by_number_not_by_text(spark):
 
 
 def test_reviews_without_known_words_get_the_prior(spark):
-    analyzer = PlainWords(words(spark))
     labelled = [("high", "good"), ("high", "good"), ("low", "bad bad")]
     unlabelled = enumerate(["good", "bad " * 900, "new", ""])
-    training = table(spark, "side string, text string", labelled)
-    texts = table(spark, "review_no long, text string", unlabelled)
-    predicted = tuples(predict_level(texts, fit_level_model(training, analyzer), analyzer))
+    training = table(spark, "side string, clean_text string", labelled)
+    texts = table(spark, "review_no long, clean_text string", unlabelled)
+    predicted = tuples(predict_level(texts, fit_level_model(training)))
     assert [(round(p_high, 3), side) for _, p_high, side in predicted] == [
         (0.818, "high"),
         (0.0, "low"),

@@ -81,6 +81,16 @@ def test_a_single_search_equals_the_batch_answer(site, data_dir, method, definit
     assert_same_rows(tuples(found, "rank", "listing_no", "similarity"), expected)
 
 
+def test_another_threshold_searches_another_corpus(site):
+    assert site.search("phòng", results=1000).where("listing_no = 33").isEmpty()
+    assert site.search("phòng", min_comments=4, results=1000).where("listing_no = 33").count() == 1
+
+
+def test_a_single_card_equals_the_batch_card(site, data_dir):
+    cards = [row for row in Definitions(data_dir)["hotel_detail_cards"] if row["hotel_id"] == "h1"]
+    assert_same_rows(dicts(site.card("h1")), cards)
+
+
 def test_a_single_report_equals_the_batch_report(site, data_dir):
     report = Definitions(data_dir)["hotel_insight_report"]
     expected = [row for row in report if row["hotel_name"] == "Hotel 1"]
