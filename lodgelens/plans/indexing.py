@@ -11,6 +11,7 @@ from lodgelens.operators.tfidf import LOG2, SMOOTH, Scheme
 from lodgelens.operators.word_discovery import discover_words
 from lodgelens.plans.run import Run
 from lodgelens.sources.tables import spread
+from lodgelens.workspace import working_space
 
 WEIGHT_COLUMNS = ("listing_no", "term", "weight")
 
@@ -40,6 +41,7 @@ def statistical_word_segmentation(
     return Segmenter(run.raw("compound_words").union(learned)).segment(_all_prose(run))
 
 
+@working_space()
 def unlisted_words(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the multi-syllable words that the texts use but the lexicon lacks."""
     run = Run(spark, data_dir, output_dir)
@@ -74,12 +76,14 @@ def index_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.per_scheme(lambda scheme: tfidf.postings_statistics(_postings(run, scheme)))
 
 
+@working_space()
 def tfidf_smooth(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the index of plain words, weighed by smoothed TF-IDF."""
     run = Run(spark, data_dir, output_dir)
     return run.publish("tfidf_smooth", run.build_index(SMOOTH).weights.select(*WEIGHT_COLUMNS))
 
 
+@working_space()
 def tfidf_log2(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the index of segmented words, weighed by base-2 TF-IDF."""
     run = Run(spark, data_dir, output_dir)

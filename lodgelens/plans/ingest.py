@@ -14,11 +14,12 @@ from lodgelens.sources.csv_files import (
 )
 from lodgelens.sources.deliveries import load_delivered
 from lodgelens.sources.word_files import read_word_file, write_word_file
-from lodgelens.workspace import new_folder
+from lodgelens.workspace import working_folder, working_space
 
 logger = logging.getLogger(__name__)
 
 
+@working_space()
 def hotel_files_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -26,6 +27,7 @@ def hotel_files_ingest(
     return _ingest(Run(spark, data_dir, output_dir), "hotel_files", HOTEL_EXPORT)
 
 
+@working_space()
 def review_files_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -36,14 +38,14 @@ def review_files_ingest(
 def review_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all reviews as multi-line CSV files and load them again, as a receiver would."""
     reviews = Run(spark, data_dir).spread_reviews.drop("collected_at")
-    folder = new_folder(spark, "review-export")
+    folder = f"{working_folder(spark)}/reviews"
     write_csv(reviews, folder)
     return read_csv(spark, folder, reviews.schema)
 
 
 def stop_word_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stop words as a word file and load that as a table of distinct words."""
-    folder = new_folder(spark, "stop-words")
+    folder = f"{working_folder(spark)}/stop_words"
     write_word_file(Run(spark, data_dir).raw("stop_words"), folder)
     return read_word_file(spark, folder)
 

@@ -15,12 +15,13 @@ from lodgelens.operators.maintenance import (
 )
 from lodgelens.plans.run import Run
 from lodgelens.sources.deliveries import in_deliveries
-from lodgelens.workspace import materialize
+from lodgelens.workspace import materialize, working_space
 
 UPDATE_DELIVERIES = 2
 SECOND_LOAD_FROM = datetime(2024, 1, 1, tzinfo=UTC)
 
 
+@working_space()
 def catalogue_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -33,6 +34,7 @@ def catalogue_upsert(
     return table.read()
 
 
+@working_space()
 def search_index_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -44,6 +46,7 @@ def search_index_refresh(
     return index.read()
 
 
+@working_space()
 def surrogate_ids_extend(
     spark: SparkSession,
     data_dir: str,

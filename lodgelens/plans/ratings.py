@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lodgelens.operators import evaluation, ratings
 from lodgelens.operators.ratings import TRIPLE_COLUMNS
 from lodgelens.plans.run import MODEL_TABLE, Run
+from lodgelens.workspace import working_space
 
 _TRIAL_SCHEMA = (
     "factor_count int, regularisation decimal(2,1), scored_ratings long, rmse double, best boolean"
@@ -24,6 +25,7 @@ def rating_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return Run(spark, data_dir).rated_reviews.select(*TRIPLE_COLUMNS, "split")
 
 
+@working_space()
 def surrogate_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store dense integer ids for guests and hotels, and the ratings with those ids attached."""
     run = Run(spark, data_dir, output_dir)
@@ -42,12 +44,14 @@ def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.rating_components(Run(spark, data_dir).rated_reviews)
 
 
+@working_space()
 def als_factors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and store the rating model, and list the vector of every guest and hotel."""
     vectors = Run(spark, data_dir, output_dir).model.vectors
     return vectors.select("kind", "entity_key", "train_ratings", "factors")
 
 
+@working_space()
 def als_holdout_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -71,6 +75,7 @@ def als_ranking_quality(
     return evaluation.ranking_quality(run.model, run.ratings)
 
 
+@working_space()
 def als_parameter_search(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -8,9 +8,10 @@ from lodgelens.operators.joins import join_skewed
 from lodgelens.operators.ratings import held_out_share
 from lodgelens.operators.tfidf import SMOOTH
 from lodgelens.plans.run import Run
-from lodgelens.workspace import materialize
+from lodgelens.workspace import materialize, working_space
 
 
+@working_space()
 def guest_recommendations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -25,6 +26,7 @@ def guest_recommendations(
     return run.publish("guest_recommendations", named)
 
 
+@working_space()
 def als_top_hotels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the five best hotels of every guest that the model knows."""
     run = Run(spark, data_dir, output_dir)

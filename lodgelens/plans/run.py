@@ -108,6 +108,8 @@ class Run:
 
     def per_scheme(self, compute: Callable[[Scheme], DataFrame]) -> DataFrame:
         """The rows computed for both schemes, side by side, with a leading `scheme` column."""
+        # Both need the texts; asking for them first keeps each thread from deriving its own.
+        _ = self.listing_texts
 
         def labelled(scheme: Scheme) -> DataFrame:
             return compute(scheme).select(F.lit(scheme.name).alias("scheme"), "*")

@@ -16,8 +16,10 @@ from lodgelens.operators.tfidf import LOG2, SMOOTH, Scheme
 from lodgelens.plans.run import Run
 from lodgelens.schemas import SHOWN_FACTS
 from lodgelens.sources.tables import spread
+from lodgelens.workspace import working_space
 
 
+@working_space()
 def hotel_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the best listings for every request, by its own method, threshold and result count."""
     run = Run(spark, data_dir, output_dir)

@@ -19,11 +19,13 @@ from lodgelens.operators.pairs import similar_pairs
 from lodgelens.operators.tfidf import LOG2, SMOOTH, build_index, distinctive_weights
 from lodgelens.plans.run import Run, texts_of
 from lodgelens.schemas import SHOWN_FACTS
+from lodgelens.workspace import working_space
 
 # A term is distinctive if at most one listing in this many uses it.
 DISTINCTIVE_ONE_IN = 5
 
 
+@working_space()
 def similar_hotels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store exactly the five most similar listings of every searchable listing."""
     run = Run(spark, data_dir, output_dir)
@@ -31,6 +33,7 @@ def similar_hotels(spark: SparkSession, data_dir: str, output_dir: str | None =
     return run.publish("similar_hotels", described)
 
 
+@working_space()
 def similar_hotels_strict(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -91,6 +94,7 @@ def hotel_vs_similar(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_with_peers(run.catalogue, run.neighbours)
 
 
+@working_space()
 def hotel_detail_cards(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -100,6 +104,7 @@ def hotel_detail_cards(
     return run.publish("hotel_detail_cards", cards)
 
 
+@working_space()
 def hotel_detail_cards_strict(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -21,6 +21,7 @@ from lodgelens.streaming.reviews import (
     TopWords,
     TypedReviews,
 )
+from lodgelens.workspace import working_space
 
 
 def stream_reviews_ingest(
@@ -68,6 +69,7 @@ def stream_top_words(
     return backfill(run.spread_reviews, "review_no", table)
 
 
+@working_space()
 def stream_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer each arriving search request once, from a stored index built on first use."""
     run = Run(spark, data_dir, output_dir)
@@ -80,6 +82,7 @@ def stream_search(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return backfill(run.raw("search_requests"), "request_id", table)
 
 
+@working_space()
 def stream_recommendations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

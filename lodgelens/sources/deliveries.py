@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.sources.csv_files import ExportFormat, LoadedExports, load_exports
-from lodgelens.workspace import hadoop_path, new_folder
+from lodgelens.workspace import hadoop_path, working_folder
 
 
 def in_deliveries(rows: DataFrame, number: str, count: int) -> list[DataFrame]:
@@ -34,9 +34,8 @@ def load_delivered(files: DataFrame, export: ExportFormat) -> LoadedExports:
 def unpack(files: DataFrame) -> str:
     """Have the executors write each content as `<file_no>.csv` into a new folder; return it."""
     spark = files.sparkSession
-    folder = new_folder(spark, "delivered")
-    file_system, location = hadoop_path(spark, folder)
-    file_system.mkdirs(location)
+    folder = working_folder(spark)
+    _, location = hadoop_path(spark, folder)
     # Arrow knows Hadoop's s3a file system as s3.
     uri = quote(re.sub("^s3a:", "s3:", location.toString()), safe="/:@")
     written = files.mapInArrow(partial(_write_files, uri), "file_no long")

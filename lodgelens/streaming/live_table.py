@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lodgelens.sources.store import StoredTable
-from lodgelens.workspace import working_tables
+from lodgelens.workspace import working_space
 
 
 class LiveTable:
@@ -57,5 +57,5 @@ class LiveTable:
             # Spark commits the stream's state only once the batch has been read to its end.
             batch.write.format("noop").mode("append").save()
             return
-        with working_tables():
+        with working_space():
             self._table.add(self.on_batch(batch), label)

@@ -9,7 +9,7 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-_made_in_scope: ContextVar[list[tuple[JavaObject, JavaObject]]] = ContextVar("working_tables")
+_made_in_scope: ContextVar[list[tuple[JavaObject, JavaObject]]] = ContextVar("working_space")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,27 +42,36 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute `rows` once into a working table and read it back, in `spark` if one is given.
-
-    Unlike a cache, the table outlives any executor, and the planner sees its true size when it
-    decides what to broadcast. The folder made here is removed when the application ends, or at the
-    end of an enclosing `working_tables` block.
-    """
-    spark = spark or rows.sparkSession
+def working_folder(spark: SparkSession) -> str:
+    """Make an empty folder that lasts until the enclosing `working_space` or application ends."""
     folder = new_folder(spark, "working")
-    rows.write.parquet(folder)
     file_system, location = hadoop_path(spark, folder)
+    file_system.mkdirs(location)
     if (made := _made_in_scope.get(None)) is None:
         file_system.deleteOnExit(location)
     else:
         made.append((file_system, location))
+    return folder
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once into a working folder and read them back, in `spark` if one is given.
+
+    Unlike a cache, the table outlives any executor, and the planner sees its true size when it
+    decides what to broadcast.
+    """
+    spark = spark or rows.sparkSession
+    folder = working_folder(spark)
+    rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
-def working_tables() -> Iterator[None]:
-    """Remove the working tables made inside the block at its end, so that none pile up."""
+def working_space() -> Iterator[None]:
+    """Remove the working folders made inside a block or a decorated function when it ends.
+
+    Whatever is used afterwards must therefore be read from a stored table.
+    """
     made = []
     token = _made_in_scope.set(made)
     try:

@@ -21,6 +21,7 @@ def spark() -> Iterator[SparkSession]:
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
             ),
             "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "3",
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's time zone.
             "spark.sql.session.timeZone": "Asia/Ho_Chi_Minh",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lodgelens.concurrency import concurrently
 from lodgelens.sources import store
 from lodgelens.sources.store import StoredTable
-from lodgelens.workspace import materialize, shared_folder, working_tables
+from lodgelens.workspace import materialize, shared_folder, working_space
 from tests.support import tuples
 
 
@@ -52,7 +52,7 @@ def test_a_label_cannot_leave_the_folder(spark, tmp_path):
 
 def test_a_block_removes_its_own_working_tables_and_no_others(spark):
     outside = materialize(spark.range(1))
-    with working_tables():
+    with working_space():
         inside = concurrently(spark, materialize, [outside, spark.range(2)])
     assert not any(folder.exists() for rows in inside for folder in folders(rows))
     assert outside.count() == 1
