@@ -55,6 +55,12 @@ def pack_vectors(weights: DataFrame, key: str, *aggregates: Column) -> DataFrame
     )
 
 
+def with_vectors(rows: DataFrame, weights: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Add to each row its `pack_vectors`; without weights, empty arrays and null aggregates."""
+    joined = rows.join(pack_vectors(weights, key, *aggregates), ["corpus", key], "left")
+    return joined.withColumns({name: F.coalesce(name, F.array()) for name in ("terms", "weights")})
+
+
 def best_matches(
     queries: DataFrame, listings: DataFrame, max_k: int, keep_zeros: bool = True
 ) -> DataFrame:

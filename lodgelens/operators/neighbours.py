@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from lodgelens.operators.catalogue import first_listings
 from lodgelens.operators.components import connected_components
-from lodgelens.operators.cosine import best_matches, best_within_blocks, pack_vectors, rank_matches
+from lodgelens.operators.cosine import best_matches, best_within_blocks, rank_matches, with_vectors
 from lodgelens.operators.joins import join_skewed
 from lodgelens.operators.ranking import comparable, in_rank_order, number_rows, top_k
-from lodgelens.operators.tfidf import with_corpus
+from lodgelens.operators.tfidf import Index
 from lodgelens.workspace import materialize
 
 NEIGHBOURS = 5
@@ -25,7 +25,7 @@ _KEY_SHARPNESS = 4
 
 
 def nearest_listings(
-    weights: DataFrame,
+    index: Index,
     anchors: DataFrame | None = None,
     k: int = NEIGHBOURS,
     keep_zeros: bool = True,
@@ -38,7 +38,7 @@ def nearest_listings(
     Copies of one text ask once between them, for one result more than `k` since each drops itself
     from the answer. For the same reason, only the first `k + 1` copies can be anyone's neighbour.
     """
-    vectors = materialize(_vectors(weights, _fingerprint().alias("query")))
+    vectors = materialize(_vectors(index, _fingerprint().alias("query")).fillna({"query": ""}))
     eligible = materialize(top_k(vectors, ["query"], ["listing_no"], k + 1))
     asking, queries = vectors.select("listing_no", "query"), eligible.where(F.col("rank") == 1)
     if anchors is not None:
@@ -60,17 +60,17 @@ def nearest_listings(
     )
 
 
-def neighbours_of_hotels(hotels: DataFrame, catalogue: DataFrame, weights: DataFrame) -> DataFrame:
+def neighbours_of_hotels(hotels: DataFrame, catalogue: DataFrame, index: Index) -> DataFrame:
     """For each `hotel_id` that `hotels` mentions, the neighbours of its first catalogue listing."""
     wanted = hotels.select("hotel_id").distinct()
     anchors = materialize(
         first_listings(catalogue, "hotel_id", "listing_no").join(wanted, "hotel_id", "left_semi")
     )
-    return anchors.join(nearest_listings(weights, anchors), "listing_no")
+    return anchors.join(nearest_listings(index, anchors), "listing_no")
 
 
 def nearly_nearest_listings(
-    weights: DataFrame,
+    index: Index,
     k: int = NEIGHBOURS,
     orders: int = SORT_ORDERS,
     block_listings: int = BLOCK_LISTINGS,
@@ -85,7 +85,7 @@ def nearly_nearest_listings(
     signatures = F.array(
         *(F.slice(F.concat("samples", "samples"), first + 1, orders) for first in range(orders))
     )
-    keyed = materialize(_vectors(weights, samples.alias("samples")).drop("corpus"))
+    keyed = materialize(_vectors(index, samples.alias("samples")).drop("corpus"))
     placed = keyed.select("listing_no", F.explode(signatures).alias("signature"))
     places = keyed.count() * orders
     blocks = max(1, math.ceil(places / block_listings))
@@ -97,8 +97,8 @@ def nearly_nearest_listings(
     return rank_matches(matches, k).toDF("listing_no", "rank", "similar_listing_no", "similarity")
 
 
-def _vectors(weights: DataFrame, *aggregates: Column) -> DataFrame:
-    return pack_vectors(with_corpus(weights), "listing_no", *aggregates)
+def _vectors(index: Index, aggregate: Column) -> DataFrame:
+    return with_vectors(index.documents, index.weights, "listing_no", aggregate)
 
 
 def _fingerprint() -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lodgelens.concurrency import concurrently
 from lodgelens.operators.analyzers import Analyzer
 from lodgelens.operators.catalogue import MIN_COMMENTS, has_comments, searchable_text
-from lodgelens.operators.cosine import best_matches, pack_vectors
+from lodgelens.operators.cosine import best_matches, pack_vectors, with_vectors
 from lodgelens.operators.joins import join_skewed
 from lodgelens.operators.ranking import comparable, largest, top_k
 from lodgelens.operators.requests import hand_out, wanting_results
@@ -52,11 +52,7 @@ def search(requests: DataFrame, index: Index, analyzer: Analyzer) -> DataFrame:
     max_k = largest(queries, "k")
 
     asked = unit_weights(analyzer.postings(queries.drop("k")), index.vocabulary, "query")
-    query_vectors = materialize(
-        queries.drop("text")
-        .join(pack_vectors(asked, "query"), ["corpus", "query"], "left")
-        .withColumns({name: F.coalesce(name, F.array()) for name in ("terms", "weights")})
-    )
+    query_vectors = materialize(with_vectors(queries.drop("text"), asked, "query"))
     asked_terms = query_vectors.select("corpus", F.explode("terms").alias("term")).distinct()
     reached = join_skewed(index.weights, asked_terms, ["term", "corpus"], "left_semi")
     fillers = top_k(index.documents, ["corpus"], ["listing_no"], max_k).drop("rank")

@@ -103,11 +103,12 @@ def unit_weights(postings: DataFrame, vocabulary: DataFrame, key: str) -> DataFr
     return _to_unit_length(known.select("corpus", key, "term", "tf", weight), key)
 
 
-def distinctive_weights(index: Index, one_in: int) -> DataFrame:
-    """The weights of the terms that at most one in `one_in` listings uses, at unit length again."""
-    size = index.documents.count()
-    common = index.vocabulary.where(F.col("df") * one_in > size)
-    return _to_unit_length(join_skewed(index.weights, common, "term", "left_anti"), "listing_no")
+def without_common_terms(index: Index, one_in: int) -> Index:
+    """The index of the terms that at most one in `one_in` listings uses, at unit length again."""
+    is_common = F.col("df") * one_in > index.documents.count()
+    kept = join_skewed(index.weights, index.vocabulary.where(is_common), "term", "left_anti")
+    vocabulary = index.vocabulary.where(~is_common)
+    return Index(index.documents, vocabulary, _to_unit_length(kept, "listing_no"))
 
 
 def _to_unit_length(weights: DataFrame, key: str) -> DataFrame:

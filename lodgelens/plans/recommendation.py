@@ -68,8 +68,7 @@ def als_fold_in_guests(
 def content_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend to each guest listings whose texts resemble the hotels they rated highly."""
     run = Run(spark, data_dir)
-    weights = run.build_index(SMOOTH).weights
-    return recommendations.by_content(run.rated_reviews, run.catalogue, weights)
+    return recommendations.by_content(run.rated_reviews, run.catalogue, run.build_index(SMOOTH))
 
 
 def cold_start_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

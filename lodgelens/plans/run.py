@@ -21,7 +21,7 @@ from lodgelens.operators.requests import distinct_requests
 from lodgelens.operators.review_words import top_words, word_counts
 from lodgelens.operators.reviews import high_and_low_texts, of_any_hotel
 from lodgelens.operators.segmentation import Segmenter
-from lodgelens.operators.tfidf import LOG2, SMOOTH, Index, Scheme, build_index
+from lodgelens.operators.tfidf import LOG2, SMOOTH, Index, Scheme, build_index, with_corpus
 from lodgelens.sources.store import StoredTable
 from lodgelens.sources.tables import read_table, spread
 from lodgelens.workspace import materialize, new_folder
@@ -56,9 +56,13 @@ class Run:
         """Where the output of this name belongs."""
         return f"{self.output_dir}/{name}"
 
+    def table(self, name: str) -> StoredTable:
+        """The output table of this name."""
+        return StoredTable(self.spark, self.path(name))
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store `rows` as the output table of this name, and return them as stored."""
-        return StoredTable(self.spark, self.path(name)).replace(rows)
+        return self.table(name).replace(rows)
 
     @cached_property
     def hotels(self) -> DataFrame:
@@ -106,6 +110,12 @@ class Run:
         """Index the searchable listings."""
         return build_index(self.listing_texts, self.analyzer(scheme), scheme)
 
+    def stored_index(self, scheme: Scheme) -> Index:
+        """The index that a site refresh has left in the output folder."""
+        names = ("catalogue_lenient", f"vocabulary_{scheme.name}", f"tfidf_{scheme.name}")
+        catalogue, vocabulary, weights = (with_corpus(self.table(name).read()) for name in names)
+        return Index(catalogue.select("corpus", "listing_no"), vocabulary, weights)
+
     def per_scheme(self, compute: Callable[[Scheme], DataFrame]) -> DataFrame:
         """The rows computed for both schemes, side by side, with a leading `scheme` column."""
         # Both need the texts; asking for them first keeps each thread from deriving its own.
@@ -119,7 +129,7 @@ class Run:
     @cached_property
     def neighbours(self) -> DataFrame:
         """The most similar listings of every searchable listing."""
-        return nearest_listings(self.build_index(SMOOTH).weights)
+        return nearest_listings(self.build_index(SMOOTH))
 
     def word_uses(self, reviews: DataFrame, *columns: str) -> DataFrame:
         """One row per use of a `word` in a high or low review, with `side` and `columns`."""

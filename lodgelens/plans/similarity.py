@@ -16,7 +16,7 @@ from lodgelens.operators.neighbours import (
     neighbours_of_hotels,
 )
 from lodgelens.operators.pairs import similar_pairs
-from lodgelens.operators.tfidf import LOG2, SMOOTH, build_index, distinctive_weights
+from lodgelens.operators.tfidf import LOG2, SMOOTH, build_index, without_common_terms
 from lodgelens.plans.run import Run, texts_of
 from lodgelens.schemas import SHOWN_FACTS
 from lodgelens.workspace import working_space
@@ -48,20 +48,20 @@ def similar_hotels_for_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find five similar listings for each hotel that a user opened; unknown ones get none."""
     run = Run(spark, data_dir)
     lookups = run.requests("hotel_lookups").select("request_id", "hotel_id")
-    neighbours = neighbours_of_hotels(lookups, run.catalogue, run.build_index(SMOOTH).weights)
+    neighbours = neighbours_of_hotels(lookups, run.catalogue, run.build_index(SMOOTH))
     answers = describe_neighbours(neighbours, run.hotels, "hotel_name")
     return join_skewed(lookups, answers, "hotel_id").drop("hotel_id")
 
 
 def similar_hotels_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find up to five similar listings by distinctive words only."""
-    weights = distinctive_weights(Run(spark, data_dir).build_index(SMOOTH), DISTINCTIVE_ONE_IN)
-    return nearest_listings(weights, keep_zeros=False)
+    index = without_common_terms(Run(spark, data_dir).build_index(SMOOTH), DISTINCTIVE_ONE_IN)
+    return nearest_listings(index, keep_zeros=False)
 
 
 def similar_hotels_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find five nearly best similar listings, at a cost linear in the catalogue's size."""
-    return nearly_nearest_listings(Run(spark, data_dir).build_index(SMOOTH).weights)
+    return nearly_nearest_listings(Run(spark, data_dir).build_index(SMOOTH))
 
 
 def similar_hotel_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,4 +119,4 @@ def _strict_neighbours(run: Run) -> tuple[DataFrame, DataFrame]:
     """The valid listings with enough comments, and their neighbours among themselves."""
     corpus = run.valid_hotels.where(has_comments())
     index = build_index(texts_of(corpus), run.analyzer(SMOOTH), SMOOTH)
-    return corpus, nearest_listings(index.weights)
+    return corpus, nearest_listings(index)

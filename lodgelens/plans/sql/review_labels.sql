@@ -2,7 +2,8 @@
 SELECT hotel_id, points, dimension, label
 FROM (
     SELECT r.hotel_id, t.score AS points,
-        nationality, group_name, room_type, (t.score + 0.0)::VARCHAR AS score, r.score_level
+        nationality, group_name, room_type, r.score_level,
+        regexp_replace(t.score::DECIMAL(38, 12)::VARCHAR, '(\.\d+?)0*$', '\1') AS score
     FROM hotel_reviews r JOIN reviews_typed t USING (review_no)
     WHERE r.hotel_id IS NOT NULL
 )

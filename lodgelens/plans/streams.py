@@ -11,7 +11,6 @@ from lodgelens.operators.factorization import RatingModel, TrainingSet
 from lodgelens.operators.ratings import training_share
 from lodgelens.operators.tfidf import SMOOTH, Index
 from lodgelens.plans.run import MODEL_TABLE, Run
-from lodgelens.sources.store import StoredTable
 from lodgelens.streaming.inbox import backfill
 from lodgelens.streaming.requests import Recommendations, SearchAnswers
 from lodgelens.streaming.reviews import (
@@ -89,7 +88,7 @@ def stream_recommendations(
     """Answer each arriving recommendation request once, from a model fitted on first use."""
     run = Run(spark, data_dir, output_dir)
     model_path = run.path(MODEL_TABLE)
-    if not StoredTable(spark, model_path).exists():
+    if not run.table(MODEL_TABLE).exists():
         TrainingSet(training_share(run.ratings)).fit().save(model_path)
 
     def table() -> Recommendations:

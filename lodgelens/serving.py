@@ -18,10 +18,8 @@ from lodgelens.operators.search import (
     search,
     search_with_settings,
 )
-from lodgelens.operators.tfidf import Index, Scheme, with_corpus
 from lodgelens.plans.run import MODEL_TABLE, Run
 from lodgelens.schemas import RAW_TABLES, SHOWN_FACTS
-from lodgelens.sources.store import StoredTable
 
 
 class Site:
@@ -47,7 +45,8 @@ class Site:
         )
         if min_comments == MIN_COMMENTS:
             listings = self._stored("catalogue_lenient")
-            answers = search(wanting_results(request), self._index(scheme), run.analyzer(scheme))
+            index = run.stored_index(scheme)
+            answers = search(wanting_results(request), index, run.analyzer(scheme))
         else:
             listings = filled_listings(run.hotels)
             answers = search_with_settings(request, listings, run.analyzer)
@@ -89,13 +88,5 @@ class Site:
         best = top_hotels(guest, model.hotels, results)
         return name_hotels(best, self._stored("catalogue_strict")).orderBy("rank")
 
-    def _index(self, scheme: Scheme) -> Index:
-        tables = (
-            self._stored("catalogue_lenient").select("listing_no"),
-            self._stored(f"vocabulary_{scheme.name}"),
-            self._stored(f"tfidf_{scheme.name}"),
-        )
-        return Index(*map(with_corpus, tables))
-
     def _stored(self, name: str) -> DataFrame:
-        return StoredTable(self._run.spark, self._run.path(name)).read()
+        return self._run.table(name).read()

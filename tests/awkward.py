@@ -5,6 +5,7 @@ import unicodedata
 from datetime import UTC, datetime, timedelta
 
 from lodgelens.functions.reviews import HIGH_LEVEL, LOW_LEVEL
+from lodgelens.schemas import SCORES
 from lodgelens.sources.csv_files import HOTEL_EXPORT, REVIEW_EXPORT
 from tests.support import listing, review
 
@@ -12,6 +13,7 @@ SYLLABLES = "khách sạn trung tâm gần biển sạch sẽ gia đình phòng
 NOISE = [*"24/7 35m² ! , 😊 _ Ở ٣ a1b".split(), "\r\n", "\xa0", "“Khách", "SẠN”", "\\"]
 ODD_SCORES = [None, "", " 8,5\t", *"+7 -1 1e1 8f nan inf 9. ,5 11".split(), "8\n", "８"]
 STOP_WORDS = ["và", "và", "rất_là", "Gần", "là ", "ở", "", ",", "!"]
+STOP_WORDS += [f"{name}_low" for name in SCORES]
 COMPOUNDS = (
     "khách_sạn khách_sạn khách_sạn_trung_tâm sạn_trung trung_tâm sạch_sẽ rất_là Gia_Đình hồ hồ_bơi "
     "ồn_ào_và_rất_là"
@@ -76,6 +78,7 @@ def _hotels(rng: random.Random) -> list[dict]:
         listing(34, comments_count=None, hotel_id=" h2"),
         listing(35, comments_count=-1, hotel_name="😊", hotel_id=None),
         listing(-36, hotel_id="h36", hotel_name="Ｚ"),
+        listing(37, "và", "2"),
         *(listing(40 + i, _prose(rng, 2), location=text) for i, text in enumerate(ODD_SCORES)),
     ]
 
@@ -108,6 +111,7 @@ def _reviews(rng: random.Random) -> list[dict]:
     ]
     rows += [{**row, "review_no": row["review_no"] + 1} for row in rows[:20]]
     rows.append(review(5000, "h36", reviewer_name="h36"))
+    rows += [review(5001, "h37"), review(5002, score="1e-5"), review(5003, score="12e6")]
     rng.shuffle(rows)
     return rows
 

@@ -291,10 +291,10 @@ def guest_recommendations(outcome: Outcome) -> None:
     assert_same_rows(outcome.stored("als_holdout_predictions"), outcome.predictions("test"))
 
 
-def _listing_matrix(outcome: Outcome) -> tuple[dict[int, int], np.ndarray]:
-    """The row of each listing, and the dense matrix of the plain-word weights."""
+def _listing_matrix(outcome: Outcome, listings: str) -> tuple[dict[int, int], np.ndarray]:
+    """The row of each listing in a definition, and the dense matrix of the plain-word weights."""
     weights = outcome.expected["tfidf_smooth"]
-    rows = {no: i for i, no in enumerate(grouped(weights, "listing_no"))}
+    rows = {no: i for i, no in enumerate(grouped(outcome.expected[listings], "listing_no"))}
     columns = {term: i for i, term in enumerate(grouped(weights, "term"))}
     matrix = np.zeros((len(rows), len(columns)))
     for entry in weights:
@@ -304,7 +304,7 @@ def _listing_matrix(outcome: Outcome) -> tuple[dict[int, int], np.ndarray]:
 
 @law
 def similar_hotels_approx(outcome: Outcome) -> None:
-    position, matrix = _listing_matrix(outcome)
+    position, matrix = _listing_matrix(outcome, "catalogue_lenient")
     exact, found = outcome.expected["similar_hotels"], grouped(outcome.rows, "listing_no")
     assert len(outcome.rows) == len(exact)
     for number, rows in found.items():
@@ -320,7 +320,7 @@ def similar_hotels_approx(outcome: Outcome) -> None:
 
 @law
 def hotel_clusters(outcome: Outcome) -> None:
-    position, matrix = _listing_matrix(outcome)
+    position, matrix = _listing_matrix(outcome, "tfidf_smooth")
     assert sorted(row["listing_no"] for row in outcome.rows) == sorted(position)
     centres, cluster_of_vector = [], {}
     for number, members in grouped(outcome.rows, "cluster_no").items():

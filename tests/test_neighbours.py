@@ -56,18 +56,18 @@ def true_neighbours(cosines: np.ndarray, keep_zeros: bool = True) -> list[tuple]
 
 @pytest.mark.parametrize("keep_zeros", [True, False])
 def test_neighbours_are_exact_across_many_tiles(index, cosines, small_blocks, keep_zeros):
-    found = nearest_listings(index.weights, keep_zeros=keep_zeros)
+    found = nearest_listings(index, keep_zeros=keep_zeros)
     assert_same_rows(tuples(found), true_neighbours(cosines, keep_zeros))
 
 
 def test_only_known_anchors_are_answered(spark, index, cosines):
     wanted = [*range(250, 300), 9999]
-    found = nearest_listings(index.weights, table(spark, "listing_no long", zip(wanted)))
+    found = nearest_listings(index, table(spark, "listing_no long", zip(wanted)))
     assert_same_rows(tuples(found), [row for row in true_neighbours(cosines) if row[0] in wanted])
 
 
 def test_small_blocks_still_find_nearly_the_best_neighbours(index, cosines):
-    found = tuples(nearly_nearest_listings(index.weights, block_listings=24))
+    found = tuples(nearly_nearest_listings(index, block_listings=24))
     exact = true_neighbours(cosines)
     assert [row[:2] for row in found] == [row[:2] for row in exact]
     assert all(own != other for own, _, other, _ in found)
