@@ -20,13 +20,17 @@ from pyspark.sql import functions as F
 from lodgelens.operators.kernels import best_cells, sparse_products
 from lodgelens.operators.ranking import COMPARED_DECIMALS, comparable, top_k
 
-# The size of a shard or batch: about 100 MB of a task's memory.
+# The most that a shard or batch holds. A tile of two full ones takes under 1 GB of Python memory.
 BLOCK_VECTORS = 50_000
-BLOCK_WEIGHTS = 4_000_000
+BLOCK_WEIGHTS = 3_000_000
+
+# A task scores its shard in strips of this many listings, whose posting lists stay in the cache.
+STRIP_LISTINGS = 4096
 
 # Work is divided further to occupy all cores, but not into tiles with fewer scores than this.
 SMALLEST_TILE = 500_000
 MAX_TASKS = 100_000
+BLOCKS_PER_TASK = 100
 
 _Selector = Callable[[np.ndarray, pa.Table, pa.Table], tuple[np.ndarray, np.ndarray]]
 
@@ -85,7 +89,9 @@ def best_within_blocks(vectors: DataFrame, blocks: int, k: int) -> DataFrame:
         "terms",
         "weights",
     )
-    matches = _score_tiles(rows, blocks, _select_best(keep_zeros=True))
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    tasks = min(blocks, max(cores, blocks // BLOCKS_PER_TASK))
+    matches = _score_tiles(rows, tasks, _select_best(keep_zeros=True))
     return matches.where(F.col("query") != F.col("listing_no"))
 
 
@@ -128,13 +134,7 @@ def _lay_tiles(queries: DataFrame, listings: DataFrame) -> tuple[DataFrame, int]
     asked, held = _measure(rows)
     corpora = max(asked.corpora, held.corpora, 1)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    wanted = min(cores / corpora, asked.vectors * held.vectors / SMALLEST_TILE)
-    batches, shards = asked.blocks, held.blocks
-    while batches * shards < wanted:
-        if asked.weights / batches >= held.weights / shards:
-            batches *= 2
-        else:
-            shards *= 2
+    batches, shards = _grid(asked, held, corpora, cores)
 
     def own_or_all(is_own: Column, key: str, blocks: int) -> Column:
         own = F.array(F.pmod(F.xxhash64(key), F.lit(blocks)))
@@ -150,6 +150,21 @@ def _lay_tiles(queries: DataFrame, listings: DataFrame) -> tuple[DataFrame, int]
     return addressed, corpora * batches * shards
 
 
+def _grid(asked: _Load, held: _Load, corpora: int, cores: int) -> tuple[int, int]:
+    """The numbers of batches and shards: enough to bound memory and to keep the cores busy."""
+    batches, shards = asked.blocks, held.blocks
+    wanted = min(cores / corpora, asked.vectors * held.vectors / SMALLEST_TILE)
+    while batches * shards < wanted:
+        if asked.weights / batches >= held.weights / shards:
+            batches *= 2
+        else:
+            shards *= 2
+    if (tiles := corpora * batches * shards) > cores:
+        # A last wave of tiles that leaves most cores idle would take as long as a full one.
+        batches = math.ceil(tiles / cores) * cores // (corpora * shards)
+    return batches, shards
+
+
 def _measure(rows: DataFrame) -> tuple[_Load, _Load]:
     corpora = rows.groupBy("is_listing", "corpus").agg(
         F.count("*").alias("vectors"), F.sum(F.size("weights")).alias("weights")
@@ -161,29 +176,37 @@ def _measure(rows: DataFrame) -> tuple[_Load, _Load]:
     return loads.get(False, _Load(0, 0, 0)), loads.get(True, _Load(0, 0, 0))
 
 
-def _score_tiles(rows: DataFrame, tiles: int, select: _Selector) -> DataFrame:
+def _score_tiles(rows: DataFrame, tasks: int, select: _Selector) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = pa.Table.from_batches(batches)
-        queries = tile.filter(pc.is_valid(tile["query"])).sort_by("k").combine_chunks()
-        listings = tile.filter(tile["is_listing"]).sort_by("listing_no").combine_chunks()
-        if not queries.num_rows or not listings.num_rows:
-            return
-        for first, scores in sparse_products(queries, listings):
-            chunk = queries.slice(first, len(scores))
-            row, column = select(scores, chunk, listings)
-            matches = {
-                "query": chunk["query"].take(row),
-                "k": chunk["k"].take(row),
-                "listing_no": listings["listing_no"].take(column),
-                "similarity": np.minimum(scores[row, column], 1.0),
-            }
-            yield from pa.table(matches).to_batches()
+        queries, listings = _queries_and_listings(pa.Table.from_batches(batches))
+        for start in range(0, listings.num_rows if queries else 0, STRIP_LISTINGS):
+            yield from _score_strip(queries, listings.slice(start, STRIP_LISTINGS), select)
 
     key_type = rows.schema["query"].dataType.simpleString()
     schema = f"query {key_type}, k int, listing_no long, similarity double"
     return (
         rows.withColumn("tile", F.col("tile").cast("int"))
-        .repartitionById(min(tiles, MAX_TASKS), "tile")
+        .repartitionById(min(tasks, MAX_TASKS), "tile")
         .groupBy("tile")
         .applyInArrow(score, schema)
     )
+
+
+def _queries_and_listings(tile: pa.Table) -> tuple[pa.Table, pa.Table]:
+    queries = tile.filter(pc.is_valid(tile["query"])).sort_by("k").combine_chunks()
+    return queries, tile.filter(tile["is_listing"]).sort_by("listing_no").combine_chunks()
+
+
+def _score_strip(
+    queries: pa.Table, listings: pa.Table, select: _Selector
+) -> Iterator[pa.RecordBatch]:
+    for first, scores in sparse_products(queries, listings):
+        chunk = queries.slice(first, len(scores))
+        row, column = select(scores, chunk, listings)
+        matches = {
+            "query": chunk["query"].take(row),
+            "k": chunk["k"].take(row),
+            "listing_no": listings["listing_no"].take(column),
+            "similarity": np.minimum(scores[row, column], 1.0),
+        }
+        yield from pa.table(matches).to_batches()

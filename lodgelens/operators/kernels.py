@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 CHUNK_CELLS = 1 << 21
 
 # A matrix product is about this many times faster per number than walking a posting list.
-_MATRIX_SPEEDUP = 200
+_MATRIX_SPEEDUP = 400
 _MATRIX_CELLS = 1 << 23
 
 # Up to this k, picking the maximum k times is faster than sorting.

@@ -43,6 +43,7 @@ def cosines(index) -> np.ndarray:
 @pytest.fixture
 def small_blocks(monkeypatch):
     monkeypatch.setattr(cosine, "BLOCK_VECTORS", 70)
+    monkeypatch.setattr(cosine, "STRIP_LISTINGS", 32)
 
 
 def true_neighbours(cosines: np.ndarray, keep_zeros: bool = True) -> list[tuple]:
