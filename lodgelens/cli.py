@@ -56,7 +56,9 @@ def _import(arguments: argparse.Namespace) -> None:
     if arguments.table in WORD_LISTS:
         import_words(spark, arguments.source, arguments.data, arguments.table)
         return
-    refused = import_exports(spark, arguments.source, arguments.data, arguments.table)
+    refused = import_exports(
+        spark, arguments.source, arguments.data, arguments.table, arguments.header
+    )
     if count := refused.count():
         print(f"Files refused: {count}")
         refused.show(SHOWN_ROWS, truncate=False)
@@ -100,6 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     load = command("import", "make a raw table from CSV or word files", reading, handler=_import)
     load.add_argument("table", choices=[*EXPORTS, *WORD_LISTS])
     load.add_argument("source", help="a file or a folder of files")
+    load.add_argument("--header", help="the first line of the CSV files, if not the usual one")
 
     search = command("search", "search the listings", ranking, handler=_ask, question=Site.search)
     search.add_argument("subject", metavar="text")

@@ -1,6 +1,7 @@
 """Cut text into tokens and tidy it for display."""
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ def strip_white_space(text: Column | str) -> Column:
 
 def strip_quotes(text: Column | str) -> Column:
     """The text without any double quotes."""
-    return F.translate(text, DOUBLE_QUOTES, "")
+    return reduce(F.replace, map(F.lit, DOUBLE_QUOTES), text)
 
 
 def plain_words(text: Column | str) -> Column:

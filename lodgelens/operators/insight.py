@@ -128,9 +128,12 @@ def _labels(reviews: DataFrame, keep: list[str], dimensions: Sequence[str]) -> D
 
 def reviewed_months(reviews: DataFrame) -> DataFrame:
     """`reviews` and `avg_score` per hotel and `month_end`, for the months that have a review."""
-    dated = typed_reviews(of_any_hotel(reviews)).dropna(subset="review_day")
-    return dated.groupBy("hotel_id", F.last_day("review_day").alias("month_end")).agg(
-        F.count("*").alias("reviews"), F.avg("score").alias("avg_score")
+    # Undated reviews go after the aggregation; a filter before it would parse every date twice.
+    return (
+        typed_reviews(of_any_hotel(reviews))
+        .groupBy("hotel_id", F.last_day("review_day").alias("month_end"))
+        .agg(F.count("review_day").alias("reviews"), F.avg("score").alias("avg_score"))
+        .where(F.col("reviews") > 0)
     )
 
 

@@ -25,14 +25,10 @@ _SWEEPS_PER_PLAN = 2
 
 def rated_reviews(reviews: DataFrame, valid_hotels: DataFrame) -> DataFrame:
     """Complete, strictly scored reviews of valid hotels, with `guest_key`, `rating`, `split`."""
-    rated = (
-        reviews.where(is_complete())
-        .withColumns(
-            {"guest_key": guest_key(), "rating": strict_score("score"), "split": split_side()}
-        )
-        .dropna(subset="rating")
-    )
-    return join_skewed(rated, valid_hotels.select("hotel_id").distinct(), "hotel_id", "left_semi")
+    scored = reviews.where(is_complete()).withColumn("rating", strict_score("score"))
+    valid_ids = valid_hotels.select("hotel_id").distinct()
+    rated = join_skewed(scored.dropna(subset="rating"), valid_ids, "hotel_id", "left_semi")
+    return rated.withColumns({"guest_key": guest_key(), "split": split_side()})
 
 
 def training_share(ratings: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.operators.ranking import number_rows
 from lodgelens.schemas import RAW_TABLES
-from lodgelens.sources.csv_files import HOTEL_EXPORT, REVIEW_EXPORT, load_exports
+from lodgelens.sources.csv_files import HOTEL_EXPORT, REVIEW_EXPORT, ExportFormat, load_exports
 from lodgelens.sources.tables import table_path
 from lodgelens.sources.word_files import read_word_file
 
@@ -13,13 +13,17 @@ EXPORTS = {"hotels": HOTEL_EXPORT, "hotel_reviews": REVIEW_EXPORT}
 WORD_LISTS = ("stop_words", "compound_words")
 
 
-def import_exports(spark: SparkSession, source: str, data_dir: str, name: str) -> DataFrame:
+def import_exports(
+    spark: SparkSession, source: str, data_dir: str, name: str, header: str | None = None
+) -> DataFrame:
     """Write CSV exports as the new raw table `name`; return the report of the files refused.
 
     Records are numbered from 1 in order of file name and position. Fields that don't fit their
-    column's type, and columns that exports lack, are null.
+    column's type, and columns that exports lack, are null. For exports with more columns or another
+    order than usual, give their `header`; columns are matched by name.
     """
-    records, refused = load_exports(spark, source, EXPORTS[name])
+    export = ExportFormat(header) if header else EXPORTS[name]
+    records, refused = load_exports(spark, source, export)
     number, *fields = RAW_TABLES[name]
     numbered = number_rows(records.withColumnRenamed("position", "line"), ["file", "line"])
     columns = [(F.col("position") + 1).alias(number.name)]

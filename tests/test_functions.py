@@ -78,12 +78,19 @@ def test_only_the_first_written_date_is_tried(check):
             "5 Tháng 3 2024": None,
             "٥ tháng 3 2024": None,
             decomposed("5 tháng 3 2024"): None,
+            "2024-03-05": None,
+            "x\n" * 50_000 + "1 tháng 2 2020": date(2020, 2, 1),
             "": None,
             None: None,
         },
     )
 
 
+def test_usable_years_run_from_1678_to_2261(check):
+    days = {year: date(year, 12, 11) if 1678 <= year <= 2261 else None for year in range(10_000)}
+    check(written_date, {f"11 tháng 12 {year:04d}, 1 tháng 1 2024": d for year, d in days.items()})
+
+
 def test_utc_dates_ignore_the_session_time_zone(check):
     instants = [datetime(2023, 12, 31, 23, 30, tzinfo=UTC), datetime(1969, 12, 31, 12, tzinfo=UTC)]
     check(utc_date, {instant: instant.date() for instant in instants}, "timestamp")

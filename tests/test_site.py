@@ -138,3 +138,11 @@ def test_imported_exports_are_numbered_in_file_order(spark, command, tmp_path):
         (2, "h5", None),
         (3, "h1", None),
     ]
+
+
+def test_exports_with_other_columns_are_matched_by_name(spark, command, tmp_path):
+    header, source = "num,Body,Hotel ID", tmp_path / "reviews.csv"
+    source.write_text(f"{header}\n7,text,h1\n")
+    command("import", "hotel_reviews", source, "--header", header, "--data", tmp_path)
+    reviews = read_table(spark, str(tmp_path), "hotel_reviews")
+    assert tuples(reviews, "review_no", "hotel_id", "score", "body") == [(1, "h1", None, "text")]
