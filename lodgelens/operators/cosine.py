@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.operators.kernels import best_cells, sparse_products
+from lodgelens.operators.kernels import MAX_TASKS, best_cells, sparse_products
 from lodgelens.operators.ranking import COMPARED_DECIMALS, comparable, top_k
 
 # The most that a shard or batch holds. A tile of two full ones takes under 1 GB of Python memory.
@@ -29,7 +29,8 @@ STRIP_LISTINGS = 4096
 
 # Work is divided further to occupy all cores, but not into tiles with fewer scores than this.
 SMALLEST_TILE = 500_000
-MAX_TASKS = 100_000
+
+# Small blocks share a task, to spread the cost of starting it.
 BLOCKS_PER_TASK = 100
 
 _Selector = Callable[[np.ndarray, pa.Table, pa.Table], tuple[np.ndarray, np.ndarray]]

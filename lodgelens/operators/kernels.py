@@ -11,6 +11,9 @@ import pyarrow.compute as pc
 # The most scores and products that are worked on at a time.
 CHUNK_CELLS = 1 << 21
 
+# With more blocks than this, a task works through several, one after the other.
+MAX_TASKS = 100_000
+
 # A matrix product is about this many times faster per number than walking a posting list.
 _MATRIX_SPEEDUP = 400
 _MATRIX_CELLS = 1 << 23

@@ -1,11 +1,13 @@
 """Request logs are delivered at least once, and many requests ask the same question."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions.reviews import results_wanted
 from lodgelens.operators.joins import join_skewed
 
+FIRST_PAGE = 8
+
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """Each request once. Rows with one `request_id` are copies, so any of them will do."""
@@ -18,6 +20,17 @@ def wanting_results(requests: DataFrame) -> DataFrame:
 
 
 def hand_out(requests: DataFrame, answers: DataFrame, question: str) -> DataFrame:
-    """Give each request the first `k` of the ranked answers to its `question` column."""
-    answered = join_skewed(requests.select("request_id", question, "k"), answers, question)
+    """Give each request the first `k` of the ranked answers to its `question` column.
+
+    Answers are joined page by page, so that one request for very many results doesn't make all
+    others with the same question go through them.
+    """
+    pages = F.explode(F.sequence(F.lit(0), _page("k"))).alias("page")
+    wanted = requests.select("request_id", question, "k", pages)
+    answered = join_skewed(wanted, answers.withColumn("page", _page("rank")), [question, "page"])
     return answered.where(F.col("rank") <= F.col("k")).select("request_id", *answers.columns)
+
+
+def _page(rank: str) -> Column:
+    """The page of a rank, from 0; each page is as long as all before it."""
+    return F.ceil(F.log2(F.ceil(F.col(rank) / FIRST_PAGE)))

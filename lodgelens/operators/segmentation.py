@@ -89,6 +89,7 @@ class Segmenter:
     @cached_property
     def _lexicon(self) -> Broadcast:
         context = self._words.table.sparkSession.sparkContext
+        # A plain tuple, because executors can't import this module to unpickle its classes.
         return context.broadcast(tuple(Lexicon.of(self._words.entries)))
 
     def _segment_with_broadcast(self, column: str) -> Column:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from lodgelens.operators.joins import join_skewed
 
-# The longest list that is sent to every task; a longer one is joined instead.
+# A list is sent to every task only within these limits, and is joined otherwise.
 BROADCAST_ENTRIES = 200_000
+BROADCAST_ENTRY_BYTES = 200
 
 
 class WordList:
@@ -20,9 +21,10 @@ class WordList:
 
     @cached_property
     def entries(self) -> frozenset[str] | None:
-        """All entries, or None if the list is too long to broadcast."""
-        rows = self.table.limit(BROADCAST_ENTRIES + 1).collect()
-        return frozenset(row.word for row in rows) if len(rows) <= BROADCAST_ENTRIES else None
+        """All entries, or None if the list is too large to broadcast."""
+        if_short = F.when(F.octet_length("word") <= BROADCAST_ENTRY_BYTES, F.col("word"))
+        words = [word for (word,) in self.table.select(if_short).take(BROADCAST_ENTRIES + 1)]
+        return None if len(words) > BROADCAST_ENTRIES or None in words else frozenset(words)
 
     def drop_rows(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows whose `column` is not listed."""

@@ -39,6 +39,7 @@ class Run:
         self.spark = spark
         self._data_dir = data_dir
         self._output_dir = output_dir
+        self._tables: dict[str, StoredTable] = {}
 
     def raw(self, name: str) -> DataFrame:
         """A raw table."""
@@ -58,7 +59,7 @@ class Run:
 
     def table(self, name: str) -> StoredTable:
         """The output table of this name."""
-        return StoredTable(self.spark, self.path(name))
+        return self._tables.setdefault(name, StoredTable(self.spark, self.path(name)))
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store `rows` as the output table of this name, and return them as stored."""

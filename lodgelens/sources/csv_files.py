@@ -51,7 +51,7 @@ class LoadedExports(NamedTuple):
     """What a load yields.
 
     `records` has `file`, a `position` that rises within each file, the fields as text and
-    `well_formed`. `refused` has `file`, the `reason` and the `first_line` that was found.
+    `well_formed`. `refused` has `file` and the `reason`.
     """
 
     records: DataFrame
@@ -64,18 +64,18 @@ def load_exports(spark: SparkSession, path: str, export: ExportFormat) -> Loaded
     Records may end in LF or CRLF, even within one file. A record with too few or too many fields
     is kept and marked. A multi-line file can't be split, so parallelism follows the file count.
     """
-    files = materialize(_first_lines(spark, path))
-    accepted = F.col("first_line") == export.header
-    reason = F.when(F.col("first_line") == "", "no_header").otherwise("wrong_header")
-    refused = files.where(~accepted).select("file", reason.alias("reason"), "first_line")
+    files = materialize(_check_headers(spark, path, export.header))
+    reason = F.when(F.col("blank"), "no_header").otherwise("wrong_header")
+    accepted = F.col("lf") | F.col("crlf")
+    refused = files.where(~accepted).select("file", reason.alias("reason"))
 
     fields = [_field(name).alias(name) for name in export.columns if name not in export.unused]
     records = join_skewed(_records(spark, path, export), files.where(accepted), "file")
     return LoadedExports(records.select("file", "position", *fields, "well_formed"), refused)
 
 
-def _first_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each file's first line, and whether it ends in CRLF."""
+def _check_headers(spark: SparkSession, path: str, header: str) -> DataFrame:
+    """Whether each file's first line is the header, ending in `lf` or in `crlf`, or is `blank`."""
     lines = (
         spark.read.text(path, lineSep="\n")
         .where(F.col("_metadata.file_block_start") == 0)
@@ -85,10 +85,15 @@ def _first_lines(spark: SparkSession, path: str) -> DataFrame:
             "value",
         )
     )
-    line = F.min_by("value", "position")
+
+    def begins_with(line: str) -> Column:
+        matches = F.col("value").isin(line, BYTE_ORDER_MARK + line)
+        return F.min(F.when(matches, F.col("position"))).eqNullSafe(F.min("position"))
+
     return lines.groupBy("file").agg(
-        F.regexp_replace(line, rf"\A{BYTE_ORDER_MARK}|\r\z", "").alias("first_line"),
-        line.endswith("\r").alias("crlf"),
+        begins_with(header).alias("lf"),
+        begins_with(f"{header}\r").alias("crlf"),
+        (begins_with("") | begins_with("\r")).alias("blank"),
     )
 
 

@@ -48,7 +48,7 @@ def test_the_header_is_found_in_a_file_of_many_splits(spark, tmp_path, configure
     (tmp_path / "late.csv").write_text(f"status\n{body}{REVIEW_EXPORT.header}\n")
     loaded = load_exports(spark, str(tmp_path), REVIEW_EXPORT)
     assert loaded.records.count() == 500
-    assert tuples(loaded.refused, "reason", "first_line") == [("wrong_header", "status")]
+    assert tuples(loaded.refused) == [(f"file:{tmp_path}/late.csv", "wrong_header")]
 
 
 def test_any_text_survives_writing_and_reading(spark, tmp_path):
