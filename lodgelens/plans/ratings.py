@@ -35,7 +35,7 @@ def surrogate_ids(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def rating_bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate hotels after allowing for harsh and generous guests, and the other way round."""
+    """Rate hotels after allowing for harsh and generous guests, and guests likewise."""
     return ratings.bias_baseline(Run(spark, data_dir).rated_reviews)
 
 

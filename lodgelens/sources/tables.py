@@ -6,6 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgelens.schemas import RAW_TABLES
 
+# Stored types that Spark reads as the declared one without loss.
+_ALSO_READABLE = {
+    "bigint": ("int", "smallint", "tinyint"),
+    "int": ("smallint", "tinyint"),
+    "timestamp": ("timestamp_ntz",),
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a raw table lies in a data folder."""
@@ -18,14 +25,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def check_columns(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
-    """Raise a `ValueError` naming every declared column that is absent or has another type."""
+    """Raise a `ValueError` naming every declared column that is absent or of an unfit type."""
     problems = []
     for name in names:
         found = dict(spark.read.parquet(table_path(data_dir, name)).dtypes)
         for field in RAW_TABLES[name]:
             expected = field.dataType.simpleString()
             actual = found.get(field.name, "missing")
-            if actual != expected:
+            if actual not in (expected, *_ALSO_READABLE.get(expected, ())):
                 problems.append(f"{name}.{field.name} should be {expected} but is {actual}")
     if problems:
         raise ValueError("Unexpected input columns: " + "; ".join(problems))

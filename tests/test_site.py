@@ -66,6 +66,15 @@ def test_wrong_input_columns_are_named(spark, data_dir, tmp_path):
         check_columns(spark, str(tmp_path), ["hotels"])
 
 
+def test_narrower_input_types_are_accepted_and_read(spark, data_dir, tmp_path):
+    reviews = read_table(spark, data_dir, "hotel_reviews")
+    narrower = {"review_no": "int", "collected_at": "timestamp_ntz"}
+    changed = reviews.withColumns({name: reviews[name].cast(to) for name, to in narrower.items()})
+    changed.write.parquet(str(tmp_path / "hotel_reviews.parquet"))
+    check_columns(spark, str(tmp_path), ["hotel_reviews"])
+    assert len(read_table(spark, str(tmp_path), "hotel_reviews").collect()) == reviews.count()
+
+
 @pytest.mark.parametrize(
     ("method", "definition"),
     [("Generate Similar", "search_log2"), ("Cosine Similarity", "search_smooth")],
