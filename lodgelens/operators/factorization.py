@@ -22,6 +22,10 @@ RATINGS_PER_BLOCK = 5_000_000
 SMALLEST_BLOCK = 25_000
 RATINGS_PER_ID = 500_000
 
+# Scores aren't checked for range, and one stray long number would make the equations unsolvable in
+# floating point. A rating beyond this is fitted as if it were this.
+LARGEST_FITTED_RATING = 100_000.0
+
 
 @dataclass(frozen=True)
 class AlsSettings:
@@ -80,7 +84,7 @@ class TrainingSet:
     """
 
     def __init__(self, ratings: DataFrame) -> None:
-        self._ratings = ratings
+        self._ratings = ratings = _fittable(ratings)
         self._ids = assign_ids(entities(ratings))
         total, busiest = self._ids.agg(F.sum("ratings"), F.max("ratings")).first()
         self._size = (total or 0) // len(ENTITY_KEYS)
@@ -128,6 +132,10 @@ class TrainingSet:
         return guests.unionByName(hotels).toDF("entity_id", "factors", "kind")
 
 
+def _fittable(ratings: DataFrame) -> DataFrame:
+    return ratings.withColumn("rating", F.least("rating", F.lit(LARGEST_FITTED_RATING)))
+
+
 def _stand_ins(ids: DataFrame) -> DataFrame:
     """For each `share` of a busy entity's `shares`, a negative id that no entity has."""
     shares = (
@@ -175,7 +183,7 @@ def solve_guests(
     gram = ", ".join(f"sum(double(factors[{i}]) * factors[{j}])" for i, j in upper_triangle)
     moments = ", ".join(f"sum(rating * factors[{i}])" for i in range(size))
     equations = (
-        join_skewed(ratings, hotels, "hotel_id")
+        join_skewed(_fittable(ratings), hotels, "hotel_id")
         .groupBy("guest_key")
         .agg(
             F.count("*").alias("ratings_used"),

@@ -1,3 +1,4 @@
+import math
 import random
 from statistics import fmean
 
@@ -58,6 +59,12 @@ def test_busy_guests_and_hotels_are_shared_out_without_changing_the_model(plante
         assert guests[guest] == pytest.approx(best_vector(ratings, hotels), abs=1e-4)
 
 
+def test_a_stray_long_number_does_not_break_the_fit(spark, planted):
+    stray = table(spark, RATINGS, [(-1, "g1", "h1", 1e12), (-2, "new", "new", 1e40)])
+    vectors = dicts(TrainingSet(planted[0].union(stray)).fit().vectors)
+    assert all(math.isfinite(number) for row in vectors for number in row["factors"])
+
+
 def test_ids_never_wrap_around(spark):
     last_but_one = ("g", "a", 2**31 - 2)
     existing = table(spark, "kind string, entity_key string, entity_id int", [last_but_one])
