@@ -1,6 +1,7 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
-import tempfile
+import os
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -9,19 +10,21 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+# Names the working space of local sessions that were started without `spark.checkpoint.dir`.
+LOCAL_FOLDER_VARIABLE = "LODGELENS_WORK_DIR"
+
 _made_in_scope: ContextVar[list[tuple[JavaObject, JavaObject]]] = ContextVar("working_space")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach. The caller names it, never the library."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not folder and re.fullmatch(r"local(\[.*\])?", context.master):
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE)
+    if not folder:
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lodgelens-"))
-    return context.getCheckpointDir()
+    return folder.rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
