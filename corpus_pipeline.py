@@ -75,4 +75,4 @@ def _cleaned(results: DataFrame) -> DataFrame:
         changed = F.col("clean_text") != F.col("text")
         length = F.when(changed, F.length("clean_text")).otherwise(F.col("original.n_chars"))
         row = row.withField("n_chars", length)
-    return results.select(F.inline(F.array(row)))
+    return results.select(row.alias("cleaned")).select("cleaned.*")
