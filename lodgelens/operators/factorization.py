@@ -1,30 +1,35 @@
 """The collaborative rating model: a vector per guest and hotel, by alternating least squares."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.functions.scores import clamp_score
 from lodgelens.operators.joins import join_skewed
-from lodgelens.operators.kernels import as_matrix
-from lodgelens.operators.ranking import number_rows
-from lodgelens.operators.ratings import ENTITY_KEYS, assign_ids, attach_ids, entities, of_kind
+from lodgelens.operators.kernels import MAX_TASKS, as_matrix
+from lodgelens.operators.least_squares import (
+    MESSAGE_SCHEMA,
+    as_lists,
+    read_messages,
+    solve_block,
+    solve_ridge,
+)
+from lodgelens.operators.ratings import ENTITY_KEYS, assign_ids, entities, of_kind
 from lodgelens.sources.store import StoredTable
 from lodgelens.workspace import materialize
 
-# Spark's ALS holds a block of ratings in one task, and all ratings of an id in one block.
-RATINGS_PER_BLOCK = 5_000_000
+# A task holds one block of ratings. Smaller blocks occupy more cores, down to the smallest size.
+RATINGS_PER_BLOCK = 500_000
 SMALLEST_BLOCK = 25_000
-RATINGS_PER_ID = 500_000
 
-# Scores aren't checked for range, and one stray long number would make the equations unsolvable in
-# floating point. A rating beyond this is fitted as if it were this.
-LARGEST_FITTED_RATING = 100_000.0
+# No id fills more than about this share of a block; a hotter one is spread over several.
+_SHARE_OF_BLOCK = 1 / 4
+_ITERATIONS_PER_PLAN = 3
 
 
 @dataclass(frozen=True)
@@ -75,100 +80,96 @@ class RatingModel:
 
 
 class TrainingSet:
-    """Stored ratings, prepared once for any number of fits.
+    """Stored ratings, dealt into blocks once for any number of fits.
 
-    A guest or hotel with more than `RATINGS_PER_ID` ratings takes part under several stand-in ids,
-    each with a random share of them, so that no task gets them all. Each share poses nearly the
-    same least squares problem. Afterwards the stand-ins are averaged, and the guests are solved
-    once more, exactly, against the merged hotel vectors.
+    Every rating is fitted as given, by the same exact steps at any size; see `least_squares`.
     """
 
     def __init__(self, ratings: DataFrame) -> None:
-        self._ratings = ratings = _fittable(ratings)
         self._ids = assign_ids(entities(ratings))
-        total, busiest = self._ids.agg(F.sum("ratings"), F.max("ratings")).first()
-        self._size = (total or 0) // len(ENTITY_KEYS)
-        self._has_stand_ins = (busiest or 0) > RATINGS_PER_ID
-        numbered = attach_ids(ratings, self._ids)
-        if self._has_stand_ins:
-            self._stand_ins = _stand_ins(self._ids)
-            numbered = _share_among_stand_ins(numbered, self._stand_ins)
-        self._numbered = numbered.select("guest_no", "hotel_no", "rating")
+        self._size = ratings.count()
+        cores = ratings.sparkSession.sparkContext.defaultParallelism
+        for_speed = min(cores, self._size / SMALLEST_BLOCK)
+        self._blocks = math.ceil(max(1, for_speed, self._size / RATINGS_PER_BLOCK))
+        per_share = max(1, self._size / self._blocks * _SHARE_OF_BLOCK)
+
+        rows = ratings.select("review_no", "rating", *ENTITY_KEYS.values())
+        for kind, key in ENTITY_KEYS.items():
+            number, count = f"{kind}_no", f"{kind}_ratings"
+            ids = of_kind(self._ids, kind).select(key, "entity_id", "ratings")
+            share = F.pmod(F.xxhash64("review_no", F.lit(kind)), F.ceil(F.col(count) / per_share))
+            block = ((F.col(number) + share) % self._blocks).cast("int")
+            rows = join_skewed(rows, ids.toDF(key, number, count), key)
+            rows = rows.withColumn(f"{kind}_block", block).drop(key)
+        self._ratings = materialize(rows.drop("review_no"))
 
     def fit(self, settings: AlsSettings = AlsSettings()) -> RatingModel:
-        """Factorise the ratings. Save the model before using it more than once."""
+        """Solve hotels and guests in turn. Save the model before using it more than once."""
         ids = self._ids.withColumnRenamed("ratings", "train_ratings")
         if not self._size:
             return RatingModel(ids.withColumn("factors", F.lit(None).cast("array<float>")))
-        vectors = self._factorise(settings)
-        if not self._has_stand_ins:
-            return RatingModel(ids.join(vectors, ["kind", "entity_id"]))
-
-        merged = _merge_stand_ins(vectors, self._stand_ins, settings.factor_count)
-        is_hotel = F.col("kind") == "hotel"
-        hotels = materialize(ids.where(is_hotel).join(merged, ["kind", "entity_id"]))
-        solved = solve_guests(self._ratings, RatingModel(hotels).hotels, settings)
-        guests = ids.where(~is_hotel).join(
-            solved.select(F.col("guest_key").alias("entity_key"), "factors"), "entity_key"
+        hotels_for = self._solver("hotel", "guest", settings)
+        guests_for = self._solver("guest", "hotel", settings)
+        guests = self.starting_guests(settings)
+        for iteration in range(1, settings.iterations):
+            guests = guests_for(hotels_for(guests))
+            if iteration % _ITERATIONS_PER_PLAN == 0:
+                guests = materialize(guests)
+        hotels = materialize(hotels_for(guests))
+        sides = (("hotel", hotels), ("guest", guests_for(hotels)))
+        vectors = DataFrame.union(*(self._vectors(*side, settings) for side in sides))
+        key = ["kind", "entity_id"]
+        return RatingModel(ids.join(vectors.dropDuplicates(key), key))
+
+    def starting_guests(self, settings: AlsSettings = AlsSettings()) -> DataFrame:
+        """Messages with a random vector for each guest, about as long as their ratings need."""
+        guests = self._ratings.groupBy(F.col("guest_no").alias("id")).agg(
+            F.sqrt(F.avg(F.abs("rating")) / settings.factor_count).alias("scale"),
+            F.collect_set("hotel_block").alias("blocks"),
         )
-        return RatingModel(hotels.unionByName(guests))
-
-    def _factorise(self, settings: AlsSettings) -> DataFrame:
-        cores = self._numbered.sparkSession.sparkContext.defaultParallelism
-        for_speed = min(cores, self._size / SMALLEST_BLOCK)
-        blocks = math.ceil(max(for_speed, self._size / RATINGS_PER_BLOCK))
-        fitted = ALS(
-            rank=settings.factor_count,
-            maxIter=settings.iterations,
-            regParam=settings.regularisation,
-            seed=settings.seed,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            userCol="guest_no",
-            itemCol="hotel_no",
-        ).fit(self._numbered)
-        guests = fitted.userFactors.withColumn("kind", F.lit("guest"))
-        hotels = fitted.itemFactors.withColumn("kind", F.lit("hotel"))
-        return guests.unionByName(hotels).toDF("entity_id", "factors", "kind")
-
-
-def _fittable(ratings: DataFrame) -> DataFrame:
-    return ratings.withColumn("rating", F.least("rating", F.lit(LARGEST_FITTED_RATING)))
-
-
-def _stand_ins(ids: DataFrame) -> DataFrame:
-    """For each `share` of a busy entity's `shares`, a negative id that no entity has."""
-    shares = (
-        ids.where(F.col("ratings") > RATINGS_PER_ID)
-        .select("kind", "entity_id", F.ceil(F.col("ratings") / RATINGS_PER_ID).alias("shares"))
-        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-    )
-    numbered = number_rows(shares, ["kind", "entity_id", "share"])
-    return numbered.withColumn("stand_in", (-1 - F.col("position")).cast("int")).drop("position")
-
-
-def _share_among_stand_ins(ratings: DataFrame, stand_ins: DataFrame) -> DataFrame:
-    for kind in ENTITY_KEYS:
-        column = f"{kind}_no"
-        firsts = stand_ins.where((F.col("kind") == kind) & (F.col("share") == 0))
-        busy = firsts.select(F.col("entity_id").alias(column), "shares", "stand_in")
-        stand_in = F.col("stand_in") - F.pmod(F.xxhash64("review_no"), "shares").cast("int")
-        ratings = (
-            join_skewed(ratings, busy, column, "left")
-            .withColumn(column, F.coalesce(stand_in, column))
-            .drop("shares", "stand_in")
+        draws = (F.xxhash64("id", F.lit(settings.seed + n)) for n in range(settings.factor_count))
+        factors = F.array(*(F.col("scale") * (1 + draw / 2.0**63) for draw in draws))
+        return guests.select(
+            F.explode("blocks").alias("block"),
+            "id",
+            factors.cast("array<float>").alias("factors"),
+            F.lit(None).cast("array<double>").alias("equations"),
         )
-    return ratings
 
+    def blocks(self, own: str, other: str) -> DataFrame:
+        """The ratings as they are dealt into a `block` for solving the kind `own`."""
+        return self._ratings.select(
+            f"{own}_block", f"{own}_no", f"{own}_ratings", f"{other}_no", f"{other}_block", "rating"
+        ).toDF("block", "own", "own_ratings", "other", "other_block", "rating")
 
-def _merge_stand_ins(vectors: DataFrame, stand_ins: DataFrame, factor_count: int) -> DataFrame:
-    owners = stand_ins.select("stand_in", "entity_id").toDF("entity_id", "owner")
-    mean = F.array(*(F.avg(F.col("factors")[i]).cast("float") for i in range(factor_count)))
-    return (
-        vectors.join(owners, "entity_id", "left")
-        .groupBy("kind", F.coalesce("owner", "entity_id").alias("entity_id"))
-        .agg(mean.alias("factors"))
-    )
+    def _solver(
+        self, own: str, other: str, settings: AlsSettings
+    ) -> Callable[[DataFrame], DataFrame]:
+        size, penalty = settings.factor_count, settings.regularisation
+
+        def solve(messages: DataFrame) -> DataFrame:
+            blocks = self._by_block(self.blocks(own, other))
+            return blocks.cogroup(self._by_block(messages)).applyInArrow(
+                lambda ratings, received: solve_block(ratings, received, size, penalty),
+                MESSAGE_SCHEMA,
+            )
+
+        return solve
+
+    def _vectors(self, kind: str, messages: DataFrame, settings: AlsSettings) -> DataFrame:
+        """`entity_id`, `factors` and `kind`, once for each block that was told of the vector."""
+        size, penalty = settings.factor_count, settings.regularisation
+
+        def read(received: pa.Table) -> pa.Table:
+            ids, vectors = read_messages(received, size, penalty)
+            return pa.table({"entity_id": ids, "factors": as_lists(vectors)})
+
+        vectors = self._by_block(messages).applyInArrow(read, "entity_id int, factors array<float>")
+        return vectors.withColumn("kind", F.lit(kind))
+
+    def _by_block(self, rows: DataFrame) -> GroupedData:
+        block = F.col("block")
+        return rows.repartitionById(min(self._blocks, MAX_TASKS), block).groupBy(block)
 
 
 def solve_guests(
@@ -183,25 +184,16 @@ def solve_guests(
     gram = ", ".join(f"sum(double(factors[{i}]) * factors[{j}])" for i, j in upper_triangle)
     moments = ", ".join(f"sum(rating * factors[{i}])" for i in range(size))
     equations = (
-        join_skewed(_fittable(ratings), hotels, "hotel_id")
+        join_skewed(ratings, hotels, "hotel_id")
         .groupBy("guest_key")
         .agg(
             F.count("*").alias("ratings_used"),
-            F.expr(f"array({gram})").alias("gram"),
-            F.expr(f"array({moments})").alias("moments"),
+            F.expr(f"array(double(count(*)), {gram}, {moments})").alias("equations"),
         )
     )
-    penalty = F.col("ratings_used") * settings.regularisation
-    factors = F.arrow_udf(_solve_ridge, "array<float>")("gram", "moments", penalty)
-    return equations.select("guest_key", "ratings_used", factors.alias("factors"))
-
-
-def _solve_ridge(gram: pa.Array, moments: pa.Array, penalty: pa.Array) -> pa.Array:
-    targets = as_matrix(moments)
-    count, size = targets.shape
-    rows, columns = np.triu_indices(size)
-    systems = np.zeros((count, size, size))
-    systems[:, rows, columns] = systems[:, columns, rows] = as_matrix(gram)
-    systems += penalty.to_numpy()[:, None, None] * np.eye(size)
-    solutions = np.linalg.solve(systems, targets[..., None]).astype(np.float32)
-    return pa.FixedSizeListArray.from_arrays(solutions.ravel(), size).cast(pa.list_(pa.float32()))
+
+    @F.arrow_udf("array<float>")
+    def solve(systems: pa.Array) -> pa.Array:
+        return as_lists(solve_ridge(as_matrix(systems), size, settings.regularisation))
+
+    return equations.select("guest_key", "ratings_used", solve("equations").alias("factors"))

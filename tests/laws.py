@@ -4,6 +4,7 @@ import csv
 import hashlib
 import io
 import math
+import re
 import unicodedata
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
@@ -16,6 +17,7 @@ import numpy as np
 import pytest
 
 from lodgelens.functions.reviews import HIGH_LEVEL, LOW_LEVEL
+from lodgelens.operators.segmentation import cut_pieces
 from lodgelens.sources.csv_files import HOTEL_EXPORT, REVIEW_EXPORT, ExportFormat
 from tests.support import Definitions, assert_same_rows
 
@@ -109,9 +111,9 @@ def review_files_ingest(outcome: Outcome) -> None:
     _check_ingest(outcome, "review_files", REVIEW_EXPORT)
 
 
-def best_vector(ratings: list[dict], hotels: dict[str, np.ndarray]) -> np.ndarray:
-    """The ridge solution for one guest."""
-    design = np.array([hotels[row["hotel_id"]] for row in ratings])
+def best_vector(ratings: list[dict], fixed: dict, key: str = "hotel_id") -> np.ndarray:
+    """The ridge solution for one guest or hotel, given the `fixed` vectors of the other side."""
+    design = np.array([fixed[row[key]] for row in ratings])
     penalty = 0.5 * len(ratings) * np.eye(design.shape[1])
     return np.linalg.solve(design.T @ design + penalty, design.T @ [r["rating"] for r in ratings])
 
@@ -181,6 +183,8 @@ def als_parameter_search(outcome: Outcome) -> None:
     assert [row["best"] for row in rows] == [True] + [False] * 5
     assert {row["scored_ratings"] for row in rows} == {len(scored)}
     assert rows[0]["rmse"] == pytest.approx(rmse(scored))
+    if outcome.learnable:
+        assert rows[0]["rmse"] < rmse(scored, fmean(r["rating"] for r in outcome.share("train")))
 
 
 def _check_above_average(outcome: Outcome, column: str) -> None:
@@ -227,7 +231,8 @@ def als_top_hotels_approx(outcome: Outcome) -> None:
         assert found == pytest.approx([products[row["hotel_id"]] for row in rows], abs=1e-8)
         assert found == sorted(found, reverse=True)
         good += fmean(found) >= fmean(sorted(products.values())[-5:]) - 0.1
-    assert good >= 0.95 * len(answers)
+    assert good == len(answers)
+    _check_above_average(outcome, "hotel_id")
 
 
 @law
@@ -426,6 +431,29 @@ def statistical_word_segmentation(outcome: Outcome) -> None:
         [(row["source"], row["text_no"], letters(row["segmented"])) for row in outcome.rows],
         [(source, number, letters(text)) for source, number, text in texts if text is not None],
     )
-    tokens = {token for row in outcome.rows for token in row["segmented"].lower().split()}
-    learned = {row["word"] for row in outcome.stored("unlisted_words")}
-    assert tokens & learned or not outcome.learnable
+    tokens = Counter(token for row in outcome.rows for token in row["segmented"].lower().split(" "))
+    learned = outcome.stored("unlisted_words")
+    assert all(tokens[row["word"]] == row["occurrences"] > 0 for row in learned)
+    assert learned or not outcome.learnable
+
+
+@law
+def segmenter_holdout_recall(outcome: Outcome) -> None:
+    def is_hidden(word: str) -> bool:
+        return int(hashlib.md5(f"{word}:42".encode()).hexdigest()[:8], 16) % 100 >= 80
+
+    def tokens(segmented: str) -> set[tuple[int, str]]:
+        return {(token.start(), token[0]) for token in re.finditer("[^ ]+", segmented)}
+
+    hidden = {row["word"] for row in outcome.expected["compound_words"] if is_hidden(row["word"])}
+    listed = {row["review_no"]: row["segmented"] for row in outcome.expected["segment_compounds"]}
+    uses = defaultdict(list)
+    for row in outcome.stored("holdout_segmentation"):
+        joined = tokens(listed[row["review_no"]]) - tokens(" ".join(cut_pieces(row["text"])))
+        for start, token in joined:
+            if token.lower() in hidden:
+                uses[token.lower()].append((start, token) in tokens(row["learned"]))
+    expected = [(word, len(hits), sum(hits), fmean(hits)) for word, hits in uses.items()]
+    assert_same_rows([tuple(row.values()) for row in outcome.rows], expected)
+    if outcome.learnable:
+        assert fmean(recall for _, count, _, recall in expected if count >= 20) >= 0.75

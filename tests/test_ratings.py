@@ -4,10 +4,9 @@ from statistics import fmean
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.ml.recommendation import ALS
 
 from lodgelens.operators import components, factorization
-from lodgelens.operators.factorization import RatingModel, TrainingSet
+from lodgelens.operators.factorization import RatingModel, TrainingSet, solve_guests
 from lodgelens.operators.ratings import assign_ids, rating_components
 from tests.laws import best_vector, grouped, rmse
 from tests.support import dicts, table, tuples
@@ -41,22 +40,34 @@ def test_a_stored_model_predicts_held_out_ratings_whatever_the_partitioning(
     assert first == pytest.approx(second, abs=1e-4)
 
 
-def test_busy_guests_and_hotels_are_shared_out_without_changing_the_model(planted, monkeypatch):
-    training, held_out = planted
-    whole = dict(tuples(TrainingSet(training).fit().predict(held_out), "review_no", "prediction"))
-    fitted_on, fit = [], ALS.fit
-    monkeypatch.setattr(ALS, "fit", lambda als, rows: fitted_on.append(rows) or fit(als, rows))
-    monkeypatch.setattr(factorization, "RATINGS_PER_ID", 100)
-
-    model = TrainingSet(training).fit()
-
-    for column in ("guest_no", "hotel_no"):
-        assert max(count for _, count in tuples(fitted_on[0].groupBy(column).count())) < 150
-    shared = dict(tuples(model.predict(held_out), "review_no", "prediction"))
-    assert shared == pytest.approx(whole, abs=0.1)
-    guests, hotels = (dict(tuples(side)) for side in (model.guests, model.hotels))
-    for guest, ratings in grouped(dicts(training), "guest_key").items():
-        assert guests[guest] == pytest.approx(best_vector(ratings, hotels), abs=1e-4)
+def test_hot_ids_are_spread_over_blocks_and_the_fit_still_equals_plain_als(planted, monkeypatch):
+    monkeypatch.setattr(factorization, "RATINGS_PER_BLOCK", 400)
+    training, rows = TrainingSet(planted[0]), dicts(planted[0])
+    for sides in (("guest", "hotel"), ("hotel", "guest")):
+        shares = tuples(training.blocks(*sides).groupBy("block", "own").count(), "count")
+        assert max(shares)[0] < 250
+
+    by_guest, by_hotel = grouped(rows, "guest_key"), grouped(rows, "hotel_id")
+    start = dict(tuples(training.starting_guests(), "id", "factors"))
+    guests = {guest: start[number] for number, guest in enumerate(sorted(by_guest))}
+    for _ in range(10):
+        hotels = {key: best_vector(own, guests, "guest_key") for key, own in by_hotel.items()}
+        guests = {key: best_vector(own, hotels) for key, own in by_guest.items()}
+
+    fitted = dict(tuples(training.fit().vectors, "entity_key", "factors"))
+    assert fitted.keys() == (guests | hotels).keys()
+    for key, vector in (guests | hotels).items():
+        assert fitted[key] == pytest.approx(vector, abs=1e-5)
+
+
+def test_a_huge_rating_is_fitted_as_given_also_for_a_new_guest(spark, planted, tmp_path):
+    ratings = planted[0].union(table(spark, RATINGS, [(-1, "g1", "h1", 200_000.0)]))
+    model = TrainingSet(ratings).fit().save(str(tmp_path))
+    hotels, fitted = dict(tuples(model.hotels)), dict(tuples(model.guests))
+    folded_in = dict(tuples(solve_guests(ratings, model.hotels), "guest_key", "factors"))
+    for guest, own in grouped(dicts(ratings), "guest_key").items():
+        assert fitted[guest] == pytest.approx(best_vector(own, hotels), abs=1e-3)
+        assert folded_in[guest] == pytest.approx(fitted[guest], abs=1e-3)
 
 
 def test_a_stray_long_number_does_not_break_the_fit(spark, planted):
