@@ -37,6 +37,21 @@ def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k:
     return kept.select(*rows.columns, rank.cast("int").alias("rank"))
 
 
+def top_own_k(rows: DataFrame, by: str, order: Sequence[Column | str], max_k: int) -> DataFrame:
+    """Like `top_k`, but each group's rows say in `k` how many it wants, at most `max_k`.
+
+    Groups that want very many are ranked apart, so that the others are still cut before a shuffle.
+    """
+    if max_k <= MAP_SIDE_TOP_K:
+        ranked = top_k(rows, [by], order, max_k)
+    else:
+        rows, modest = materialize(rows), F.col("k") <= MAP_SIDE_TOP_K
+        ranked = top_k(rows.where(modest), [by], order, MAP_SIDE_TOP_K).unionByName(
+            top_k(rows.where(~modest), [by], order, max_k)
+        )
+    return ranked.where(F.col("rank") <= F.col("k"))
+
+
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], kind: str | None = None
 ) -> DataFrame:

@@ -45,7 +45,7 @@ def als_top_unseen_hotels(
 def als_top_hotels_approx(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Find five nearly best hotels for every known guest, at a fixed cost per guest."""
+    """Find five nearly best hotels for every known guest, each within 0.1 of the exact one."""
     return recommendations.nearly_top_hotels(Run(spark, data_dir, output_dir).model)
 
 
