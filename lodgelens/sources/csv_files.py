@@ -12,6 +12,8 @@ from lodgelens.workspace import materialize
 
 BYTE_ORDER_MARK = "\N{BOM}"
 
+_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -98,26 +100,34 @@ def _check_headers(spark: SparkSession, path: str, header: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, path: str, export: ExportFormat) -> DataFrame:
-    """The records of all files. They are split at LF, so the last field loses a final CR."""
+    """The records of all files, which are split at LF.
+
+    A CR before that LF is left in the last field if it is unquoted, and only the record's raw text
+    tells it from a CR inside quotes. The reader reveals that text for the records that don't fit
+    its schema, so the schema has a surplus column.
+    """
     columns = export.columns
-    schema = ", ".join(f"{name} string" for name in [*columns, "misshapen"])
+    schema = ", ".join(f"{name} string" for name in [*columns, "surplus_field", "raw_record"])
     records = spark.read.csv(
-        path, schema, multiLine=True, columnNameOfCorruptRecord="misshapen", **_DIALECT
+        path, schema, multiLine=True, columnNameOfCorruptRecord="raw_record", **_DIALECT
     )
-    well_formed = F.col("misshapen").isNull()
+    raw = F.col("raw_record")
+    last = F.regexp_count(F.regexp_replace(raw, _QUOTED_FIELD, ""), F.lit(","))
     fields = []
     for position, name in enumerate(columns):
-        following = columns[position + 1 :]
-        is_last = ~well_formed & F.coalesce(*following).isNull() if following else F.lit(True)
-        ends_line = is_last & F.col(name).endswith("\r")
+        ends_line = (F.col("last") == position) & ~raw.endswith('"') & F.col(name).endswith("\r")
         field = F.when(ends_line, F.left(name, F.length(name) - 1)).otherwise(F.col(name))
         fields.append(field.alias(name))
-    empty_line = F.col(columns[0]).eqNullSafe("\r") & F.col("misshapen").eqNullSafe("")
-    return records.where(~empty_line).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.monotonically_increasing_id().alias("position"),
-        *fields,
-        well_formed.alias("well_formed"),
+    empty_line = F.col(columns[0]).eqNullSafe("\r") & raw.eqNullSafe("")
+    return (
+        records.where(~empty_line)
+        .withColumn("last", last)
+        .select(
+            F.col("_metadata.file_path").alias("file"),
+            F.monotonically_increasing_id().alias("position"),
+            *fields,
+            F.col("last").eqNullSafe(len(columns) - 1).alias("well_formed"),
+        )
     )
 
 

@@ -8,7 +8,7 @@ from lodgelens.sources.word_files import read_word_file
 from tests.laws import parse_export
 from tests.support import assert_same_rows, dicts, table, tuples
 
-FRAGMENTS = [*'",\\\n \t\xa0#aặ😊', '""', "\r\n", "nan", "null"]
+FRAGMENTS = [*'",\\\n \t\xa0#aặ😊', '""', "\r\n", "\r", "nan", "null"]
 
 
 def garbled(rng: random.Random, fragments: list[str]) -> str:
@@ -18,7 +18,7 @@ def garbled(rng: random.Random, fragments: list[str]) -> str:
 def random_export(rng: random.Random) -> str:
     def field() -> str:
         text = garbled(rng, FRAGMENTS)
-        quoted = any(mark in text for mark in '",\n') or rng.random() < 0.2
+        quoted = any(mark in text for mark in '",\n\r') or rng.random() < 0.2
         return '"' + text.replace('"', '""') + '"' if quoted else text
 
     endings = rng.choice([["\n"], ["\r\n"], ["\n", "\r\n"]])
@@ -41,6 +41,19 @@ def test_exports_are_read_like_python_reads_them(spark):
     assert loaded.refused.isEmpty()
 
 
+def test_a_quoted_carriage_return_is_no_line_ending(spark, tmp_path):
+    gap = "," * 9
+    records = f'a{gap}"body\r"\nb{gap}"\r"\r\nh,"x\r",,\ni{gap}plain\r\n'
+    (tmp_path / "reviews.csv").write_bytes(f"{REVIEW_EXPORT.header}\n{records}".encode())
+    loaded = load_exports(spark, str(tmp_path), REVIEW_EXPORT).records
+    assert tuples(loaded, "hotel_id", "reviewer_name", "body", "well_formed") == [
+        ("a", None, "body\r", True),
+        ("b", None, "\r", True),
+        ("h", "x\r", None, False),
+        ("i", None, "plain", True),
+    ]
+
+
 def test_the_header_is_found_in_a_file_of_many_splits(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "2000"})
     body = "h1,a,b,c,d,e,f,g,h,i\n" * 500
