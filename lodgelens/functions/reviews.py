@@ -34,9 +34,11 @@ def level_side() -> Column:
     return F.when(level == HIGH_LEVEL, "high").when(level == LOW_LEVEL, "low")
 
 
-def split_side(train_percent: int = TRAIN_PERCENT, seed: int = SPLIT_SEED) -> Column:
-    """`train` or `test`, from `review_no` alone, so that reruns and retried tasks agree."""
-    digest = F.md5(F.concat(F.col("review_no").cast("string"), F.lit(f":{seed}")))
+def split_side(
+    train_percent: int = TRAIN_PERCENT, seed: int = SPLIT_SEED, key: str = "review_no"
+) -> Column:
+    """`train` or `test`, from the `key` alone, so that reruns and retried tasks agree."""
+    digest = F.md5(F.concat(F.col(key).cast("string"), F.lit(f":{seed}")))
     percentile = F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % 100
     return F.when(percentile < train_percent, "train").otherwise("test")
 

@@ -2,10 +2,12 @@
 
 A part of the lexicon is hidden and the corpus is segmented with the rest. Adjacent tokens that
 spell a hidden word show what an unlisted word looks like in the counts, and a logistic regression
-learns from them to tell words from chance neighbours. Each further pass segments with the words
-found so far, so that longer words can form from shorter ones.
+learns from them to tell words from chance neighbours. Words are then sought under the whole
+lexicon. Each further pass also segments with the words found so far, so that longer words can form
+from shorter ones.
 """
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -13,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.operators.joins import join_skewed
-from lodgelens.operators.segmentation import MAX_SYLLABLES, Segmenter
+from lodgelens.operators.segmentation import MAX_SYLLABLES, Segmenter, cut_pieces
 from lodgelens.workspace import materialize
 
 HIDE_ONE_IN = 4
@@ -34,7 +36,8 @@ _FEATURES = ["frequency", "of_left", "of_right", "association"]
 def discover_words(texts: DataFrame, lexicon: DataFrame, passes: int = PASSES) -> DataFrame:
     """The unlisted words of the `text` column: `word`, `occurrences` and `probability`.
 
-    Copies of a text count once. If the corpus has nothing to learn from, nothing is found.
+    `occurrences` counts the word as a token of all texts, segmented with the lexicon and the words
+    found. For learning, copies of a text count once. With nothing to learn from, nothing is found.
     """
     corpus = materialize(texts.select("text").distinct().select(F.lower("text").alias("text")))
     lexicon = lexicon.select("word")
@@ -44,16 +47,63 @@ def discover_words(texts: DataFrame, lexicon: DataFrame, passes: int = PASSES) -
     examples = materialize(
         _adjacent_pairs(corpus, visible).join(listed, "word", "left").fillna(0.0, "label")
     )
+    nothing = examples.select("word", "occurrences", F.lit(0.0).alias("probability")).limit(0)
     if examples.select("label").distinct().count() < 2:
-        return examples.select("word", "occurrences", F.lit(0.0).alias("probability")).limit(0)
+        return nothing
     model = _WordModel(examples)
 
-    found = model.likely_words(examples.where(F.col("label") == 0))
-    for _ in range(passes - 1):
+    found = nothing.drop("occurrences")
+    for _ in range(passes):
         pairs = _adjacent_pairs(corpus, lexicon.union(found.select("word")))
-        found = materialize(found.union(model.likely_words(pairs)))
-    return found.groupBy("word").agg(
-        F.sum("occurrences").alias("occurrences"), F.max("probability").alias("probability")
+        likely = model.likely_words(pairs.join(listed, "word", "left_anti"))
+        found = materialize(found.union(likely.drop("occurrences")))
+
+    # What longer words nearly always absorb was only a step towards them.
+    found = found.groupBy("word").agg(F.max("probability").alias("probability"))
+    found = _in_use(corpus, lexicon, found).where(F.col("occurrences") >= MIN_OCCURRENCES)
+    return _in_use(texts, lexicon, materialize(found.drop("occurrences")))
+
+
+def recall_by_word(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """How often a second segmentation keeps each of the `words` that a first one made by joining.
+
+    `texts` has a `text` and its two segmentations `listed` and `learned`. The result has `word`,
+    its `occurrences` in the first, those `recovered` as one token in the second, and their
+    `recall`.
+    """
+    compare = F.arrow_udf(_joined_tokens, "array<struct<word: string, recovered: boolean>>")
+    return (
+        texts.select(F.inline_outer(compare("text", "listed", "learned")))
+        .groupBy("word")
+        .agg(F.count("*").alias("occurrences"), F.count_if("recovered").alias("recovered"))
+        .join(words, "word", "left_semi")
+        .withColumn("recall", F.col("recovered") / F.col("occurrences"))
+    )
+
+
+def _joined_tokens(texts: pa.Array, listed: pa.Array, learned: pa.Array) -> pa.Array:
+    def compare(text: str, first: str, second: str) -> list[tuple[str, bool]]:
+        # Joining only turns spaces into underscores, so all three forms line up.
+        pieces, second, start, joined = " ".join(cut_pieces(text)), f" {second} ", 0, []
+        for token in first.split(" "):
+            if " " in pieces[start : start + len(token)]:
+                joined.append((token.lower(), second.startswith(f" {token} ", start)))
+            start += len(token) + 1
+        return joined
+
+    compared = map(compare, texts.to_pylist(), listed.to_pylist(), learned.to_pylist())
+    return pa.array(compared, pa.list_(pa.struct({"word": pa.string(), "recovered": pa.bool_()})))
+
+
+def _in_use(texts: DataFrame, lexicon: DataFrame, found: DataFrame) -> DataFrame:
+    """The words `found` that are tokens when they extend the lexicon, and their `occurrences`."""
+    segmented = Segmenter(lexicon.union(found.select("word"))).segment(texts.select("text"))
+    return (
+        segmented.select(F.explode_outer(F.split(F.lower("segmented"), " ")).alias("word"))
+        .where(F.col("word").contains("_"))
+        .groupBy("word")
+        .agg(F.count("*").alias("occurrences"))
+        .join(found, "word")
     )
 
 

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgelens.functions.reviews import split_side
 from lodgelens.operators import analyzers, tfidf
 from lodgelens.operators.catalogue import searchable_text
 from lodgelens.operators.reviews import review_texts
 from lodgelens.operators.segmentation import Segmenter
 from lodgelens.operators.tfidf import LOG2, SMOOTH, Scheme
-from lodgelens.operators.word_discovery import discover_words
+from lodgelens.operators.word_discovery import discover_words, recall_by_word
 from lodgelens.plans.run import Run
 from lodgelens.sources.tables import spread
 from lodgelens.workspace import working_space
@@ -48,6 +49,28 @@ def unlisted_words(spark: SparkSession, data_dir: str, output_dir: str | None =
     return run.publish("unlisted_words", discover_words(_all_prose(run), run.raw("compound_words")))
 
 
+def segmenter_holdout_recall(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Hide a fifth of the lexicon from the learned segmenter, and count what it still finds.
+
+    The reviews are stored as `holdout_segmentation`, segmented with and without the hidden words.
+    """
+    run = Run(spark, data_dir, output_dir)
+    lexicon, is_hidden = run.raw("compound_words"), split_side(key="word") == "test"
+    visible = lexicon.where(~is_hidden)
+    with working_space():
+        learned = Segmenter(visible.union(discover_words(_all_prose(run), visible).select("word")))
+        reviews = review_texts(run.spread_reviews, "review_no")
+        for name, segmenter in (("listed", run.segmenter), ("learned", learned)):
+            segmented = segmenter.segment(reviews.withColumn("body", F.col("text")))
+            reviews = segmented.drop("tokens", "compounds").withColumnsRenamed(
+                {"body": "text", "segmented": name}
+            )
+        stored = run.publish("holdout_segmentation", reviews)
+    return recall_by_word(stored, lexicon.where(is_hidden))
+
+
 def review_clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce every review body to its meaningful segmented words."""
     run = Run(spark, data_dir)
@@ -67,7 +90,7 @@ def segmented_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the terms of both indexes with their document frequency and its inverse."""
     run = Run(spark, data_dir)
-    return run.per_scheme(lambda scheme: run.build_index(scheme).vocabulary.drop("corpus"))
+    return run.per_scheme(lambda scheme: run.build_index(scheme).vocabulary)
 
 
 def index_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,5 +70,7 @@ def test_words_left_out_of_the_lexicon_are_discovered(spark):
     found = {word for (word,) in tuples(discover_words(texts, words(spark, *listed)), "word")}
 
     assert len(found & unlisted) >= 0.9 * len(unlisted)
-    real = {word for word in found if any(word in compound for compound in compounds)}
-    assert len(real) >= 0.95 * len(found)
+    assert len(found & unlisted) >= 0.95 * len(found)
+    longer = [word.split("_") for word in listed if word.count("_") == 2]
+    fragments = {"_".join(syllables[at : at + 2]) for syllables in longer for at in (0, 1)}
+    assert fragments and not found & (fragments - unlisted)
