@@ -1,5 +1,6 @@
 """Result tables that can be rewritten and added to without ever showing half of a write."""
 
+import math
 import re
 from collections.abc import Callable
 from typing import NamedTuple
@@ -11,22 +12,29 @@ from lodgelens.workspace import hadoop_path, path_exists
 
 COMPACT_AFTER = 16
 
-_PART_NAME = re.compile(r"(\d+)-(full|change)(?:-([\w.-]+))?")
+_PART_NAME = re.compile(r"(\d+)-(full|change|since(\d+))(?:-([\w.-]+))?")
 
 
 class _Part(NamedTuple):
+    """A write, which stands for all writes from number `since` up to its own."""
+
     number: int
-    kind: str
+    since: int
     label: str | None
     path: str
 
+    @property
+    def tier(self) -> int:
+        return int(math.log(self.number - self.since + 1, COMPACT_AFTER))
+
 
 class StoredTable:
     """A folder of numbered Parquet writes: a full copy, followed by the changes made since.
 
     A write counts once Spark has left its `_SUCCESS` marker, so an interrupted one stays
-    invisible. Nothing is overwritten or deleted, which keeps running readers safe; parts older
-    than the latest full copy may be expired at leisure. A table has one writer at a time.
+    invisible. Nothing is overwritten or deleted, which keeps running readers safe; parts that a
+    later one stands for may be expired at leisure. A table has one writer at a time, so a writer
+    lists the folder only once and then remembers its own writes.
 
     `merge` reduces the rows of several parts to the current rows, with the same columns. Without
     it, changes are simply further rows.
@@ -42,6 +50,8 @@ class StoredTable:
         self.path = path
         self._merge = merge
         self._schema: StructType | None = None
+        self._written: list[_Part] | None = None
+        self._last_number = 0
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -55,39 +65,65 @@ class StoredTable:
         """Whether a write with this label has finished."""
         return any(part.label == label and self._is_finished(part) for part in self._parts())
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        parts = self._current_parts()
+    def last_label(self) -> str | None:
+        """The label of the latest finished write."""
+        return next((part.label for part in self._written or self._current_parts()), None)
+
+    def read(self, label: str | None = None) -> DataFrame:
+        """The current rows, or the rows as they were after the latest write with a `label`."""
+        parts = self._current_parts(label)
         if not parts:
             raise FileNotFoundError(f"No finished table at {self.path}")
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.parquet(*(part.path for part in parts))
-        self._schema = rows.schema
-        return self._merge(rows) if self._merge and len(parts) > 1 else rows
+        return self._read(parts)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        self._write(rows, "full", label)
-        return self.read()
+        self._written = None
+        return self._read(self._write(rows, "full", label))
 
     def add(self, rows: DataFrame, label: str | None = None) -> None:
         """Store changed rows, already merged among themselves, at a cost in proportion to them.
 
-        After `COMPACT_AFTER` changes that need merging, the merged rows are stored as a new full
-        copy, so that reading stays cheap.
+        So that reading stays cheap, `COMPACT_AFTER` changes that need merging are stored as a new
+        full copy. Where changes are only further rows, so many parts of like size become one, which
+        rewrites each row just logarithmically often.
         """
-        self._write(rows, "change", label)
-        if self._merge and len(self._current_parts()) > COMPACT_AFTER:
-            self.replace(self.read())
-
-    def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
-        number = max((part.number for part in self._parts()), default=0) + 1
-        name = f"{number:06d}-{kind}" + (f"-{label}" if label else "")
-        if not _PART_NAME.fullmatch(name):
+        parts = self._write(rows, "change", label)
+        if self._merge:
+            if len(parts) > COMPACT_AFTER:
+                self._write(self._read(parts), "full", label)
+            return
+        while len(parts) >= COMPACT_AFTER and parts[COMPACT_AFTER - 1].tier <= parts[0].tier:
+            latest = parts[:COMPACT_AFTER]
+            parts = self._write(self._read(latest), f"since{latest[-1].since}", label)
+
+    def _read(self, parts: list[_Part]) -> DataFrame:
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        rows = reader.parquet(*(part.path for part in parts))
+        self._schema = rows.schema
+        return self._merge(rows) if self._merge and len(parts) > 1 else rows
+
+    def _write(self, rows: DataFrame, kind: str, label: str | None) -> list[_Part]:
+        """Write a part, and return the parts that then make up the table, the latest first."""
+        if self._written is None:
+            self._last_number = max((part.number for part in self._parts()), default=0)
+            self._written = self._current_parts()
+        self._last_number += 1
+        part = self._part(f"{self._last_number:06d}-{kind}" + (f"-{label}" if label else ""))
+        if not part:
             raise ValueError(f"A label may hold only letters, digits and . _ -, not {label!r}")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{name}")
+        writer.parquet(part.path)
         self._schema = rows.schema
+        self._written = [part, *(older for older in self._written if older.number < part.since)]
+        return self._written
+
+    def _part(self, name: str) -> _Part | None:
+        if not (match := _PART_NAME.fullmatch(name)):
+            return None
+        number, kind, since, label = match.groups()
+        since = 0 if kind == "full" else int(since or number)
+        return _Part(int(number), since, label, f"{self.path}/{name}")
 
     def _parts(self) -> list[_Part]:
         """All writes, finished or not, the latest first."""
@@ -95,16 +131,14 @@ class StoredTable:
         if not file_system.exists(folder):
             return []
         names = (entry.getPath().getName() for entry in file_system.listStatus(folder))
-        matches = filter(None, map(_PART_NAME.fullmatch, names))
-        parts = [_Part(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in matches]
-        return sorted(parts, key=lambda part: part.number, reverse=True)
+        return sorted(filter(None, map(self._part, names)), key=lambda part: -part.number)
 
-    def _current_parts(self) -> list[_Part]:
+    def _current_parts(self, label: str | None = None) -> list[_Part]:
         current = []
-        for part in filter(self._is_finished, self._parts()):
-            current.append(part)
-            if part.kind == "full":
-                break
+        for part in self._parts():
+            wanted = part.number < current[-1].since if current else label in (None, part.label)
+            if wanted and self._is_finished(part):
+                current.append(part)
         return current
 
     def _is_finished(self, part: _Part) -> bool:

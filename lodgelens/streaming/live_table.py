@@ -53,7 +53,7 @@ class LiveTable:
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch{batch_id}"
-        if self._table.holds(label):
+        if self._table.last_label() == label:
             # Spark commits the stream's state only once the batch has been read to its end.
             batch.write.format("noop").mode("append").save()
             return

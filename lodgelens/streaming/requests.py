@@ -16,7 +16,7 @@ from lodgelens.workspace import materialize
 
 
 class SearchAnswers(LiveTable):
-    """Answers search requests from a stored index of one corpus."""
+    """Answers search requests from a stored index."""
 
     def __init__(self, spark: SparkSession, path: str, index: Index, analyzer: Analyzer) -> None:
         super().__init__(spark, path)

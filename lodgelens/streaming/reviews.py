@@ -7,6 +7,7 @@ micro-batch stores its own, and they are added up on reading and on compaction.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lodgelens.functions.dates import utc_date
 from lodgelens.operators import insight
@@ -18,16 +19,30 @@ from lodgelens.operators.reviews import (
     of_any_hotel,
     typed_reviews,
 )
+from lodgelens.schemas import RAW_TABLES
 from lodgelens.streaming.live_table import LiveTable
 
 
 class TypedReviews(LiveTable):
-    """Every review once, typed, with the `days_late` between its date and its collection."""
+    """Every review once, typed, with the `days_late` between its date and its collection.
+
+    Rows are only ever appended, so Spark's own exactly-once file sink keeps this table.
+    """
 
     def on_stream(self, stream: DataFrame) -> DataFrame:
         days_late = F.datediff(utc_date("collected_at"), "review_day").alias("days_late")
         return typed_reviews(stream).select(*TYPED_COLUMNS, days_late)
 
+    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        path = self._table.path
+        writer = self.on_stream(stream).writeStream.format("parquet")
+        writer = writer.options(path=f"{path}/rows", checkpointLocation=f"{path}/checkpoint")
+        return (writer.trigger(**trigger) if trigger else writer).start()
+
+    def read(self) -> DataFrame:
+        typed = self.on_stream(self.spark.createDataFrame([], RAW_TABLES["hotel_reviews"]))
+        return self.spark.read.schema(typed.schema).parquet(f"{self._table.path}/rows")
+
 
 class MonthlyTrend(LiveTable):
     """Review volume and mean score per hotel and month."""

@@ -45,6 +45,21 @@ def test_changes_are_merged_and_compacted_but_their_labels_stay(spark, tmp_path,
     assert table.holds("batch1")
 
 
+def test_appending_lists_the_folder_once_and_leaves_few_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "COMPACT_AFTER", 3)
+    table = StoredTable(spark, str(tmp_path))
+    table.add(spark.range(1), "batch0")
+    monkeypatch.setattr(table, "_parts", lambda: pytest.fail("The folder was listed again."))
+    for number in range(1, 10):
+        table.add(spark.range(number, number + 1), f"batch{number}")
+        assert table.last_label() == f"batch{number}"
+
+    reader = StoredTable(spark, str(tmp_path))
+    assert tuples(reader.read()) == [(number,) for number in range(10)]
+    assert len(folders(reader.read())) == 2
+    assert reader.read("batch4").count() == 5
+
+
 def test_a_label_cannot_leave_the_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="label"):
         StoredTable(spark, str(tmp_path)).replace(spark.range(1), "../elsewhere")
