@@ -15,11 +15,14 @@ CLUSTERS = 10
 HASHED_FEATURES = 1 << 16
 
 
-def cluster_listings(weights: DataFrame, clusters: int = CLUSTERS, seed: int = 42) -> DataFrame:
+def cluster_listings(
+    weights: DataFrame, clusters: int = CLUSTERS, seed: int = 42, features: int = HASHED_FEATURES
+) -> DataFrame:
     """Per listing: `cluster_no` (its lowest member), `cluster_size`, and the `similarity` to the
-    cluster's centre, which is measured on the real terms."""
+    cluster's centre, which is measured on the real terms. A larger vocabulary needs more
+    hashed `features`."""
     weights = materialize(weights.select("listing_no", "term", "weight"))
-    members = materialize(_assign(weights, clusters, seed))
+    members = materialize(_assign(weights, clusters, seed, features))
     labelled = weights.join(members, "listing_no")
     centres = materialize(labelled.groupBy("cluster", "term").agg(F.sum("weight").alias("mass")))
     lengths = centres.groupBy("cluster").agg(F.sqrt(F.sum(F.pow("mass", 2))).alias("length"))
@@ -37,19 +40,19 @@ def cluster_listings(weights: DataFrame, clusters: int = CLUSTERS, seed: int = 4
     )
 
 
-def _assign(weights: DataFrame, clusters: int, seed: int) -> DataFrame:
+def _assign(weights: DataFrame, clusters: int, seed: int, features: int) -> DataFrame:
     if weights.isEmpty():
         return weights.select("listing_no", F.lit(0).alias("cluster"))
-    vectors = materialize(_hashed_vectors(weights))
+    vectors = materialize(_hashed_vectors(weights, features))
     k_means = KMeans(k=clusters, distanceMeasure="cosine", seed=seed, predictionCol="cluster")
     return k_means.fit(vectors).transform(vectors).select("listing_no", "cluster")
 
 
-def _hashed_vectors(weights: DataFrame) -> DataFrame:
-    feature = F.pmod(F.hash("term"), F.lit(HASHED_FEATURES)).alias("feature")
+def _hashed_vectors(weights: DataFrame, features: int) -> DataFrame:
+    feature = F.pmod(F.hash("term"), F.lit(features)).alias("feature")
     sparse_vector = F.struct(
         F.lit(0).cast("byte").alias("type"),
-        F.lit(HASHED_FEATURES).alias("size"),
+        F.lit(features).alias("size"),
         F.col("cells.feature").alias("indices"),
         F.col("cells.value").alias("values"),
     )

@@ -4,7 +4,8 @@ Joining two tables of weights on `term` would shuffle one row per pair of vector
 and a popular term would land in one task. Here the listings are hashed into shards and the queries
 into batches, both of bounded size. A task, called a tile, builds the posting lists of one shard,
 runs one batch through them and lets out only the matches that can be part of the result. Hot terms
-and groups of copies are spread evenly over all tiles.
+and groups of copies are spread evenly over all tiles. Where listings are matched with each other,
+every two shards meet only once, and a score serves both of its listings.
 """
 
 import math
@@ -17,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.operators.kernels import MAX_TASKS, best_cells, sparse_products
-from lodgelens.operators.ranking import COMPARED_DECIMALS, comparable, top_k
+from lodgelens.operators.kernels import MAX_TASKS, RunningBest, as_matrix, sparse_products
+from lodgelens.operators.ranking import COMPARED_DECIMALS, comparable, top_own_k
 
 # The most that a shard or batch holds. A tile of two full ones takes under 1 GB of Python memory.
 BLOCK_VECTORS = 50_000
@@ -33,27 +34,28 @@ SMALLEST_TILE = 500_000
 # Small blocks share a task, to spread the cost of starting it.
 BLOCKS_PER_TASK = 100
 
-_Selector = Callable[[np.ndarray, pa.Table, pa.Table], tuple[np.ndarray, np.ndarray]]
-
 
 class _Load(NamedTuple):
-    """The number of corpora, and the size of the largest."""
+    """The size of a table of vectors."""
 
-    corpora: int
     vectors: int
     weights: int
 
+    @classmethod
+    def of(cls, vectors: DataFrame) -> "_Load":
+        return cls(*vectors.agg(F.count("*"), F.zeroifnull(F.sum(F.size("weights")))).first())
+
     @property
     def blocks(self) -> int:
         return math.ceil(max(1, self.vectors / BLOCK_VECTORS, self.weights / BLOCK_WEIGHTS))
 
 
 def pack_vectors(weights: DataFrame, key: str, *aggregates: Column) -> DataFrame:
-    """One row per `corpus` and key: parallel arrays `terms` and `weights`, and any aggregates.
+    """One row per key: parallel arrays `terms` and `weights`, and any aggregates.
 
     A row with null term and weight stands for a vector that may be empty.
     """
-    return weights.groupBy("corpus", key).agg(
+    return weights.groupBy(key).agg(
         F.collect_list("term").alias("terms"),
         F.collect_list("weight").alias("weights"),
         *aggregates,
@@ -62,152 +64,204 @@ def pack_vectors(weights: DataFrame, key: str, *aggregates: Column) -> DataFrame
 
 def with_vectors(rows: DataFrame, weights: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """Add to each row its `pack_vectors`; without weights, empty arrays and null aggregates."""
-    joined = rows.join(pack_vectors(weights, key, *aggregates), ["corpus", key], "left")
+    joined = rows.join(pack_vectors(weights, key, *aggregates), key, "left")
     return joined.withColumns({name: F.coalesce(name, F.array()) for name in ("terms", "weights")})
 
 
-def best_matches(
-    queries: DataFrame, listings: DataFrame, max_k: int, keep_zeros: bool = True
-) -> DataFrame:
-    """Each query's best listings of its corpus: `query`, `rank`, `listing_no`, `similarity`.
+def dot_product(left: Column, right: Column, scale: Column | float = 1.0) -> Column:
+    """The cosine of two maps from terms to weights, which `scale` brings to unit length."""
+    products = F.map_values(F.map_zip_with(left, right, lambda _, a, b: F.zeroifnull(a * b)))
+    return F.least(scale * F.aggregate(products, F.lit(0.0), lambda a, b: a + b), F.lit(1.0))
+
 
-    Both inputs are stored, packed vectors. A query has a unique key `query` and wants `k` results,
-    at most `max_k`. Ties go to the lower `listing_no`. With `keep_zeros`, listings that share no
-    term are eligible too.
+def matches_for(queries: DataFrame, listings: DataFrame, keep_zeros: bool = True) -> DataFrame:
+    """Unranked matches (`query`, `k`, `listing_no`, `similarity`) that include each query's best.
+
+    Both inputs are stored, packed vectors. A query has a unique key `query` and wants `k` results.
+    With `keep_zeros`, listings that share no term are eligible too.
+
+    Listings may have `scales`, a factor for each of the corpora 0, 1, ... that they belong to. A
+    query then names its `corpus`, and meets only its listings, with their scores so scaled.
     """
-    matches = _score_tiles(*_lay_tiles(queries, listings), _select_best(keep_zeros))
-    return rank_matches(matches, max_k)
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    batches, shards = _grid(_Load.of(queries), _Load.of(listings), cores)
+    asking = queries.withColumns({"batch": _own("query", batches), "shard": _each(shards)})
+    held = listings.withColumns({"batch": _each(batches), "shard": _own("listing_no", shards)})
+    rows = asking.unionByName(held, allowMissingColumns=True)
+    tiles = rows.withColumn("tile", F.col("batch") * shards + F.col("shard"))
+    return _score_tiles(
+        tiles.drop("batch", "shard"),
+        batches * shards,
+        lambda tile: _best_for_queries(tile, keep_zeros),
+        queries.schema["query"].dataType.simpleString(),
+    )
+
+
+def matches_among(vectors: DataFrame, k: int, keep_zeros: bool = True) -> DataFrame:
+    """Unranked matches that include each listing's `k` best others; its number is the `query`."""
+    return _score_tiles(*_pair_shards(vectors), lambda tile: _best_for_both(tile, k, keep_zeros))
 
 
 def best_within_blocks(vectors: DataFrame, blocks: int, k: int) -> DataFrame:
     """Unranked matches that include each listing's `k` best others in its numbered `block`."""
     rows = vectors.select(
-        F.col("block").alias("tile"),
-        F.col("listing_no").alias("query"),
-        F.lit(k + 1).alias("k"),
-        F.lit(True).alias("is_listing"),
-        "listing_no",
-        "terms",
-        "weights",
+        F.col("block").alias("tile"), F.lit(0).alias("side"), "listing_no", "terms", "weights"
     )
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     tasks = min(blocks, max(cores, blocks // BLOCKS_PER_TASK))
-    matches = _score_tiles(rows, tasks, _select_best(keep_zeros=True))
-    return matches.where(F.col("query") != F.col("listing_no"))
+    return _score_tiles(rows, tasks, lambda tile: _best_for_both(tile, k, keep_zeros=True))
 
 
 def rank_matches(matches: DataFrame, max_k: int) -> DataFrame:
-    """Merge what the tiles found for each query into its best `k`."""
-    ranked = top_k(matches, ["query"], [comparable("similarity").desc(), "listing_no"], max_k)
-    wanted = ranked.where(F.col("rank") <= F.col("k"))
-    return wanted.select("query", "rank", "listing_no", "similarity")
+    """Merge the matches of each query into its best `k`. Ties go to the lower `listing_no`."""
+    ranked = top_own_k(matches, "query", [comparable("similarity").desc(), "listing_no"], max_k)
+    return ranked.select("query", "rank", "listing_no", "similarity")
 
 
 def matches_above(vectors: DataFrame, floor: float) -> DataFrame:
     """The pairs `listing_no` < `other_listing_no` whose `similarity` is at least `floor`."""
 
-    def select(scores: np.ndarray, queries: pa.Table, listings: pa.Table) -> tuple:
-        ordered = queries["listing_no"].to_numpy()[:, None] < listings["listing_no"].to_numpy()
-        return np.nonzero((scores >= floor) & ordered)
+    def select(tile: pa.Table) -> Iterator[pa.Table]:
+        left, right = _sides(tile)
+        for start, first, scores in _pair_scores(left, right):
+            row, column = np.nonzero(scores >= floor)
+            others = right["listing_no"].take(start + column)
+            yield _matches(left["listing_no"].take(first + row), 1, others, scores[row, column])
 
-    queries = vectors.withColumns({"query": F.col("listing_no"), "k": F.lit(1)})
-    return _score_tiles(*_lay_tiles(queries, vectors), select).select(
-        F.col("query").alias("listing_no"),
-        F.col("listing_no").alias("other_listing_no"),
+    return _score_tiles(*_pair_shards(vectors), select).select(
+        F.least("query", "listing_no").alias("listing_no"),
+        F.greatest("query", "listing_no").alias("other_listing_no"),
         "similarity",
     )
 
 
-def _select_best(keep_zeros: bool) -> _Selector:
-    def select(scores: np.ndarray, queries: pa.Table, listings: pa.Table) -> tuple:
-        if not keep_zeros:
-            scores[scores == 0] = -np.inf
-        return best_cells(scores, queries["k"].to_numpy(), COMPARED_DECIMALS)
+def _own(key: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(blocks))
 
-    return select
 
+def _each(blocks: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
-def _lay_tiles(queries: DataFrame, listings: DataFrame) -> tuple[DataFrame, int]:
-    """Address every query to its batch's tiles and every listing to its shard's; count tiles."""
-    rows = queries.withColumn("is_listing", F.lit(False)).unionByName(
-        listings.withColumn("is_listing", F.lit(True)), allowMissingColumns=True
-    )
-    asked, held = _measure(rows)
-    corpora = max(asked.corpora, held.corpora, 1)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    batches, shards = _grid(asked, held, corpora, cores)
-
-    def own_or_all(is_own: Column, key: str, blocks: int) -> Column:
-        own = F.array(F.pmod(F.xxhash64(key), F.lit(blocks)))
-        return F.explode(F.when(is_own, own).otherwise(F.sequence(F.lit(0), F.lit(blocks - 1))))
-
-    is_listing = F.col("is_listing")
-    tile = (F.col("corpus") * batches + F.col("batch")) * shards + F.col("shard")
-    addressed = (
-        rows.withColumn("batch", own_or_all(~is_listing, "query", batches))
-        .withColumn("shard", own_or_all(is_listing, "listing_no", shards))
-        .select(tile.alias("tile"), "query", "k", "is_listing", "listing_no", "terms", "weights")
-    )
-    return addressed, corpora * batches * shards
 
-
-def _grid(asked: _Load, held: _Load, corpora: int, cores: int) -> tuple[int, int]:
+def _grid(asked: _Load, held: _Load, cores: int) -> tuple[int, int]:
     """The numbers of batches and shards: enough to bound memory and to keep the cores busy."""
     batches, shards = asked.blocks, held.blocks
-    wanted = min(cores / corpora, asked.vectors * held.vectors / SMALLEST_TILE)
+    wanted = min(cores, asked.vectors * held.vectors / SMALLEST_TILE)
     while batches * shards < wanted:
         if asked.weights / batches >= held.weights / shards:
             batches *= 2
         else:
             shards *= 2
-    if (tiles := corpora * batches * shards) > cores:
+    if (tiles := batches * shards) > cores:
         # A last wave of tiles that leaves most cores idle would take as long as a full one.
-        batches = math.ceil(tiles / cores) * cores // (corpora * shards)
+        batches = math.ceil(tiles / cores) * cores // shards
     return batches, shards
 
 
-def _measure(rows: DataFrame) -> tuple[_Load, _Load]:
-    corpora = rows.groupBy("is_listing", "corpus").agg(
-        F.count("*").alias("vectors"), F.sum(F.size("weights")).alias("weights")
-    )
-    sides = corpora.groupBy("is_listing").agg(
-        F.max("corpus") + 1, F.max("vectors"), F.max("weights")
+def _pair_shards(vectors: DataFrame) -> tuple[DataFrame, int]:
+    """Address the listings to one tile for each unordered pair of shards, and count the tiles.
+
+    `side` is -1 in a tile's lower shard, 1 in its higher, and 0 where a shard meets itself.
+    """
+    load, cores = _Load.of(vectors), vectors.sparkSession.sparkContext.defaultParallelism
+    shards = max(load.blocks, math.isqrt(min(2 * cores - 1, load.vectors**2 // SMALLEST_TILE)))
+    own, other = _own("listing_no", shards), F.col("other")
+    low, high = F.least(own, other), F.greatest(own, other)
+    rows = vectors.withColumn("other", _each(shards)).select(
+        (high * (high + 1) / 2 + low).alias("tile"),
+        F.signum(own - other).cast("int").alias("side"),
+        "listing_no",
+        "terms",
+        "weights",
     )
-    loads = {is_listing: _Load(*load) for is_listing, *load in sides.collect()}
-    return loads.get(False, _Load(0, 0, 0)), loads.get(True, _Load(0, 0, 0))
+    return rows, shards * (shards + 1) // 2
 
 
-def _score_tiles(rows: DataFrame, tasks: int, select: _Selector) -> DataFrame:
+def _score_tiles(
+    rows: DataFrame,
+    tasks: int,
+    select: Callable[[pa.Table], Iterator[pa.Table]],
+    key_type: str = "long",
+) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        queries, listings = _queries_and_listings(pa.Table.from_batches(batches))
-        for start in range(0, listings.num_rows if queries else 0, STRIP_LISTINGS):
-            yield from _score_strip(queries, listings.slice(start, STRIP_LISTINGS), select)
+        for matches in select(pa.Table.from_batches(batches)):
+            yield from matches.to_batches()
 
-    key_type = rows.schema["query"].dataType.simpleString()
-    schema = f"query {key_type}, k int, listing_no long, similarity double"
     return (
         rows.withColumn("tile", F.col("tile").cast("int"))
         .repartitionById(min(tasks, MAX_TASKS), "tile")
         .groupBy("tile")
-        .applyInArrow(score, schema)
+        .applyInArrow(score, f"query {key_type}, k int, listing_no long, similarity double")
     )
 
 
-def _queries_and_listings(tile: pa.Table) -> tuple[pa.Table, pa.Table]:
+def _best_for_queries(tile: pa.Table, keep_zeros: bool) -> Iterator[pa.Table]:
     queries = tile.filter(pc.is_valid(tile["query"])).sort_by("k").combine_chunks()
-    return queries, tile.filter(tile["is_listing"]).sort_by("listing_no").combine_chunks()
-
-
-def _score_strip(
-    queries: pa.Table, listings: pa.Table, select: _Selector
-) -> Iterator[pa.RecordBatch]:
-    for first, scores in sparse_products(queries, listings):
-        chunk = queries.slice(first, len(scores))
-        row, column = select(scores, chunk, listings)
-        matches = {
-            "query": chunk["query"].take(row),
-            "k": chunk["k"].take(row),
-            "listing_no": listings["listing_no"].take(column),
-            "similarity": np.minimum(scores[row, column], 1.0),
+    listings = tile.filter(pc.is_null(tile["query"])).sort_by("listing_no").combine_chunks()
+    if not queries or not listings:
+        return
+    k = queries["k"].to_numpy()
+    best = RunningBest(np.minimum(k, listings.num_rows), COMPARED_DECIMALS)
+    for start in range(0, listings.num_rows, STRIP_LISTINGS):
+        strip = listings.slice(start, STRIP_LISTINGS)
+        scales = _scales(strip, queries) if "scales" in tile.column_names else None
+        for first, scores in sparse_products(queries, strip):
+            if scales is not None:
+                scores *= scales[queries["corpus"].slice(first, len(scores)).to_numpy()]
+                scores[np.isnan(scores)] = -np.inf
+            if not keep_zeros:
+                scores[scores == 0] = -np.inf
+            best.add(first, scores, strip["listing_no"].to_numpy())
+    rows, found, scores = best.result()
+    yield _matches(queries["query"].take(rows), k[rows], found, scores)
+
+
+def _scales(listings: pa.Table, queries: pa.Table) -> np.ndarray:
+    """A row for each corpus asked for and a column for each listing, NaN if it isn't a member."""
+    corpora = pc.max(queries["corpus"]).as_py() + 1
+    lists = listings["scales"].cast(pa.list_(pa.float64()))
+    padded = pc.list_slice(lists, 0, corpora, return_fixed_size_list=True)
+    return np.ascontiguousarray(as_matrix(padded).T)
+
+
+def _best_for_both(tile: pa.Table, k: int, keep_zeros: bool) -> Iterator[pa.Table]:
+    sides = _sides(tile)
+    numbers = [side["listing_no"].to_numpy() for side in sides]
+    best = [RunningBest(np.full(len(keys), k), COMPARED_DECIMALS) for keys in numbers]
+    for start, first, scores in _pair_scores(*sides):
+        if not keep_zeros:
+            scores[scores == 0] = -np.inf
+        best[0].add(first, scores, numbers[1][start:])
+        best[1].add(start, scores.T, numbers[0][first:])
+    for keys, (rows, found, scores) in zip(numbers, map(RunningBest.result, best)):
+        yield _matches(keys[rows], k, found, scores)
+
+
+def _sides(tile: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """A tile's two shards in order of `listing_no`, or twice the same if a shard meets itself."""
+    tile = tile.sort_by("listing_no").combine_chunks()
+    if tile["side"][0].as_py() == 0:
+        return tile, tile
+    return tile.filter(pc.less(tile["side"], 0)), tile.filter(pc.greater(tile["side"], 0))
+
+
+def _pair_scores(left: pa.Table, right: pa.Table) -> Iterator[tuple[int, int, np.ndarray]]:
+    """The score of each pair once, in chunks, each with its first row in `right` and in `left`."""
+    for start in range(0, right.num_rows if left else 0, STRIP_LISTINGS):
+        strip = right.slice(start, STRIP_LISTINGS)
+        partners = left.slice(0, start + STRIP_LISTINGS) if left is right else left
+        for first, scores in sparse_products(partners, strip):
+            if left is right:
+                scores[np.tri(*scores.shape, first - start, dtype=bool)] = -np.inf
+            yield start, first, scores
+
+
+def _matches(queries, k: np.ndarray | int, listings, scores: np.ndarray) -> pa.Table:
+    return pa.table(
+        {
+            "query": queries,
+            "k": np.full(len(scores), k, np.int32),
+            "listing_no": listings,
+            "similarity": np.minimum(scores, 1.0),
         }
-        yield from pa.table(matches).to_batches()
+    )

@@ -57,6 +57,40 @@ def best_cells(scores: np.ndarray, k: np.ndarray, decimals: int) -> tuple[np.nda
     return rows, best[rows, places]
 
 
+class RunningBest:
+    """The `k[row]` best scores of each row so far, ranked as by `best_cells` and then by key."""
+
+    def __init__(self, k: np.ndarray, decimals: int) -> None:
+        self._k, self._decimals = k, decimals
+        self._bars = np.full(len(k), -np.inf)
+        self._found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        self._uncut = 0
+
+    def add(self, first: int, scores: np.ndarray, keys: np.ndarray) -> None:
+        """Consider the scores of the rows from `first` on against columns of ascending `keys`."""
+        rows = slice(first, first + len(scores))
+        hopeful = scores > self._bars[rows, None]
+        if np.count_nonzero(hopeful) > 2 * self._k[rows].sum():
+            row, column = best_cells(scores, self._k[rows], self._decimals)
+        else:
+            row, column = np.nonzero(hopeful)
+        self._found.append((first + row, keys[column], scores[row, column]))
+        self._uncut += len(row)
+        if self._uncut >= self._k.sum():
+            self.result()
+
+    def result(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The rows, keys and scores that are among the best."""
+        rows, keys, scores = map(np.concatenate, zip(*self._found))
+        order = np.lexsort((keys, -np.rint(scores * 10.0**self._decimals), rows))
+        rows, keys, scores = rows[order], keys[order], scores[order]
+        places_left = self._k[rows] - (np.arange(len(rows)) - np.searchsorted(rows, rows))
+        last, kept = places_left == 1, places_left > 0
+        self._bars[rows[last]] = scores[last] - 2 * 10.0**-self._decimals
+        self._found, self._uncut = [(rows[kept], keys[kept], scores[kept])], 0
+        return self._found[0]
+
+
 def sparse_products(queries: pa.Table, listings: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
     """Dot products of sparse vectors given as `terms` and `weights`, a few queries at a time.
 

@@ -137,7 +137,7 @@ class RefreshableIndex:
             .groupBy("hotel_id", "term")
             .agg(F.sum("tf").alias("tf"))
         )
-        return weigh_postings(postings, SMOOTH, "hotel_id").weights.drop("corpus")
+        return weigh_postings(postings, SMOOTH, "hotel_id").weights
 
 
 class IdRegistry:

@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from lodgelens.operators.catalogue import first_listings
 from lodgelens.operators.components import connected_components
-from lodgelens.operators.cosine import best_matches, best_within_blocks, rank_matches, with_vectors
+from lodgelens.operators.cosine import (
+    best_within_blocks,
+    matches_among,
+    matches_for,
+    rank_matches,
+    with_vectors,
+)
 from lodgelens.operators.joins import join_skewed
-from lodgelens.operators.ranking import comparable, in_rank_order, number_rows, top_k
+from lodgelens.operators.ranking import comparable, number_rows, top_k
 from lodgelens.operators.tfidf import Index
 from lodgelens.workspace import materialize
 
@@ -35,29 +41,26 @@ def nearest_listings(
     The result has `listing_no`, `rank`, `similar_listing_no` and `similarity`. The arithmetic grows
     with distinct anchors times distinct listings; `nearly_nearest_listings` grows linearly.
 
-    Copies of one text ask once between them, for one result more than `k` since each drops itself
-    from the answer. For the same reason, only the first `k + 1` copies can be anyone's neighbour.
+    Only the first `k + 1` copies of a text can be anyone's neighbour, and all later copies have the
+    neighbours of the last of these. So later copies aren't scored at all.
     """
-    vectors = materialize(_vectors(index, _fingerprint().alias("query")).fillna({"query": ""}))
-    eligible = materialize(top_k(vectors, ["query"], ["listing_no"], k + 1))
-    asking, queries = vectors.select("listing_no", "query"), eligible.where(F.col("rank") == 1)
-    if anchors is not None:
+    vectors = materialize(_vectors(index, _fingerprint().alias("text")).fillna({"text": ""}))
+    first_copies = materialize(top_k(vectors, ["text"], ["listing_no"], k + 1))
+    last = first_copies.where(F.col("rank") > k).select("text", F.col("listing_no").alias("last"))
+    asking = join_skewed(vectors.select("text", "listing_no"), last, "text", "left").select(
+        "listing_no", F.least("listing_no", "last").alias("query")
+    )
+    eligible = first_copies.drop("text", "rank")
+    if anchors is None:
+        matches = matches_among(eligible, k, keep_zeros)
+    else:
         asking = asking.join(anchors, "listing_no", "left_semi")
+        queries = eligible.withColumnRenamed("listing_no", "query").withColumn("k", F.lit(k + 1))
         queries = queries.join(asking.select("query").distinct(), "query", "left_semi")
-    queries = queries.drop("listing_no", "rank").withColumn("k", F.lit(k + 1))
-
-    match = F.struct(F.col("listing_no").alias("similar_listing_no"), "similarity")
-    answers = (
-        best_matches(queries, eligible.drop("query", "rank"), k + 1, keep_zeros)
-        .groupBy("query")
-        .agg(in_rank_order(match).alias("matches"))
-    )
-    others = F.filter("matches", lambda m: m["similar_listing_no"] != F.col("listing_no"))
-    return (
-        join_skewed(asking, answers, "query")
-        .select("listing_no", F.posexplode(F.slice(others, 1, k)))
-        .select("listing_no", (F.col("pos") + 1).alias("rank"), "col.*")
-    )
+        matches = matches_for(queries, eligible, keep_zeros).withColumn("k", F.lit(k))
+        matches = matches.where(F.col("query") != F.col("listing_no"))
+    answers = rank_matches(matches, k).withColumnRenamed("listing_no", "similar_listing_no")
+    return join_skewed(asking, answers, "query").drop("query")
 
 
 def neighbours_of_hotels(hotels: DataFrame, catalogue: DataFrame, index: Index) -> DataFrame:

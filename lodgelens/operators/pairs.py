@@ -5,10 +5,10 @@ make a pair similar by itself. So only the rare head, its prefix, is joined (Bay
 Srikant, "Scaling Up All Pairs Similarity Search", 2007).
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgelens.operators.cosine import matches_above, pack_vectors
+from lodgelens.operators.cosine import dot_product, matches_above, pack_vectors
 from lodgelens.operators.joins import join_skewed
 from lodgelens.operators.ranking import COMPARED_DECIMALS, comparable
 from lodgelens.operators.tfidf import Index
@@ -57,7 +57,7 @@ def similar_pairs(index: Index, threshold: float = STRONG_SIMILARITY) -> DataFra
 def _with_prefixes(index: Index, longest_tail: float) -> DataFrame:
     """Packed vectors, each with its `prefix` and the length of the remaining `tail`."""
     weights = index.weights.join(index.vocabulary.select("term", "df"), "term")
-    common_first = Window.partitionBy("corpus", "listing_no").orderBy(F.desc("df"), "term")
+    common_first = Window.partitionBy("listing_no").orderBy(F.desc("df"), "term")
     length = F.sqrt(F.sum(F.pow("weight", 2)).over(common_first))
     in_tail = F.col("length") <= longest_tail
     return pack_vectors(
@@ -87,10 +87,5 @@ def _verify(candidates: DataFrame, vectors: DataFrame) -> DataFrame:
     paired = candidates.join(maps, "listing_no").join(
         maps.toDF("other_listing_no", "other_vector"), "other_listing_no"
     )
-    similarity = _dot(F.col("vector"), F.col("other_vector")).alias("similarity")
+    similarity = dot_product(F.col("vector"), F.col("other_vector")).alias("similarity")
     return paired.select("listing_no", "other_listing_no", similarity)
-
-
-def _dot(left: Column, right: Column) -> Column:
-    products = F.map_values(F.map_zip_with(left, right, lambda _, a, b: F.zeroifnull(a * b)))
-    return F.least(F.aggregate(products, F.lit(0.0), lambda total, p: total + p), F.lit(1.0))

@@ -3,64 +3,113 @@
 from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import chain
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgelens.concurrency import concurrently
 from lodgelens.operators.analyzers import Analyzer
 from lodgelens.operators.catalogue import MIN_COMMENTS, has_comments, searchable_text
-from lodgelens.operators.cosine import best_matches, pack_vectors, with_vectors
+from lodgelens.operators.cosine import rank_matches, with_vectors
 from lodgelens.operators.joins import join_skewed
-from lodgelens.operators.ranking import comparable, largest, top_k
+from lodgelens.operators.ranking import comparable, top_k
 from lodgelens.operators.requests import hand_out, wanting_results
-from lodgelens.operators.tfidf import (
-    LOG2,
-    SMOOTH,
-    Index,
-    Scheme,
-    build_index,
-    unit_weights,
-    with_corpus,
-)
+from lodgelens.operators.telling_terms import pruned_matches
+from lodgelens.operators.tfidf import LOG2, SMOOTH, Index, Scheme, to_unit_length
 from lodgelens.workspace import materialize
 
 # The names under which the site offers the two schemes.
 METHODS = {"Generate Similar": LOG2, "Cosine Similarity": SMOOTH}
 DEFAULT_METHOD = "Generate Similar"
 
-# Every comment threshold has its own corpus. This many are indexed and searched in one pass.
-THRESHOLDS_PER_PASS = 32
+# Every comment threshold has its own corpus, which adds one number to each term and each listing.
+# This many are searched in one pass.
+THRESHOLDS_PER_PASS = 128
 
 ANSWER_SCHEMA = "request_id long, rank int, listing_no long, similarity double"
 
 
-def search(requests: DataFrame, index: Index, analyzer: Analyzer) -> DataFrame:
-    """The best listings for each request, in `ANSWER_SCHEMA`.
-
-    `requests` has a unique `request_id`, `query_text`, the number of results `k` and, if the index
-    has several, the `corpus` to search. Listings that share no term with a query fill its list up,
-    lowest number first.
+class Corpora(NamedTuple):
+    """Nested corpora 0, 1, ... that share one table of `postings` (`listing_no`, `term`, `weight`).
 
-    Each distinct query is searched once, and only the postings of terms that some query uses leave
-    the index.
+    Each of the `listings` has `scales`, and each of the `terms` has `idfs` and `factors`, with one
+    number for every corpus that it is in. There, a term's true weight in a listing is the product
+    of its `weight`, its factor and the listing's scale.
     """
-    text = F.coalesce("query_text", F.lit(""))
-    fingerprint = F.unhex(F.sha2(F.concat_ws(":", "corpus", text), 256))
-    requests = with_corpus(requests).withColumns({"text": text, "query": fingerprint})
-    queries = materialize(requests.groupBy("query", "corpus", "text").agg(F.max("k").alias("k")))
-    max_k = largest(queries, "k")
 
-    asked = unit_weights(analyzer.postings(queries.drop("k")), index.vocabulary, "query")
-    query_vectors = materialize(with_vectors(queries.drop("text"), asked, "query"))
-    asked_terms = query_vectors.select("corpus", F.explode("terms").alias("term")).distinct()
-    reached = join_skewed(index.weights, asked_terms, ["term", "corpus"], "left_semi")
-    fillers = top_k(index.documents, ["corpus"], ["listing_no"], max_k).drop("rank")
-    candidates = reached.unionByName(fillers, allowMissingColumns=True)
-    listing_vectors = materialize(pack_vectors(candidates, "listing_no"))
+    listings: DataFrame
+    terms: DataFrame
+    postings: DataFrame
+
+    @classmethod
+    def of_index(cls, index: Index) -> "Corpora":
+        """The single corpus of an index."""
+        ones = F.array(F.lit(1.0))
+        return cls(
+            index.documents.withColumn("scales", ones),
+            index.vocabulary.select("term", F.array("idf").alias("idfs"), ones.alias("factors")),
+            index.weights.select("listing_no", "term", "weight"),
+        )
+
+    @classmethod
+    def above(cls, thresholds: list[int], marked: DataFrame, scheme: Scheme) -> "Corpora":
+        """One corpus for each of the ascending thresholds on `comments_count`.
+
+        `marked` holds stored term counts, in which a null term marks each listing.
+        """
+        passed = F.filter(F.lit(thresholds), lambda threshold: F.col("comments_count") > threshold)
+        marked = marked.where(has_comments(thresholds[0])).withColumn("level", F.size(passed))
+        documents = marked.where(F.col("term").isNull()).select("listing_no", "level")
+        postings = marked.where(F.col("term").isNotNull())
+        with_terms = postings.select("listing_no", "level").distinct()
+        counted = documents if scheme.counts_empty_documents else with_terms
+        levels = counted.groupBy("level").count().collect()
+        sizes = [sum(n for level, n in levels if level > c) for c in range(len(thresholds))]
+
+        def idf(corpus: Column) -> Column:
+            inside = F.filter("levels", lambda counted: counted["level"] > corpus)["count"]
+            df = F.aggregate(inside, F.lit(0).cast("long"), lambda a, b: a + b)
+            return scheme.idf(df, F.lit(sizes)[corpus])
+
+        own_corpora = F.sequence(F.lit(0), F.col("level") - 1)
+        terms = materialize(
+            postings.groupBy("term", "level")
+            .count()
+            .groupBy("term")
+            .agg(F.collect_list(F.struct("level", "count")), F.max("level"))
+            .toDF("term", "levels", "level")
+            .select("term", F.transform(own_corpora, idf).alias("idfs"))
+        )
+        in_corpora = F.posexplode(F.slice("idfs", 1, F.col("level"))).alias("corpus", "idf")
+        lengths = (
+            join_skewed(postings, terms, "term")
+            .select("listing_no", "tf", in_corpora)
+            .groupBy("listing_no", "corpus")
+            .agg(F.sqrt(F.sum(F.pow(F.col("tf") * F.col("idf"), 2))).alias("length"))
+            .groupBy("listing_no")
+            .agg(F.sort_array(F.collect_list(F.struct("corpus", "length")))["length"])
+            .toDF("listing_no", "lengths")
+        )
+        scales = F.transform(
+            own_corpora, lambda c: F.zeroifnull(F.try_divide(F.lit(1.0), F.get("lengths", c)))
+        )
+        return cls(
+            documents.join(lengths, "listing_no", "left").select(
+                "listing_no", scales.alias("scales")
+            ),
+            terms.withColumn("factors", F.col("idfs")),
+            postings.select("listing_no", "term", F.col("tf").cast("double").alias("weight")),
+        )
 
-    answers = best_matches(query_vectors, listing_vectors, max_k)
-    return hand_out(requests, answers, "query").drop("query")
+
+def search(requests: DataFrame, index: Index, analyzer: Analyzer) -> DataFrame:
+    """The best listings for each request, in `ANSWER_SCHEMA`.
+
+    `requests` has a unique `request_id`, `query_text` and the number of results `k`. Listings that
+    share no term with a query fill its list up, lowest number first.
+    """
+    return _search(requests.withColumn("corpus", F.lit(0)), Corpora.of_index(index), analyzer)
 
 
 def search_with_settings(
@@ -68,38 +117,58 @@ def search_with_settings(
 ) -> DataFrame:
     """Answer distinct requests by their own `search_method`, `min_comments` and `num_results`.
 
-    `listings` are filled and classified, but not yet filtered by their number of comments.
+    `listings` are filled and classified, but not yet filtered by their number of comments. They are
+    analysed once for each method, however many thresholds are asked for.
     """
     defaults = {"search_method": DEFAULT_METHOD, "min_comments": MIN_COMMENTS}
     requests = materialize(wanting_results(requests).fillna(defaults))
+    texts = listings.select("listing_no", "comments_count", searchable_text().alias("text"))
 
     def answer(method: str) -> list[DataFrame]:
         of_method, scheme = requests.where(F.col("search_method") == method), METHODS[method]
-        return [
-            _search_corpora(of_method, listings, thresholds, analyzer_of(scheme), scheme)
-            for thresholds in _pages_of_thresholds(of_method)
-        ]
+        analyzer, marked, answers = analyzer_of(scheme), None, []
+        for thresholds in _pages_of_thresholds(of_method):
+            if marked is None:
+                searchable = texts.where(has_comments(thresholds[0]))
+                marked = materialize(analyzer.postings(searchable, mark_texts=True))
+            corpus = (F.array_position(F.lit(thresholds), F.col("min_comments")) - 1).cast("int")
+            asking = of_method.where(corpus >= 0).withColumn("corpus", corpus)
+            answers.append(_search(asking, Corpora.above(thresholds, marked, scheme), analyzer))
+        return answers
 
     spark = requests.sparkSession
     answers = chain.from_iterable(concurrently(spark, answer, METHODS))
     return reduce(DataFrame.unionByName, answers, spark.createDataFrame([], ANSWER_SCHEMA).limit(0))
 
 
-def _search_corpora(
-    requests: DataFrame,
-    listings: DataFrame,
-    thresholds: list[int],
-    analyzer: Analyzer,
-    scheme: Scheme,
-) -> DataFrame:
-    """Answer the requests that have one of the ascending thresholds, each a corpus of one index."""
-    passed = F.filter(F.lit(thresholds), lambda threshold: F.col("comments_count") > threshold)
-    texts = listings.where(has_comments(thresholds[0])).select(
-        "listing_no", F.size(passed).alias("corpora"), searchable_text().alias("text")
-    )
-    index = build_index(texts, analyzer, scheme, F.sequence(F.lit(0), F.col("corpora") - 1))
-    corpus = (F.array_position(F.lit(thresholds), F.col("min_comments")) - 1).cast("int")
-    return search(requests.where(corpus >= 0).withColumn("corpus", corpus), index, analyzer)
+def _search(requests: DataFrame, corpora: Corpora, analyzer: Analyzer) -> DataFrame:
+    """Answer requests that each name their `corpus`.
+
+    Each distinct query is searched once, and only the postings of terms that some query uses leave
+    the index.
+    """
+    text = F.coalesce("query_text", F.lit(""))
+    fingerprint = F.unhex(F.sha2(F.concat_ws(":", "corpus", text), 256))
+    requests = requests.withColumns({"text": text, "query": fingerprint})
+    queries = materialize(requests.groupBy("query", "corpus", "text").agg(F.max("k").alias("k")))
+    n_queries, max_k = queries.agg(F.count("*"), F.zeroifnull(F.max("k"))).first()
+
+    idf, factor = (F.get(name, F.col("corpus")) for name in ("idfs", "factors"))
+    asked = join_skewed(analyzer.postings(queries.drop("k")), corpora.terms, "term").where(idf > 0)
+    asked = asked.select("query", "term", (F.col("tf") * idf).alias("weight"), factor.alias("by"))
+    asked = to_unit_length(asked, "query").withColumn("weight", F.col("weight") * F.col("by"))
+    query_vectors = materialize(with_vectors(queries.drop("text"), asked, "query"))
+
+    asked_terms = query_vectors.select(F.explode("terms").alias("term")).distinct()
+    reached = join_skewed(corpora.postings, asked_terms, "term", "left_semi")
+    vectors = materialize(with_vectors(corpora.listings, reached, "listing_no"))
+    is_reached = F.size("terms") > 0
+    unreached = vectors.where(~is_reached).withColumn("level", F.size("scales"))
+    fillers = top_k(unreached, ["level"], ["listing_no"], max_k).select(*vectors.columns)
+    eligible = vectors.where(is_reached).union(fillers)
+
+    matches = pruned_matches(query_vectors, eligible, n_queries * vectors.count())
+    return hand_out(requests, rank_matches(matches, max_k), "query").drop("query")
 
 
 def _pages_of_thresholds(requests: DataFrame) -> Iterator[list[int]]:

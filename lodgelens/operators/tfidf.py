@@ -30,11 +30,11 @@ LOG2 = Scheme("log2", lambda df, size: F.log2(size / df), False)
 
 @dataclass(frozen=True)
 class Index:
-    """One or more numbered corpora, each with its own document frequencies.
+    """The weighted terms of a corpus.
 
-    `documents` has `corpus` and the document key. `vocabulary` has `corpus`, `term`, `df`,
-    `occurrences` and `idf`. `weights` has `corpus`, the key, `term`, `tf` and `weight`; each
-    document's weights are positive and of unit length.
+    `documents` has the document key. `vocabulary` has `term`, `df`, `occurrences` and `idf`.
+    `weights` has the key, `term`, `tf` and `weight`; each document's weights are positive and of
+    unit length.
     """
 
     documents: DataFrame
@@ -58,49 +58,26 @@ class Index:
         return Index(*(StoredTable(spark, f"{path}/{name}").replace(t) for name, t in tables))
 
 
-def with_corpus(rows: DataFrame) -> DataFrame:
-    """The rows with a `corpus` column: their own, or else 0, that of an index with one corpus."""
-    return rows if "corpus" in rows.columns else rows.withColumn("corpus", F.lit(0))
-
-
-def build_index(
-    texts: DataFrame, analyzer: Analyzer, scheme: Scheme, corpora: Column | None = None
-) -> Index:
-    """Index `texts`, which has `listing_no` and `text`.
-
-    By default all texts form corpus 0. `corpora` may instead derive, from further columns of
-    `texts`, the array of the corpora that a text belongs to; it is still analysed only once.
-    """
+def build_index(texts: DataFrame, analyzer: Analyzer, scheme: Scheme) -> Index:
+    """Index `texts`, which has `listing_no` and `text`."""
     postings = materialize(analyzer.postings(texts, mark_texts=True))
-    return weigh_postings(postings, scheme, "listing_no", corpora)
+    return weigh_postings(postings, scheme, "listing_no")
 
 
-def weigh_postings(
-    marked: DataFrame, scheme: Scheme, key: str, corpora: Column | None = None
-) -> Index:
+def weigh_postings(marked: DataFrame, scheme: Scheme, key: str) -> Index:
     """Turn stored postings, in which a null term marks each document, into an index."""
-    corpus = (F.lit(0) if corpora is None else F.explode(corpora)).alias("corpus")
-    documents = marked.where(F.col("term").isNull()).select(corpus, key)
-    postings = marked.where(F.col("term").isNotNull()).select(corpus, key, "term", "tf")
-
-    with_terms = postings.select("corpus", key).distinct()
-    counted = documents if scheme.counts_empty_documents else with_terms
-    sizes = dict(counted.groupBy("corpus").count().collect())
-    size_by_corpus = F.lit([sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)])
+    documents = marked.where(F.col("term").isNull()).select(key)
+    postings = marked.where(F.col("term").isNotNull()).select(key, "term", "tf")
+    counted = documents if scheme.counts_empty_documents else postings.select(key).distinct()
     vocabulary = materialize(
-        postings.groupBy("corpus", "term")
+        postings.groupBy("term")
         .agg(F.count("*").alias("df"), F.sum("tf").alias("occurrences"))
-        .withColumn("idf", scheme.idf(F.col("df"), size_by_corpus[F.col("corpus")]))
+        .withColumn("idf", scheme.idf(F.col("df"), F.lit(counted.count())))
     )
-    return Index(documents, vocabulary, unit_weights(postings, vocabulary, key))
-
-
-def unit_weights(postings: DataFrame, vocabulary: DataFrame, key: str) -> DataFrame:
-    """Weigh term counts by `idf` and scale to unit length. Unknown and weightless terms go."""
-    idfs = vocabulary.where(F.col("idf") > 0).select("corpus", "term", "idf")
+    idfs = vocabulary.where(F.col("idf") > 0).select("term", "idf")
     weight = (F.col("tf") * F.col("idf")).alias("weight")
-    known = join_skewed(postings, idfs, ["term", "corpus"])
-    return _to_unit_length(known.select("corpus", key, "term", "tf", weight), key)
+    weights = join_skewed(postings, idfs, "term").select(key, "term", "tf", weight)
+    return Index(documents, vocabulary, to_unit_length(weights, key))
 
 
 def without_common_terms(index: Index, one_in: int) -> Index:
@@ -108,12 +85,13 @@ def without_common_terms(index: Index, one_in: int) -> Index:
     is_common = F.col("df") * one_in > index.documents.count()
     kept = join_skewed(index.weights, index.vocabulary.where(is_common), "term", "left_anti")
     vocabulary = index.vocabulary.where(~is_common)
-    return Index(index.documents, vocabulary, _to_unit_length(kept, "listing_no"))
+    return Index(index.documents, vocabulary, to_unit_length(kept, "listing_no"))
 
 
-def _to_unit_length(weights: DataFrame, key: str) -> DataFrame:
+def to_unit_length(weights: DataFrame, key: str) -> DataFrame:
+    """Scale the `weight` of each key's terms to a vector of length 1."""
     weight = F.col("weight")
-    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("corpus", key)))
+    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(key)))
     return weights.withColumn("weight", weight / length)
 
 

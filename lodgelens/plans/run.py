@@ -21,7 +21,7 @@ from lodgelens.operators.requests import distinct_requests
 from lodgelens.operators.review_words import top_words, word_counts
 from lodgelens.operators.reviews import high_and_low_texts, of_any_hotel
 from lodgelens.operators.segmentation import Segmenter
-from lodgelens.operators.tfidf import LOG2, SMOOTH, Index, Scheme, build_index, with_corpus
+from lodgelens.operators.tfidf import LOG2, SMOOTH, Index, Scheme, build_index
 from lodgelens.sources.store import StoredTable
 from lodgelens.sources.tables import read_table, spread
 from lodgelens.workspace import materialize, new_folder
@@ -111,11 +111,15 @@ class Run:
         """Index the searchable listings."""
         return build_index(self.listing_texts, self.analyzer(scheme), scheme)
 
-    def stored_index(self, scheme: Scheme) -> Index:
-        """The index that a site refresh has left in the output folder."""
+    def stored_index(self, scheme: Scheme, edition: str) -> Index:
+        """The index that the refresh of an edition has left in the output folder."""
         names = ("catalogue_lenient", f"vocabulary_{scheme.name}", f"tfidf_{scheme.name}")
-        catalogue, vocabulary, weights = (with_corpus(self.table(name).read()) for name in names)
-        return Index(catalogue.select("corpus", "listing_no"), vocabulary, weights)
+        catalogue, vocabulary, weights = (self.table(name).read(edition) for name in names)
+        return Index(catalogue.select("listing_no"), vocabulary, weights)
+
+    def neighbours_within(self, listings: DataFrame) -> DataFrame:
+        """The most similar listings of each of `listings`, which form a corpus of their own."""
+        return nearest_listings(build_index(texts_of(listings), self.analyzer(SMOOTH), SMOOTH))
 
     def per_scheme(self, compute: Callable[[Scheme], DataFrame]) -> DataFrame:
         """The rows computed for both schemes, side by side, with a leading `scheme` column."""

@@ -16,8 +16,8 @@ from lodgelens.operators.neighbours import (
     neighbours_of_hotels,
 )
 from lodgelens.operators.pairs import similar_pairs
-from lodgelens.operators.tfidf import LOG2, SMOOTH, build_index, without_common_terms
-from lodgelens.plans.run import Run, texts_of
+from lodgelens.operators.tfidf import LOG2, SMOOTH, without_common_terms
+from lodgelens.plans.run import Run
 from lodgelens.schemas import SHOWN_FACTS
 from lodgelens.workspace import working_space
 
@@ -118,5 +118,4 @@ def hotel_detail_cards_strict(
 def _strict_neighbours(run: Run) -> tuple[DataFrame, DataFrame]:
     """The valid listings with enough comments, and their neighbours among themselves."""
     corpus = run.valid_hotels.where(has_comments())
-    index = build_index(texts_of(corpus), run.analyzer(SMOOTH), SMOOTH)
-    return corpus, nearest_listings(index)
+    return corpus, run.neighbours_within(corpus)

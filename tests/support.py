@@ -7,10 +7,13 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lodgelens.operators import cosine
 from lodgelens.plans import sql
 from lodgelens.schemas import RAW_TABLES, SCORES
 from lodgelens.sources.tables import table_path
@@ -83,6 +86,18 @@ def dicts(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def count_scores(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Accumulator:
+    """Count from now on the pairs of vectors that the tiles score."""
+    scored, products = spark.sparkContext.accumulator(0), cosine.sparse_products
+
+    def counting(queries, listings):
+        scored.add(queries.num_rows * listings.num_rows)
+        return products(queries, listings)
+
+    monkeypatch.setattr(cosine, "sparse_products", counting)
+    return scored
+
+
 class Definitions:
     """The SQL definitions, evaluated by DuckDB over one data folder."""
 

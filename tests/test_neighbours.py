@@ -13,7 +13,7 @@ from lodgelens.operators import cosine, kernels, pairs
 from lodgelens.operators.analyzers import PlainWords
 from lodgelens.operators.neighbours import nearest_listings, nearly_nearest_listings
 from lodgelens.operators.tfidf import SMOOTH, build_index
-from tests.support import assert_same_rows, table, tuples, words
+from tests.support import assert_same_rows, count_scores, table, tuples, words
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +61,14 @@ def test_neighbours_are_exact_across_many_tiles(index, cosines, small_blocks, ke
     assert_same_rows(tuples(found), true_neighbours(cosines, keep_zeros))
 
 
+def test_a_pair_of_listings_is_scored_once(spark, index, small_blocks, monkeypatch):
+    monkeypatch.setattr(cosine, "STRIP_LISTINGS", 1)
+    scored = count_scores(spark, monkeypatch)
+    nearest_listings(index).collect()
+    # Of the 101 copies, only the first six are scored.
+    assert scored.value == 205 * 206 // 2
+
+
 def test_only_known_anchors_are_answered(spark, index, cosines):
     wanted = [*range(250, 300), 9999]
     found = nearest_listings(index, table(spark, "listing_no long", zip(wanted)))

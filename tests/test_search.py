@@ -1,12 +1,13 @@
 import math
+import random
 
 import pytest
 
-from lodgelens.operators import search
+from lodgelens.operators import search, telling_terms
 from lodgelens.operators.analyzers import PlainWords
 from lodgelens.operators.catalogue import filled_listings
 from lodgelens.operators.tfidf import LOG2, SMOOTH, build_index
-from tests.support import assert_same_rows, listing, raw_table, table, tuples, words
+from tests.support import assert_same_rows, count_scores, listing, raw_table, table, tuples, words
 
 
 @pytest.fixture
@@ -63,3 +64,49 @@ def test_thresholds_beyond_one_pass_get_the_same_answers(spark, analyzer, monkey
 
     assert len(at_once) == 5 + 5 + 3 + 1
     assert_same_rows(in_passes, at_once)
+
+
+def test_a_hundred_thresholds_share_one_analysis_and_one_table_of_postings(
+    spark, analyzer, monkeypatch
+):
+    rows = [listing(n, f"aa b{n % 2} c{n % 3}", comments_count=n + 1) for n in range(100)]
+    asked = [{"request_id": n, "query_text": "b1 c2", "min_comments": n} for n in range(100)]
+    analysed, scored = [], []
+    postings, pruned_matches = analyzer.postings, search.pruned_matches
+    monkeypatch.setattr(
+        analyzer, "postings", lambda texts, **how: analysed.append(texts) or postings(texts, **how)
+    )
+    monkeypatch.setattr(
+        search, "pruned_matches", lambda *sides: scored.append(sides[1]) or pruned_matches(*sides)
+    )
+    answers = search.search_with_settings(
+        raw_table(spark, "search_requests", asked),
+        filled_listings(raw_table(spark, "hotels", rows)),
+        lambda _: analyzer,
+    )
+    assert answers.count() == 96 * 5 + 4 + 3 + 2 + 1
+    assert sum("listing_no" in texts.columns for texts in analysed) == 1
+    assert [vectors.count() for vectors in scored] == [100]
+
+
+def test_rare_terms_spare_most_scores_and_change_no_answer(spark, analyzer, monkeypatch):
+    rng = random.Random(2)
+    texts = [
+        f"aa rare{n % 20} " + " ".join(f"w{rng.randrange(6)}" for _ in range(4)) for n in range(200)
+    ]
+    rows = [listing(n, text, comments_count=10 + n % 7) for n, text in enumerate(texts)]
+    listings = filled_listings(raw_table(spark, "hotels", rows))
+    queries = [*(f"rare{n % 20} w{n % 6}" for n in range(40)), "w1 w2", "w1 " * 30 + "rare1", ""]
+    asked = [
+        {"request_id": n, "query_text": text, "min_comments": 9 + n % 3}
+        for n, text in enumerate(queries)
+    ]
+    requests = raw_table(spark, "search_requests", asked)
+    expected = tuples(search.search_with_settings(requests, listings, lambda _: analyzer))
+
+    monkeypatch.setattr(telling_terms, "FEWEST_PAIRS", 0)
+    monkeypatch.setattr(telling_terms, "CANDIDATE_SHARE", 0.05)
+    in_tiles = count_scores(spark, monkeypatch)
+    found = tuples(search.search_with_settings(requests, listings, lambda _: analyzer))
+    assert_same_rows(found, expected)
+    assert 0 < in_tiles.value <= 0.2 * len(queries) * len(texts)
