@@ -4,20 +4,22 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from lodgelens.functions.reviews import DEFAULT_RESULTS
 from lodgelens.jobs import JOBS, run_job
 from lodgelens.operators.catalogue import MIN_COMMENTS
 from lodgelens.operators.search import DEFAULT_METHOD, METHODS
 from lodgelens.plans.site import SiteRefresh
 from lodgelens.schemas import RAW_TABLES
-from lodgelens.serving import Site
+from lodgelens.serving import Insight, Site
 from lodgelens.session import build_session
 from lodgelens.sources.raw_import import EXPORTS, WORD_LISTS, import_exports, import_words
 from lodgelens.sources.store import StoredTable
 from lodgelens.sources.tables import check_columns, table_path
 from lodgelens.workspace import path_exists
 
-SHOWN_ROWS = 500
+SHOWN_ROWS = 1000
 QUESTION_OPTIONS = ("method", "min_comments", "results")
 
 
@@ -27,13 +29,22 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments.handler(arguments)
 
 
+def _session(arguments: argparse.Namespace) -> SparkSession:
+    """A session that works beside its results, unless the cluster names a folder for that."""
+    spark = build_session(arguments.master)
+    if not spark.sparkContext.getCheckpointDir():
+        results = vars(arguments).get("output", arguments.data)
+        spark.sparkContext.setCheckpointDir(f"{results}/_work")
+    return spark
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in JOBS.items():
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    spark, data_dir = build_session(arguments.master), arguments.data
+    spark, data_dir = _session(arguments), arguments.data
     present = [name for name in RAW_TABLES if path_exists(spark, table_path(data_dir, name))]
     check_columns(spark, data_dir, present)
     table = StoredTable(spark, f"{arguments.output}/{arguments.job}")
@@ -45,14 +56,14 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _refresh(arguments: argparse.Namespace) -> None:
-    spark = build_session(arguments.master)
+    spark = _session(arguments)
     refresh = SiteRefresh(spark, arguments.data, arguments.output, arguments.edition)
     refresh.build()
     refresh.summary().show(truncate=False)
 
 
 def _import(arguments: argparse.Namespace) -> None:
-    spark = build_session(arguments.master)
+    spark = _session(arguments)
     if arguments.table in WORD_LISTS:
         import_words(spark, arguments.source, arguments.data, arguments.table)
         return
@@ -65,10 +76,11 @@ def _import(arguments: argparse.Namespace) -> None:
 
 
 def _ask(arguments: argparse.Namespace) -> None:
-    site = Site(build_session(arguments.master), arguments.data, arguments.output)
+    site = Site(_session(arguments), arguments.data, arguments.output)
     options = {name: value for name, value in vars(arguments).items() if name in QUESTION_OPTIONS}
     answer = arguments.question(site, arguments.subject, **options)
-    answer.show(SHOWN_ROWS, truncate=False, vertical=arguments.question is Site.card)
+    for rows in answer if isinstance(answer, Insight) else [answer]:
+        rows.show(SHOWN_ROWS, truncate=False, vertical="hotel_description" in rows.columns)
 
 
 def _positive(text: str) -> int:
@@ -98,7 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", "run a job and store its result", storing, handler=_run)
     run.add_argument("job", choices=JOBS, metavar="job")
     refresh = command("refresh", "build or resume the site's tables", storing, handler=_refresh)
-    refresh.add_argument("--edition", required=True, help="names this rebuild, such as a date")
+    refresh.add_argument("--edition", help="names this rebuild; by default the input files do")
     load = command("import", "make a raw table from CSV or word files", reading, handler=_import)
     load.add_argument("table", choices=[*EXPORTS, *WORD_LISTS])
     load.add_argument("source", help="a file or a folder of files")
@@ -110,10 +122,14 @@ def _parser() -> argparse.ArgumentParser:
     search.add_argument("--min-comments", type=int, default=MIN_COMMENTS)
     for question, purpose, subject, options in (
         (Site.card, "show a hotel's detail view", "hotel_id", storing),
+        (Site.recommended_card, "show a recommended hotel's detail view", "hotel_id", storing),
         (Site.similar, "show a hotel's similar listings", "hotel_id", storing),
         (Site.insight, "report on a hotel", "hotel_name", storing),
         (Site.recommend, "recommend hotels to a guest", "guest_key", ranking),
     ):
         asking = command(question.__name__, purpose, options, handler=_ask, question=question)
         asking.add_argument("subject", metavar=subject)
+    for question, purpose in ((Site.hotel_names, "list hotel names"), (Site.guests, "list guests")):
+        listing = command(question.__name__, purpose, storing, handler=_ask, question=question)
+        listing.add_argument("subject", metavar="prefix", nargs="?", default="")
     return parser

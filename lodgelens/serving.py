@@ -1,5 +1,7 @@
 """Single questions, answered from the tables that `site_refresh` has stored."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from lodgelens.operators.insight import insight_report
 from lodgelens.operators.neighbours import describe_neighbours
 from lodgelens.operators.recommendations import name_hotels, top_hotels
 from lodgelens.operators.requests import wanting_results
+from lodgelens.operators.reviews import PICKLIST_SIZE
 from lodgelens.operators.search import (
     DEFAULT_METHOD,
     METHODS,
@@ -19,14 +22,36 @@ from lodgelens.operators.search import (
     search_with_settings,
 )
 from lodgelens.plans.run import MODEL_TABLE, Run
+from lodgelens.plans.site import TABLES
 from lodgelens.schemas import RAW_TABLES, SHOWN_FACTS
 
 
+class Insight(NamedTuple):
+    """The `head` of a report, with a hotel's facts and description, and the `report` itself."""
+
+    head: DataFrame
+    report: DataFrame
+
+
 class Site:
-    """What a visitor can ask. Every answer comes in the order in which it is shown."""
+    """What a visitor can ask. Every answer comes in the order in which it is shown.
+
+    All stored tables are read as of the last edition that was complete when the site was opened.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str) -> None:
         self._run = Run(spark, data_dir, output_dir)
+        self.edition = self._run.table(TABLES[-1]).last_label()
+        if self.edition is None:
+            raise FileNotFoundError(f"No refresh has been completed in {output_dir}")
+
+    def hotel_names(self, prefix: str = "", results: int = PICKLIST_SIZE) -> DataFrame:
+        """The first hotel names that begin with `prefix`, to choose from for `insight`."""
+        return self._picklist("hotel_overview", "hotel_name", prefix, results)
+
+    def guests(self, prefix: str = "", results: int = PICKLIST_SIZE) -> DataFrame:
+        """The first guest keys that begin with `prefix`, to choose from for `recommend`."""
+        return self._picklist("guest_directory", "guest_key", prefix.lower(), results)
 
     def search(
         self,
@@ -45,7 +70,7 @@ class Site:
         )
         if min_comments == MIN_COMMENTS:
             listings = self._stored("catalogue_lenient")
-            index = run.stored_index(scheme)
+            index = run.stored_index(scheme, self.edition)
             answers = search(wanting_results(request), index, run.analyzer(scheme))
         else:
             listings = filled_listings(run.hotels)
@@ -55,11 +80,11 @@ class Site:
 
     def card(self, hotel_id: str) -> DataFrame:
         """The detail view of each searchable listing of a hotel."""
-        of_hotel = F.col("hotel_id") == hotel_id
-        listings = self._stored("catalogue_lenient").where(of_hotel)
-        neighbours = self._stored("similar_hotels").join(listings, "listing_no", "left_semi")
-        cards = detail_cards(listings, self._run.reviews.where(of_hotel), neighbours)
-        return cards.orderBy("listing_no")
+        return self._cards(hotel_id, "catalogue_lenient", "similar_hotels")
+
+    def recommended_card(self, hotel_id: str) -> DataFrame:
+        """The detail view behind a recommendation, also for a hotel with too few comments."""
+        return self._cards(hotel_id, "catalogue_strict", "similar_hotels_strict")
 
     def similar(self, hotel_id: str) -> DataFrame:
         """The listings most similar to a hotel; none if it isn't searchable."""
@@ -69,24 +94,39 @@ class Site:
         neighbours = self._stored("similar_hotels").join(anchor, "listing_no", "left_semi")
         return describe_neighbours(neighbours, catalogue, *SHOWN_FACTS).orderBy("rank")
 
-    def insight(self, hotel_name: str) -> DataFrame:
-        """The whole report on the hotel of this name."""
+    def insight(self, hotel_name: str) -> Insight:
+        """The whole report on the hotel of this name; both parts are empty for an unknown one."""
+        head = self._stored("hotel_overview").where(F.col("hotel_name") == hotel_name)
+        # With the keys as literals, each scan can skip the row groups of other hotels.
+        listing_no, hotel_id = head.select("listing_no", "hotel_id").first() or (None, None)
+        of_hotel = F.col("hotel_id") == hotel_id
         report = insight_report(
-            self._run.hotels.where(F.col("hotel_name") == hotel_name),
-            aspects=self._stored("hotel_vs_all"),
-            counts=self._stored("review_breakdowns"),
-            months=self._stored("monthly_trend"),
-            words=self._stored("top_words_high_low"),
+            head,
+            aspects=self._stored("hotel_vs_all").where(F.col("listing_no") == listing_no),
+            counts=self._stored("review_breakdowns").where(of_hotel),
+            months=self._stored("monthly_trend").where(of_hotel),
+            words=self._stored("top_words_high_low").where(of_hotel),
         )
         largest_first = F.when(F.col("section") != "month", F.col("amount")).desc()
-        return report.orderBy("section", largest_first, "label")
+        return Insight(head, report.orderBy("section", largest_first, "label"))
 
     def recommend(self, guest_key: str, results: int = DEFAULT_RESULTS) -> DataFrame:
         """The hotels that the rating model expects a guest to like; none for an unknown guest."""
-        model = RatingModel.load(self._run.spark, self._run.path(MODEL_TABLE))
+        model = RatingModel(self._stored(MODEL_TABLE))
         guest = model.guests.where(F.col("guest_key") == guest_key)
         best = top_hotels(guest, model.hotels, results)
         return name_hotels(best, self._stored("catalogue_strict")).orderBy("rank")
 
+    def _cards(self, hotel_id: str, catalogue: str, neighbours: str) -> DataFrame:
+        of_hotel = F.col("hotel_id") == hotel_id
+        listings = self._stored(catalogue).where(of_hotel)
+        similar = self._stored(neighbours).join(listings, "listing_no", "left_semi")
+        cards = detail_cards(listings, self._run.reviews.where(of_hotel), similar)
+        return cards.orderBy("listing_no")
+
+    def _picklist(self, table: str, column: str, prefix: str, results: int) -> DataFrame:
+        matching = self._stored(table).where(F.col(column).startswith(prefix))
+        return matching.select(column).orderBy(column).limit(results)
+
     def _stored(self, name: str) -> DataFrame:
-        return self._run.table(name).read()
+        return self._run.table(name).read(self.edition)

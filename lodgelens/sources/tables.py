@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodgelens.schemas import RAW_TABLES
 
@@ -38,6 +39,14 @@ def check_columns(spark: SparkSession, data_dir: str, names: Iterable[str]) -> N
         raise ValueError("Unexpected input columns: " + "; ".join(problems))
 
 
+def files_digest(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str:
+    """A short digest of the names, sizes and times of the files of some raw tables."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    listed = files.load([table_path(data_dir, name) for name in names])
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return listed.agg(F.lower(F.hex(F.zeroifnull(digest)))).first()[0]
+
+
 def spread(table: DataFrame, key: str) -> DataFrame:
     """Share a table among all cores before costly text work, if its scan has too few splits.
 

@@ -4,13 +4,13 @@ import pytest
 
 from lodgelens.cli import main
 from lodgelens.jobs import JOBS
-from lodgelens.plans.site import SUBJECTS, SiteRefresh
+from lodgelens.plans.site import TABLES, SiteRefresh
 from lodgelens.serving import Site
 from lodgelens.sources.csv_files import HOTEL_EXPORT
 from lodgelens.sources.store import StoredTable
 from lodgelens.sources.tables import check_columns, read_table
 from tests.awkward import awkward_tables
-from tests.support import Definitions, assert_same_rows, dicts, tuples, write_raw_tables
+from tests.support import Definitions, assert_same_rows, dicts, listing, tuples, write_raw_tables
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +49,7 @@ def command(spark, monkeypatch, capsys):
 
 
 def test_a_refresh_resumes_with_the_first_unfinished_table(runs):
-    names = list(SUBJECTS)
+    names = list(TABLES)
     assert runs == [names[:3], names[2:], []]
 
 
@@ -58,6 +58,24 @@ def test_a_new_edition_builds_again(spark, data_dir, output, runs):
     assert refresh.build(until="catalogue_lenient") == ["catalogue_lenient"]
 
 
+def test_changed_input_is_built_anew_and_unchanged_input_is_not(spark, tmp_path):
+    def build() -> list[str]:
+        refresh = SiteRefresh(spark, str(tmp_path / "data"), str(tmp_path / "site"))
+        return refresh.build(until="catalogue_lenient")
+
+    for count in (1, 2):
+        write_raw_tables(tmp_path / "data", hotels=[listing(n) for n in range(count)])
+        assert (build(), build()) == (["catalogue_lenient"], [])
+        assert StoredTable(spark, f"{tmp_path}/site/catalogue_lenient").read().count() == count
+
+
+def test_readers_stay_on_the_last_complete_edition(spark, data_dir, output, runs, tmp_path):
+    other_data = write_raw_tables(tmp_path, hotels=[listing(999)])
+    SiteRefresh(spark, other_data, str(output), "stopped").build(until="catalogue_lenient")
+    site = Site(spark, data_dir, str(output))
+    assert site.edition == "monday" and not site.card("h1").isEmpty()
+
+
 def test_wrong_input_columns_are_named(spark, data_dir, tmp_path):
     hotels = read_table(spark, data_dir, "hotels")
     changed = hotels.drop("service").withColumn("comments_count", hotels["hotel_id"])
@@ -103,13 +121,40 @@ def test_a_single_card_equals_the_batch_card(site, data_dir):
 def test_a_single_report_equals_the_batch_report(site, data_dir):
     report = Definitions(data_dir)["hotel_insight_report"]
     expected = [row for row in report if row["hotel_name"] == "Hotel 1"]
-    assert_same_rows(dicts(site.insight("Hotel 1")), expected)
+    head, found = site.insight("Hotel 1")
+    assert_same_rows(dicts(found), expected)
+    overviews = Definitions(data_dir)["hotel_overview"]
+    assert_same_rows(dicts(head), [row for row in overviews if row["hotel_name"] == "Hotel 1"])
+
+
+def test_a_single_report_filters_by_the_hotel_in_its_scans(site, configure, capsys):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    site.insight("Hotel 1").report.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("EqualTo(hotel_id,h1)") == 3 and "EqualTo(listing_no,1)" in plan
+
+
+def test_a_recommended_hotel_with_few_comments_has_a_card(site, data_dir):
+    cards = Definitions(data_dir)["hotel_detail_cards_strict"]
+    assert site.card("h33").isEmpty()
+    for hotel_id in ("h33", "h16"):
+        expected = [row for row in cards if row["hotel_id"] == hotel_id]
+        assert expected
+        assert_same_rows(dicts(site.recommended_card(hotel_id)), expected)
+
+
+def test_the_pick_lists_lead_to_answers(site, data_dir):
+    defined = Definitions(data_dir)
+    names = sorted((row["hotel_name"],) for row in defined["hotel_name_directory"])
+    assert tuples(site.hotel_names()) == names
+    assert tuples(site.guests()) == sorted((row["guest_key"],) for row in defined["guest_picklist"])
+    assert ("guest 1_xứ lạ_solo",) in tuples(site.guests("Guest 1_"))
 
 
 def test_unknown_hotels_and_guests_get_empty_answers(site):
     assert tuples(site.similar("h16"), "similar_listing_no") == [(n,) for n in range(17, 22)]
     assert site.similar("unknown").isEmpty()
-    assert site.insight("unknown").isEmpty()
+    assert all(part.isEmpty() for part in site.insight("unknown"))
     assert site.recommend("unknown").isEmpty()
 
 
