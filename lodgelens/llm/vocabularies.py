@@ -6,6 +6,7 @@ Ids travel *packed*: as one binary value of little-endian unsigned 32-bit intege
 
 import json
 import os
+import re
 import struct
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -35,6 +36,9 @@ _LOCAL_NORMALIZERS = (
 )
 _BLANKS = [chr(code).encode() for code in range(0x3001) if chr(code).isspace()]
 _PIECE_SPACE = "▁"
+# Cutting these marks off their words leaves far fewer different pieces.
+_MARKS = ".,"
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -66,7 +70,10 @@ def token_bytes(tokens: Sequence[str]) -> list[bytes]:
 
 
 def cut_before(texts: pa.Array, openers: bytes) -> Words:
-    """Cut texts before each of the ASCII `openers` that doesn't follow white space."""
+    """Cut texts before each of the ASCII `openers` that doesn't follow white space.
+
+    An opener that is a punctuation mark must moreover follow an ASCII letter.
+    """
     data, offsets = to_buffer(texts)
     is_opener = bytes(byte in openers for byte in range(256))
     is_cut = np.frombuffer(data.translate(is_opener) + b"\0", bool).copy()
@@ -75,13 +82,15 @@ def cut_before(texts: pa.Array, openers: bytes) -> Words:
     for width in (1, 2, 3):
         blanks = [int.from_bytes(blank) for blank in _BLANKS if len(blank) == width]
         is_cut[places[np.isin(preceding & (256**width - 1), blanks)]] = False
+    is_mark = np.frombuffer(data, np.uint8)[places] > ord(" ")
+    is_cut[places[is_mark & ~_IS_ASCII_LETTER[preceding & 255]]] = False
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return Words(from_buffer(data, cuts, pa.string()), np.searchsorted(cuts, offsets), cuts[:-1])
 
 
 def safe_openers(config: dict) -> bytes:
-    """The white space at which a `.json` tokenizer always ends a token; none if that is unknown."""
+    """The openers at which a `.json` tokenizer always ends a token; none if that is unknown."""
 
     def steps(stage: dict | None, members: str) -> list[dict]:
         return stage.get(members, [stage]) if stage else []
@@ -97,11 +106,11 @@ def safe_openers(config: dict) -> bytes:
         and any(step.get("use_regex") or splits_words(step) for step in splitters[:1])
         and not any(step["add_prefix_space"] for step in byte_level)
         and not any(
-            token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
+            token["lstrip"] or token["rstrip"] or re.search(rf"[\s{_MARKS}]", token["content"])
             for token in config["added_tokens"]
         )
     )
-    return b" \t\n\r" if safe else b""
+    return f" \t\n\r{_MARKS}".encode() if safe else b""
 
 
 class PieceMemo:
@@ -174,8 +183,14 @@ class PieceTokenizer:
         # these bytes spell normalizer_spec {precompiled_charsmap: "", add_dummy_prefix: false,
         # remove_extra_whitespaces: false}.
         self.merger = SentencePieceProcessor(model_proto=model + b"\x1a\x06\x12\0\x18\0\x20\0")
-        spans_words = any(" " in token.lstrip(" ") for token in self.vocabulary_strings())
-        self.openers = b"" if spans_words else b" "
+        # No merge crosses a place that no token of the vocabulary spans.
+        tokens = self.vocabulary_strings()
+        spanning = {" ": "[^ ] "} | {mark: f"[A-Za-z][{mark}]" for mark in _MARKS}
+        self.openers = bytes(
+            ord(opener)
+            for opener, pattern in spanning.items()
+            if opener in tokens and not any(map(re.compile(pattern).search, tokens))
+        )
 
     def cut(self, texts: pa.Array) -> Words:
         """The normalized pieces of the texts that can be encoded one by one."""

@@ -17,7 +17,9 @@ from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, awkward_documents, physical_p
 from tests.support import dicts, tuples
 
 PIECES = "piece_bpe_32k.model"
-FRAGMENTS = st.sampled_from([" ", "  ", "▁", "\n", "\r", "\u00a0", "the", " the", "7", ";", "<s>"])
+FRAGMENTS = st.sampled_from(
+    ["7", ";", " ", "  ", "▁", "\n", "\r", "\u00a0", "the", " the", ".", ",", "<s>"]
+)
 
 
 @cache
