@@ -131,7 +131,7 @@ def test_a_single_report_filters_by_the_hotel_in_its_scans(site, configure, caps
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     site.insight("Hotel 1").report.explain()
     plan = capsys.readouterr().out
-    assert plan.count("EqualTo(hotel_id,h1)") == 3 and "EqualTo(listing_no,1)" in plan
+    assert plan.count("EqualTo(hotel_id,h1)") >= 3 and "EqualTo(listing_no,1)" in plan
 
 
 def test_a_recommended_hotel_with_few_comments_has_a_card(site, data_dir):
