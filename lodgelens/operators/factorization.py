@@ -29,7 +29,7 @@ SMALLEST_BLOCK = 25_000
 
 # No id fills more than about this share of a block; a hotter one is spread over several.
 _SHARE_OF_BLOCK = 1 / 4
-_ITERATIONS_PER_PLAN = 3
+_ITERATIONS_PER_PLAN = 4
 
 
 @dataclass(frozen=True)
