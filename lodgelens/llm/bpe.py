@@ -48,6 +48,19 @@ class TextEncoder:
         tokenizer = Tokenizer.from_file(tokenizer_path)
         config = json.loads(tokenizer.to_str())
         _require_plain_byte_level(config)
+        self.openers = safe_openers(config)
+        # Nothing refers back to the memo, so a worker frees it as soon as it drops the encoder.
+        self.memo = PieceMemo(_PieceEncoder(tokenizer, config))
+
+    def encode(self, texts: pa.Array) -> pa.BinaryArray:
+        """The packed ids of each text."""
+        return encode_pieces(cut_before(texts, self.openers), self.memo)
+
+
+class _PieceEncoder:
+    """Finds the special tokens and the words of each piece of text, and packs their ids."""
+
+    def __init__(self, tokenizer: Tokenizer, config: dict) -> None:
         model = config["model"]
         self.normalizer, self.splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
         self.words = BacktrackingEncoder(
@@ -56,14 +69,8 @@ class TextEncoder:
         self.special_ids = {token["content"]: token["id"] for token in config["added_tokens"]}
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         self.specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self.openers = safe_openers(config)
-        self.memo = PieceMemo(self._encode_pieces)
 
-    def encode(self, texts: pa.Array) -> pa.BinaryArray:
-        """The packed ids of each text."""
-        return encode_pieces(cut_before(texts, self.openers), self.memo)
-
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+    def __call__(self, pieces: list[str]) -> list[bytes]:
         normalize = self.normalizer.normalize_str if self.normalizer is not None else str
         split, encode_word = self.splitter.pre_tokenize_str, self.words.encode
         packed = []
@@ -160,3 +167,22 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
         lambda ids: struct_of(decoded=decoder.value.decode(ids)), "decoded string"
     )
     return with_fields(encoded, decode(F.col("ids")))
+
+
+def round_trip(documents: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Add the packed `ids`, `n_tokens` and `decoded`, as `encode_texts` and `decode_ids` would.
+
+    Calling the two in turn gives every task two Python workers, which swap roles between tasks and
+    lose their remembered words each time. Here one worker does both.
+    """
+    coders = TextEncoder(tokenizer_path), TextDecoder(tokenizer_path)
+    shared = share(documents.sparkSession, coders)
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        encoder, decoder = shared.value
+        ids = encoder.encode(texts)
+        n_tokens = pc.binary_length(ids).to_numpy().astype(np.int64) // PACKED_ID.itemsize
+        return struct_of(ids=ids, n_tokens=n_tokens, decoded=decoder.decode(ids))
+
+    returns = "ids binary, n_tokens long, decoded string"
+    return with_fields(documents, batch_function(there_and_back, returns)(whole_text()))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelens.llm.bpe import decode_ids, encode_texts
+from lodgelens.llm.bpe import round_trip
 from lodgelens.llm.columns import attach
 from lodgelens.llm.decontamination import decontaminate
 from lodgelens.llm.licence_templates import BASE_PHRASES, NOTICES
@@ -131,7 +131,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_and_decode(documents: DataFrame) -> DataFrame:
     """Each document's packed `ids`, with digests of them and of the text that they decode to."""
     tokenizer = tokenizer_file(ENCODING_TOKENIZER)
-    return decode_ids(encode_texts(documents, tokenizer, packed=True), tokenizer).select(
+    return round_trip(documents, tokenizer).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -1,4 +1,5 @@
 import random
+import weakref
 from functools import cache
 from hashlib import sha256
 from itertools import pairwise
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 
 from lodgelens.llm import jobs, vocabularies
 from lodgelens.llm.backtracking import BacktrackingEncoder
-from lodgelens.llm.bpe import TextDecoder, TextEncoder, decode_ids, encode_texts
+from lodgelens.llm.bpe import TextDecoder, TextEncoder, decode_ids, encode_texts, round_trip
 from lodgelens.llm.vocabularies import PieceMemo, pack, tokenizer_file
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, awkward_documents, physical_plan, sample_texts
 from tests.support import dicts, table, tuples
@@ -91,6 +92,25 @@ def test_awkward_rows_make_the_round_trip_without_a_shuffle(spark):
     assert decode_ids(encode_texts(rows.limit(0), path), path).collect() == []
 
 
+def test_one_python_pass_equals_encoding_and_then_decoding(spark):
+    path = tokenizer_file(WORD_BPE)
+    rows = awkward_documents(spark, [LONG_TEXT, *ODD_TEXTS], "IDS", "n_tokens", "decoded")
+    result = round_trip(rows, path)
+    in_turn = decode_ids(encode_texts(rows, path, packed=True), path)
+    assert physical_plan(result).count("ArrowEvalPython") == 1
+    assert result.dtypes == in_turn.dtypes
+    assert result.collect() == in_turn.collect()
+    assert round_trip(rows.limit(0), path).collect() == []
+
+
+def test_a_dropped_encoder_frees_its_memo_without_the_cycle_collector():
+    encoder = TextEncoder(tokenizer_file(WORD_BPE))
+    encoder.encode(pa.array(["some words"]))
+    memo = weakref.ref(encoder.memo)
+    del encoder
+    assert memo() is None
+
+
 def test_decoding_skips_null_and_unknown_ids(spark):
     lists = [(0, None), (1, []), (2, [None, 64, -1, 10**9, 65]), (3, [127])]
     decoded = decode_ids(table(spark, "n long, ids array<int>", lists), tokenizer_file(BYTE_BPE))
