@@ -60,25 +60,36 @@ def drop_near_duplicates(
 
     The smallest `doc_id` stays, and a null id only if the group has no other. Ties are settled by
     a hash of the text and then by the other columns, so the choice is the same on every run.
+
+    Groups are settled on keys alone. A text is shuffled at most once, to meet its key, unless it
+    stays and several rows hold both it and its id.
     """
     document = F.col("document")
+    precedence = F.struct(document["doc_id"].isNull(), document)
     chosen = materialize(
         _members(documents, shingle_words, max_distance)
+        .groupBy("component", "document")
+        .count()
         .groupBy("component")
-        .agg(F.min_by(document, F.struct(document["doc_id"].isNull(), document)).alias("document"))
-        .select("document")
+        .agg(F.min_by(F.struct("document", "count"), precedence).alias("first"))
+        .select("first.*")
     )
     key = spare_name(documents)
     keyed = documents.withColumn(key, document_key())
-    rank = spare_name(keyed)
-    other_columns = [f"`{name.replace('`', '``')}`" for name in documents.drop("text").columns]
+    single = join_skewed(keyed, chosen.where("count = 1").select(document.alias(key)), key)
+    repeated = materialize(chosen.where("count > 1").select(document.alias(key)))
+    if repeated.isEmpty():
+        return single.drop(key)
+    return single.union(_one_row_per(key, join_skewed(keyed, repeated, key))).drop(key)
+
+
+def _one_row_per(key: str, rows: DataFrame) -> DataFrame:
+    """The first row by the columns other than `text`. Each task passes on only its own first."""
+    rank = spare_name(rows)
+    other_columns = [f"`{name.replace('`', '``')}`" for name in rows.drop(key, "text").columns]
     among_repeats = Window.partitionBy(key).orderBy(F.to_json(F.struct(*other_columns)))
-    return (
-        keyed.withColumn(rank, F.row_number().over(among_repeats))
-        .where(F.col(rank) == 1)
-        .join(chosen.toDF(key), key, "left_semi")
-        .drop(key, rank)
-    )
+    ranked = rows.withColumn(rank, F.row_number().over(among_repeats))
+    return ranked.where(F.col(rank) == 1).drop(rank)
 
 
 def _members(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

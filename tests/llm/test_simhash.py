@@ -7,7 +7,15 @@ from xxhash import xxh64_intdigest
 
 from lodgelens.llm import hamming, jobs
 from lodgelens.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, awkward_documents, prose, sample_texts
+from tests.llm.corpus import (
+    LONG_TEXT,
+    ODD_TEXTS,
+    awkward_documents,
+    documents,
+    physical_plan,
+    prose,
+    sample_texts,
+)
 from tests.support import table, tuples
 
 
@@ -85,6 +93,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert near_duplicate_groups(rows.limit(0)).collect() == []
 
 
+def test_texts_stay_in_place_where_no_kept_row_is_repeated(spark):
+    kept = drop_near_duplicates(documents(spark, ["a b", "A  B", prose(3, 80)]))
+    assert "hashpartitioning" not in physical_plan(kept)
+    assert tuples(kept, "doc_id") == [(0,), (2,)]
+
+
 def test_the_job_has_the_groups_of_brute_force(spark, sample_data):
     found = jobs.simhash_groups(spark, str(sample_data / "sf0.001"))
     expected = expected_groups(sample_texts(sample_data / "sf0.001"))
