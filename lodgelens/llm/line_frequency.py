@@ -2,14 +2,32 @@
 
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from lodgelens.llm.columns import attach, document_key, let, whole_text
-from lodgelens.llm.text_signals import with_text_signals
+from xxhash import xxh64_intdigest
+
+from lodgelens.llm.batches import (
+    batch_function,
+    lists_of,
+    offsets_of,
+    owners_of,
+    share,
+    struct_of,
+    to_list,
+)
+from lodgelens.llm.columns import attach, document_key, let, whole_text, with_fields
+from lodgelens.llm.text_signals import SIGNALS, signals_of, with_text_signals
 from lodgelens.operators.joins import join_skewed
 from lodgelens.workspace import materialize
 
+# Up to so many boilerplate lines are broadcast, at 8 bytes each. More are joined to the documents.
+BROADCAST_LINES = 1 << 22
+
+_BLANKS_WITHIN_LINES = b" \t\v\f\r"
+
 
 class QualityRules(NamedTuple):
     """The limits of `apply_quality_rules`.
@@ -34,7 +52,8 @@ def apply_quality_rules(
 
     Adds the columns of `with_text_signals`, `removed_lines` (their numbers, from 0),
     `removed_chars`, `clean_text`, `base_failed`, `depleted` and `kept` (neither of the two), in
-    place of any columns of these names. Unless `clean_text` or `text` is used, no text is shuffled.
+    place of any columns of these names. Texts are shuffled only if there are more than
+    `BROADCAST_LINES` boilerplate lines and `clean_text` or `text` is used; the result is the same.
 
     Lines are compared without white space and case, and with every number as 0. Documents count as
     distinct if their texts differ, so a line counts once however often a document has it, and
@@ -43,26 +62,12 @@ def apply_quality_rules(
     empty text has no lines and fails the base rules. Texts of any length are judged whole. Every
     row gives one row.
     """
-    key = document_key(host)
-    lines = materialize(_hashed_lines(documents, key, host))
-    removals = (
-        join_skewed(lines, materialize(_boilerplate(lines, rules)), "line")
-        .groupBy("document")
-        .agg(F.sort_array(F.collect_set(F.struct("line_no", "chars"))).alias("lines"))
-        .select(
-            "document",
-            F.col("lines.line_no").alias("removed_lines"),
-            F.aggregate("lines.chars", F.lit(0).cast("long"), lambda a, b: a + b).alias(
-                "removed_chars"
-            ),
-        )
-    )
-    measured = attach(with_text_signals(documents), materialize(removals), key).withColumns(
-        {
-            "removed_lines": F.coalesce("removed_lines", F.array()),
-            "removed_chars": F.coalesce("removed_chars", F.lit(0)),
-        }
-    )
+    lines = materialize(_hashed_lines(documents, host))
+    boilerplate = materialize(_boilerplate(lines, rules))
+    if boilerplate.count() <= BROADCAST_LINES:
+        measured = _measured_by_lookup(documents, host, boilerplate)
+    else:
+        measured = _measured_by_join(documents, host, join_skewed(lines, boilerplate, "line"))
     too_short = F.col("n_words") < rules.min_words
     repetitive = F.col("n_repeat_words") > rules.repeat_share * F.col("n_words")
     depleted = F.col("removed_chars") > rules.removed_share * F.col("word_chars")
@@ -76,18 +81,34 @@ def apply_quality_rules(
     )
 
 
-def _hashed_lines(documents: DataFrame, key: Column, host: str) -> DataFrame:
-    """One row for each line with a word. `line` is a hash of its host and its normalised text."""
-    lines = documents.select(
-        key,
-        F.xxhash64(host).alias("host"),
-        F.posexplode(F.split(whole_text(), "\n")).alias("line_no", "line"),
+def _hashed_lines(documents: DataFrame, host: str) -> DataFrame:
+    """One row for each of the `_lines_of` each `document`, with a hash of its `host`."""
+    split = batch_function(_lines_of, "array<struct<line_no: int, chars: int, line: long>>")
+    host_hash = F.xxhash64(host)
+    # The key comes first: beside the generator, it would hash the whole text again for every line.
+    keyed = documents.select(document_key(host), host_hash, split(whole_text(), host_hash))
+    keyed = keyed.toDF("document", "host", "lines")
+    # An inner generator would make the planner split every text twice, once for a filter.
+    return keyed.select("document", "host", F.inline_outer("lines")).where("line IS NOT NULL")
+
+
+def _lines_of(texts: pa.Array, host_hashes: pa.Array) -> pa.ListArray:
+    """Each text's lines with a word. `line` is a hash of the host and the normalised line."""
+    encoded = to_list(texts.cast(pa.binary()))
+    squeezed = [text.translate(None, _BLANKS_WITHIN_LINES) for text in encoded]
+    split = pc.split_pattern(pa.array(squeezed, pa.string()), "\n")
+    offsets, chars = split.offsets.to_numpy(), pc.utf8_length(split.values).to_numpy()
+    filled = np.flatnonzero(chars)
+    owners = owners_of(offsets)[filled]
+    normalised = pc.replace_substring_regex(pc.utf8_lower(split.values.take(filled)), "[0-9]+", "0")
+    seeds = host_hashes.to_numpy().view(np.uint64)[owners].tolist()
+    hashes = map(xxh64_intdigest, to_list(normalised.cast(pa.binary())), seeds)
+    lines = struct_of(
+        line_no=(filled - offsets[owners]).astype(np.int32),
+        chars=chars[filled],
+        line=np.fromiter(hashes, np.uint64, len(filled)).view(np.int64),
     )
-    # Spaces are many, and much cheaper to drop without a regular expression.
-    squeezed = F.regexp_replace(F.replace("line", F.lit(" ")), r"[\x09-\x0D]+", "")
-    lines = lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("line", squeezed)
-    normalised = F.regexp_replace(F.lower("line"), "[0-9]+", "0")
-    return lines.withColumns({"chars": F.length("line"), "line": F.xxhash64("host", normalised)})
+    return lists_of(lines, np.searchsorted(filled, offsets))
 
 
 def _boilerplate(lines: DataFrame, rules: QualityRules) -> DataFrame:
@@ -105,6 +126,42 @@ def _boilerplate(lines: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
+def _measured_by_lookup(documents: DataFrame, host: str, boilerplate: DataFrame) -> DataFrame:
+    """Add the signals and the removals in one pass, which hashes the lines again where they lie."""
+    known = share(documents.sparkSession, np.sort(boilerplate.toArrow()["line"].to_numpy()))
+
+    def measure(texts: pa.Array, host_hashes: pa.Array) -> pa.StructArray:
+        lines = _lines_of(texts, host_hashes)
+        numbers, chars, hashes = (field.to_numpy() for field in lines.values.flatten())
+        removed = known.value.searchsorted(hashes, "right") > known.value.searchsorted(hashes)
+        bounds = offsets_of(removed)[lines.offsets.to_numpy()]
+        return struct_of(
+            **signals_of(texts),
+            removed_lines=lists_of(numbers[removed], bounds),
+            removed_chars=np.diff(offsets_of(chars[removed])[bounds]),
+        )
+
+    returns = f"{SIGNALS}, removed_lines array<int>, removed_chars long"
+    return with_fields(documents, batch_function(measure, returns)(whole_text(), F.xxhash64(host)))
+
+
+def _measured_by_join(documents: DataFrame, host: str, removed: DataFrame) -> DataFrame:
+    """Add the signals, and the removals from the `removed` rows of `_hashed_lines`."""
+    chars = F.aggregate("lines.chars", F.lit(0).cast("long"), lambda a, b: a + b)
+    removals = materialize(
+        removed.groupBy("document")
+        .agg(F.sort_array(F.collect_set(F.struct("line_no", "chars"))).alias("lines"))
+        .select("document", "lines.line_no", chars)
+        .toDF("document", "removed_lines", "removed_chars")
+    )
+    return attach(with_text_signals(documents), removals, document_key(host)).withColumns(
+        {
+            "removed_lines": F.coalesce("removed_lines", F.array()),
+            "removed_chars": F.coalesce("removed_chars", F.lit(0)),
+        }
+    )
+
+
 def _without_lines(text: Column, numbers: Column) -> Column:
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)

@@ -12,6 +12,8 @@ from lodgelens.llm.words import WHITE_SPACE, Words, split_words
 # Characters that are rare in prose and common in markup and spam.
 SYMBOLS = b"#*$%&|<>"
 
+SIGNALS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+
 
 def with_text_signals(documents: DataFrame) -> DataFrame:
     """Add five counts of each whole `text`, all 0 for a null or empty one.
@@ -20,23 +22,21 @@ def with_text_signals(documents: DataFrame) -> DataFrame:
     points, and `n_symbols` the `SYMBOLS`. `n_dup_lines` counts the lines with a word that equal an
     earlier line, and `n_repeat_words` the words inside any three words that the text has twice.
     """
-    measure = batch_function(
-        _measure,
-        "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long",
-    )
+    measure = batch_function(lambda texts: struct_of(**signals_of(texts)), SIGNALS)
     return with_fields(documents, measure(whole_text()))
 
 
-def _measure(texts: pa.Array) -> pa.StructArray:
+def signals_of(texts: pa.Array) -> dict[str, np.ndarray]:
+    """The `SIGNALS` of a slice of texts, by name."""
     words = split_words(texts, WHITE_SPACE)
     encoded = to_list(texts.cast(pa.binary()))
-    return struct_of(
-        n_words=words.counts(),
-        word_chars=np.diff(offsets_of(pc.utf8_length(words.values).to_numpy())[words.bounds]),
-        n_symbols=np.array([len(text) - len(text.translate(None, SYMBOLS)) for text in encoded]),
-        n_dup_lines=np.array([_repeated_lines(text) for text in encoded]),
-        n_repeat_words=_repeated_words(words),
-    )
+    return {
+        "n_words": words.counts(),
+        "word_chars": np.diff(offsets_of(pc.utf8_length(words.values).to_numpy())[words.bounds]),
+        "n_symbols": np.array([len(text) - len(text.translate(None, SYMBOLS)) for text in encoded]),
+        "n_dup_lines": np.array([_repeated_lines(text) for text in encoded]),
+        "n_repeat_words": _repeated_words(words),
+    }
 
 
 def _repeated_lines(text: bytes) -> int:

@@ -1,4 +1,6 @@
-from lodgelens.llm import jobs, sql
+import pytest
+
+from lodgelens.llm import jobs, line_frequency, sql
 from lodgelens.llm.line_frequency import QualityRules, apply_quality_rules
 from lodgelens.llm.text_signals import with_text_signals
 from tests.llm.corpus import (
@@ -7,12 +9,19 @@ from tests.llm.corpus import (
     awkward_documents,
     defined_rows,
     documents,
+    physical_plan,
     prose,
     write_corpus,
 )
 from tests.support import assert_same_rows, dicts, table, tuples
 
 
+@pytest.fixture(params=["looked up", "joined"])
+def either_plan(request, monkeypatch):
+    if request.param == "joined":
+        monkeypatch.setattr(line_frequency, "BROADCAST_LINES", -1)
+
+
 def test_signals_of_a_text_worked_out_by_hand(spark):
     texts = ["a b c\n \na b c\n \né#<", "x x x x", "c a b", None]
     assert tuples(with_text_signals(documents(spark, texts)).drop("text", "source")) == [
@@ -23,7 +32,7 @@ def test_signals_of_a_text_worked_out_by_hand(spark):
     ]
 
 
-def test_lines_go_where_a_host_has_them_in_too_many_distinct_documents(spark):
+def test_lines_go_where_a_host_has_them_in_too_many_distinct_documents(spark, either_plan):
     own = [prose(seed, 12) for seed in range(8)]
     rows = [
         (0, f"Page 1 of 20\n{own[0]}\n", "a"),
@@ -48,7 +57,7 @@ def test_lines_go_where_a_host_has_them_in_too_many_distinct_documents(spark):
     assert lenient.where("removed_chars > 0").count() == 0
 
 
-def test_every_awkward_row_gets_one_verdict(spark):
+def test_every_awkward_row_gets_one_verdict(spark, either_plan):
     texts = [LONG_TEXT, *ODD_TEXTS, prose(1, 49), prose(2, 50)]
     rows = awkward_documents(spark, texts, "kept", "line", "removed_lines", "n_words", "host")
     found = tuples(apply_quality_rules(rows), "doc_id", "kept", "n_dup_lines", "line", "document")
@@ -57,7 +66,24 @@ def test_every_awkward_row_gets_one_verdict(spark):
     assert apply_quality_rules(rows.limit(0)).collect() == []
 
 
-def test_the_job_equals_its_definition(spark, sample_data, tmp_path):
+def test_texts_are_cleaned_in_one_pass_without_a_shuffle(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = documents(spark, [f"menu\n{prose(seed, 60)}" for seed in range(12)])
+    plan = physical_plan(apply_quality_rules(rows).where("kept").select("clean_text"))
+    assert (plan.count("ArrowEvalPython"), plan.count("Exchange")) == (1, 0)
+
+
+def test_a_text_of_very_many_lines_is_judged_whole(spark, either_plan):
+    texts = ["menu\nword\n" * 100_000 + "end", "menu\none", "menu\ntwo"]
+    judged = apply_quality_rules(documents(spark, texts), rules=QualityRules(line_documents=2))
+    assert tuples(judged, "doc_id", "removed_chars", "clean_text") == [
+        (0, 400_000, "word\n" * 100_000 + "end"),
+        (1, 4, "one"),
+        (2, 4, "two"),
+    ]
+
+
+def test_the_job_equals_its_definition(spark, sample_data, tmp_path, either_plan):
     shared = [f"{text}\n{prose(seed, 60)}" for seed in range(11) for text in ODD_TEXTS[4:7]]
     odd = write_corpus(tmp_path, documents=documents(spark, [*ODD_TEXTS, *shared]))
     for folder in (str(sample_data / "sf0.01"), odd):
