@@ -27,6 +27,9 @@ DEFAULT_METHOD = "Generate Similar"
 # This many are searched in one pass.
 THRESHOLDS_PER_PASS = 128
 
+# Up to so many terms of a few queries are named in the scans of the index. More are only joined.
+NAMED_TERMS = 100
+
 ANSWER_SCHEMA = "request_id long, rank int, listing_no long, similarity double"
 
 
@@ -102,6 +105,14 @@ class Corpora(NamedTuple):
             postings.select("listing_no", "term", F.col("tf").cast("double").alias("weight")),
         )
 
+    def narrowed_to(self, uses: DataFrame) -> "Corpora":
+        """Without the terms that `uses` lacks, if it has few enough to name in a filter."""
+        terms = [row.term for row in uses.select("term").distinct().take(NAMED_TERMS + 1)]
+        if len(terms) > NAMED_TERMS:
+            return self
+        is_used = F.col("term").isin(terms)
+        return self._replace(terms=self.terms.where(is_used), postings=self.postings.where(is_used))
+
 
 def search(requests: DataFrame, index: Index, analyzer: Analyzer) -> DataFrame:
     """The best listings for each request, in `ANSWER_SCHEMA`.
@@ -145,16 +156,19 @@ def _search(requests: DataFrame, corpora: Corpora, analyzer: Analyzer) -> DataFr
     """Answer requests that each name their `corpus`.
 
     Each distinct query is searched once, and only the postings of terms that some query uses leave
-    the index.
+    the index. A few queries don't even read the others, if the index is stored in term order.
     """
     text = F.coalesce("query_text", F.lit(""))
     fingerprint = F.unhex(F.sha2(F.concat_ws(":", "corpus", text), 256))
     requests = requests.withColumns({"text": text, "query": fingerprint})
     queries = materialize(requests.groupBy("query", "corpus", "text").agg(F.max("k").alias("k")))
     n_queries, max_k = queries.agg(F.count("*"), F.zeroifnull(F.max("k"))).first()
+    uses = analyzer.postings(queries.drop("k"))
+    if n_queries <= NAMED_TERMS:
+        corpora = corpora.narrowed_to(uses)
 
     idf, factor = (F.get(name, F.col("corpus")) for name in ("idfs", "factors"))
-    asked = join_skewed(analyzer.postings(queries.drop("k")), corpora.terms, "term").where(idf > 0)
+    asked = join_skewed(uses, corpora.terms, "term").where(idf > 0)
     asked = asked.select("query", "term", (F.col("tf") * idf).alias("weight"), factor.alias("by"))
     asked = to_unit_length(asked, "query").withColumn("weight", F.col("weight") * F.col("by"))
     query_vectors = materialize(with_vectors(queries.drop("text"), asked, "query"))

@@ -51,10 +51,18 @@ class Index:
         """The index saved in a folder."""
         return cls(*(StoredTable(spark, f"{path}/{part.name}").read() for part in fields(cls)))
 
+    def in_term_order(self) -> "Index":
+        """The index laid out for storing, so that a scan for a few terms skips most row groups.
+
+        The listing is part of the order, which spreads a hot term over as many files as it needs.
+        """
+        weights = self.weights.orderBy("term", "listing_no")
+        return Index(self.documents, self.vocabulary.orderBy("term"), weights)
+
     def save(self, path: str) -> "Index":
         """Store the three tables in a folder, and return the index as stored."""
         spark = self.weights.sparkSession
-        tables = vars(self).items()
+        tables = vars(self.in_term_order()).items()
         return Index(*(StoredTable(spark, f"{path}/{name}").replace(t) for name, t in tables))
 
 

@@ -1,6 +1,7 @@
 import math
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from lodgelens.operators import search, telling_terms
@@ -52,6 +53,27 @@ def test_listings_without_a_shared_term_fill_the_answer_in_order(spark, analyzer
     ]
 
 
+def test_a_few_queries_read_only_their_terms_of_a_stored_index(
+    spark, analyzer, tmp_path, monkeypatch, configure, capsys
+):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    index = index_of(spark, analyzer, SMOOTH, "dd aa", "cc aa", "bb dd", "ee").save(str(tmp_path))
+    for file in index.weights.inputFiles():
+        terms = pq.read_table(file)["term"].to_pylist()
+        assert terms == sorted(terms)
+
+    requests = table(spark, "request_id long, query_text string, k int", [(1, "dd", 3)])
+    materialize = search.materialize
+    monkeypatch.setattr(search, "materialize", lambda rows: rows.explain() or materialize(rows))
+    narrowed = tuples(search.search(requests, index, analyzer))
+    scans = [line for line in capsys.readouterr().out.splitlines() if "EqualTo(term,dd)" in line]
+    assert all(any(f"/{name}/" in scan for scan in scans) for name in ("weights", "vocabulary"))
+    assert [row[2] for row in narrowed] == [0, 2, 1]
+
+    monkeypatch.setattr(search, "NAMED_TERMS", 0)
+    assert_same_rows(tuples(search.search(requests, index, analyzer)), narrowed)
+
+
 def test_thresholds_beyond_one_pass_get_the_same_answers(spark, analyzer, monkeypatch):
     rows = [listing(n, f"aa b{n % 2} c{n % 3}", comments_count=n) for n in range(8)]
     listings = filled_listings(raw_table(spark, "hotels", rows))
