@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from lodgelens.llm.batches import batch_function, share, struct_of
 from lodgelens.llm.columns import attach, document_key, whole_text, with_fields
 from lodgelens.llm.suffix_automaton import SuffixAutomaton
-from lodgelens.llm.words import NOT_ALPHANUMERIC, Words, split_words
+from lodgelens.llm.window_filter import may_have_window, normalised_words
+from lodgelens.llm.words import Words
 from lodgelens.workspace import materialize
 
 _SPANS = "array<struct<start: long, end: long, longest_match: long, item_ids: array<string>>>"
@@ -34,7 +35,7 @@ class BenchmarkMatcher:
     """A suffix automaton over the words of some items, whose states know the windows they end."""
 
     def __init__(self, item_ids: list[str | None], texts: pa.Array, window: int) -> None:
-        words = _normalised_words(texts)
+        words = normalised_words(texts)
         coded = words.values.dictionary_encode()
         self.vocabulary = coded.dictionary
         symbols = coded.indices.to_numpy().astype(np.int64)
@@ -108,8 +109,9 @@ def decontaminate(
     and with or without a `doc_id`, and without items nothing is hit.
 
     The items are measured first and dealt into blocks of about `automaton_bytes` of text, whose
-    automaton needs some 200 times as much memory. One block is collected and broadcast at a time,
-    and each takes one pass over the documents. With a single block, nothing is shuffled.
+    automaton needs some 200 times as much memory. One block is collected and broadcast at a time.
+    A single block takes one pass over the documents, and nothing is shuffled. Any more take one
+    further pass between them, which sets aside the documents that may have a window for them.
     """
     spark = documents.sparkSession
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
@@ -123,9 +125,13 @@ def decontaminate(
         return share(spark, BenchmarkMatcher(rows["item_id"].to_pylist(), texts, window))
 
     earlier, found = F.lit(None).cast(_SPANS), None
+    if n_blocks > 1:
+        items = materialize(items)
+        is_suspect = may_have_window(whole_text(), items, n_bytes, window)
+        suspects = materialize(documents.select("doc_id", "text").where(is_suspect))
     for block in range(1, n_blocks):
         matcher = matcher_of(block)
-        hits = with_fields(documents, _scan(matcher, earlier)).where(F.size("spans") > 0)
+        hits = with_fields(suspects, _scan(matcher, earlier)).where(F.size("spans") > 0)
         hits = hits.select(document_key(), "spans")
         found = materialize(hits if found is None else hits.union(found))
         matcher.destroy()
@@ -149,7 +155,7 @@ def _scan(matcher: Broadcast, earlier_spans: Column) -> Column:
     """`n_words`, the `spans` with the earlier ones, and the `clean_text` if there are any."""
 
     def scan(texts: pa.Array, earlier: pa.Array) -> pa.StructArray:
-        words = _normalised_words(texts)
+        words = normalised_words(texts)
         found = [spans or [] for spans in earlier.to_pylist()]
         for row, span in matcher.value.spans(words):
             found[row].append(span)
@@ -165,10 +171,6 @@ def _scan(matcher: Broadcast, earlier_spans: Column) -> Column:
     return batch_function(scan, returns)(whole_text(), earlier_spans)
 
 
-def _normalised_words(texts: pa.Array) -> Words:
-    return split_words(texts, NOT_ALPHANUMERIC, lower=True)
-
-
 def _span(start: int, end: int, longest_match: int, item_ids: Iterable[str | None]) -> dict:
     return {"start": start, "end": end, "longest_match": longest_match, "item_ids": item_ids}
 
@@ -190,7 +192,7 @@ def _united(spans: Iterable[dict]) -> list[dict]:
 
 def _without(text: pa.StringScalar, spans: list[dict]) -> str:
     """The text without the stretches from each span's first word to its last."""
-    data, words = text.as_py().encode(), _normalised_words(pa.array([text]))
+    data, words = text.as_py().encode(), normalised_words(pa.array([text]))
     starts = words.byte_starts
     ends = starts + pc.binary_length(words.values).to_numpy()
     resumes = [0, *(ends[span["end"] - 1] for span in spans)]
