@@ -2,72 +2,75 @@
 
 A listing that has none of a query's rare terms can score no more than the query's other terms give
 at their largest weights. If the listings with a rare term already hold `k` better scores, the query
-is answered exactly and needs no tile (Turtle and Flood, "Query Evaluation", 1995).
+is answered exactly and the others need no score (Turtle and Flood, "Query Evaluation", 1995).
+
+This is decided within each tile, for its shard, so no candidate is ever shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from lodgelens.operators.cosine import dot_product, matches_for
-from lodgelens.operators.joins import join_skewed
+from lodgelens.operators.cosine import matches_for
+from lodgelens.operators.kernels import RunningBest, SparseRows, paired_products, spans, sparse_rows
 from lodgelens.operators.ranking import COMPARED_DECIMALS
-from lodgelens.workspace import materialize
 
-# A pair costs far more in a join than in a tile. So a query's rare terms may lead to this share of
-# the listings, and to no more than this number. A query that they don't settle goes to the tiles.
+# A pair costs far more by itself than in a whole strip. So a query's rare terms may lead to this
+# share of a shard's listings. A query that they don't settle is scored against all of them.
 CANDIDATE_SHARE = 0.01
-MOST_CANDIDATES = 5000
 
-# With fewer pairs of queries and listings, the tiles are done before the joins would be planned.
+# With fewer pairs of queries and listings, all are scored in less than a second.
 FEWEST_PAIRS = 50_000_000
 
+_CANDIDATES_AT_ONCE = 1 << 18
+
 
 def pruned_matches(queries: DataFrame, listings: DataFrame, pairs: int) -> DataFrame:
     """What `matches_for` gives for listings with `scales`; there are `pairs` to score at most."""
-    if pairs < FEWEST_PAIRS:
-        return matches_for(queries, listings)
-    settled = materialize(settled_matches(queries, listings))
-    unsettled = materialize(queries.join(settled.select("query").distinct(), "query", "left_anti"))
-    return settled.unionByName(matches_for(unsettled, listings))
+    return matches_for(queries, listings, shortcut=settle if pairs >= FEWEST_PAIRS else None)
 
 
-def settled_matches(queries: DataFrame, listings: DataFrame) -> DataFrame:
-    """Matches that include the best ones, for the queries whose rare terms prove that."""
+def settle(
+    queries: pa.Table, listings: pa.Table, scales: np.ndarray, best: RunningBest
+) -> np.ndarray:
+    """Mark the queries whose rare terms lead to their best matches, and add those to `best`."""
+    asked, held = sparse_rows(queries, listings)
+    k, corpus = queries["k"].to_numpy(), queries["corpus"].to_numpy()
+    numbers = listings["listing_no"].to_numpy()
+    rare, bounds, df = _rare_terms(asked, held, np.nan_to_num(scales).max(axis=0))
+    bounds += 2 * 10.0**-COMPARED_DECIMALS
+    is_used = np.bincount(rare.columns, minlength=held.width) > 0
+    postings = held.where(is_used[held.columns]).transposed()
 
-    def vector(name: str) -> Column:
-        return F.map_from_arrays("terms", "weights").alias(name)
+    settled = np.zeros(len(asked), bool)
+    for first, end in spans(rare.sums(df[rare.columns]), _CANDIDATES_AT_ONCE):
+        cells, products = rare.slice(first, end).products(postings)
+        cells, places = np.unique(cells, return_inverse=True)
+        row, column = np.divmod(first * len(held) + cells, len(held))
+        scale = scales[corpus[row], column]
+        is_proof = np.bincount(places, products) * scale > bounds[row]
+        settled |= np.bincount(row[is_proof], minlength=len(asked)) >= k
+        wanted = settled[row] & ~np.isnan(scale)
+        row, column = row[wanted], column[wanted]
+        scores = paired_products(held, asked, column, row) * scale[wanted]
+        best.add_cells(row, numbers[column], scores)
+    return settled
 
-    asked = queries.select("query", "corpus", "k", vector("asked"))
-    held = listings.select("listing_no", "scales", vector("held"))
-    scale = F.get("scales", F.col("corpus"))
-    return (
-        join_skewed(candidates(queries, listings).join(asked, "query"), held, "listing_no")
-        .where(scale.isNotNull())
-        .withColumn("similarity", dot_product(F.col("asked"), F.col("held"), scale))
-        .where(F.col("similarity") > F.col("bound") + 2 * 10.0**-COMPARED_DECIMALS)
-        .withColumn("proven", F.count("*").over(Window.partitionBy("query")))
-        .where(F.col("proven") >= F.col("k"))
-        .select("query", "k", "listing_no", "similarity")
-    )
 
+def _rare_terms(
+    asked: SparseRows, held: SparseRows, scales: np.ndarray
+) -> tuple[SparseRows, np.ndarray, np.ndarray]:
+    """The queries' rare terms, the most that their others can score, and each term's listings.
 
-def candidates(queries: DataFrame, listings: DataFrame) -> DataFrame:
-    """Each `listing_no` with a rare term of a `query`, and the `bound` on all other listings."""
-    budget = min(listings.count() * CANDIDATE_SHARE, MOST_CANDIDATES)
-    entries = F.inline(F.arrays_zip("terms", "weights")).alias("term", "weight")
-    postings = listings.select("listing_no", F.array_max("scales").alias("scale"), entries)
-    terms = postings.groupBy("term").agg(
-        F.count("*").alias("listings"), F.max(F.col("weight") * F.col("scale")).alias("peak")
-    )
-    per_query = Window.partitionBy("query")
-    is_rare = F.sum("listings").over(per_query.orderBy("listings", "term")) <= budget
-    at_most = F.when(F.col("rare"), 0.0).otherwise(F.col("weight") * F.col("peak"))
-    rare = materialize(
-        join_skewed(queries.select("query", entries), terms, "term")
-        .withColumn("rare", is_rare)
-        .withColumn("bound", F.sum(at_most).over(per_query))
-        .where("rare")
-        .select("query", "term", "bound")
-    )
-    short_lists = join_skewed(postings, rare.select("term").distinct(), "term", "left_semi")
-    return join_skewed(rare, short_lists, "term").select("query", "listing_no", "bound").distinct()
+    A query whose rare terms can't outweigh its others is left without any.
+    """
+    df, peaks = np.bincount(held.columns, minlength=held.width), np.zeros(held.width)
+    np.maximum.at(peaks, held.columns, held.weights * scales.repeat(held.lengths))
+    rows, reach = asked.rows(), df[asked.columns]
+    order, totals = np.lexsort((reach, rows)), asked.sums(reach)
+    reach[order] = reach[order].cumsum() - (totals.cumsum() - totals)[rows]
+    is_rare = reach <= len(held) * CANDIDATE_SHARE
+    at_most = asked.weights * peaks[asked.columns]
+    bounds = asked.sums(at_most * ~is_rare)
+    is_promising = asked.sums(at_most * is_rare) > bounds
+    return asked.where(is_rare & is_promising[rows]), bounds, df
