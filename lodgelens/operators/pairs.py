@@ -5,6 +5,8 @@ make a pair similar by itself. So only the rare head, its prefix, is joined (Bay
 Srikant, "Scaling Up All Pairs Similarity Search", 2007).
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,9 @@ CROWDED_SHARE = 0.005
 CROWDED_AT_LEAST = 100
 CROWDED_AT_MOST = 5000
 
+# The join makes at most this many rows per listing; terms that would add more are crowded too.
+JOINED_PER_LISTING = 4
+
 # Prefixes are made this much longer than needed, so that sharing a term or two by chance isn't
 # enough to have a pair verified.
 _PREFIX_MARGIN = 0.05
@@ -31,16 +36,15 @@ def similar_pairs(index: Index, threshold: float = STRONG_SIMILARITY) -> DataFra
     """All pairs `listing_no` < `other_listing_no` with a rounded `similarity` of `threshold` up.
 
     A listing is crowded if its prefix holds a crowded term, as in a large group of copies. Pairs of
-    two crowded listings come from the sharded index, all others from the prefix join, in which no
-    row meets more than a bounded number of others. No pair is missed either way.
+    two crowded listings come from the sharded index, all others from the prefix join, which grows
+    no faster than the catalogue. No pair is missed either way.
     """
     floor = threshold - 10.0**-COMPARED_DECIMALS
     if floor <= _PREFIX_MARGIN:
         raise ValueError(f"The threshold must be above {_PREFIX_MARGIN}, not {threshold}")
     vectors = materialize(_with_prefixes(index, floor - _PREFIX_MARGIN))
     prefixes = vectors.select("listing_no", "tail", F.inline("prefix"))
-    limit = min(max(vectors.count() * CROWDED_SHARE, CROWDED_AT_LEAST), CROWDED_AT_MOST)
-    crowded_terms = prefixes.groupBy("term").count().where(F.col("count") > limit)
+    crowded_terms = _crowded_terms(prefixes, vectors.count())
     crowded = materialize(
         join_skewed(prefixes, crowded_terms, "term", "left_semi")
         .select("listing_no", F.lit(True).alias("crowded"))
@@ -54,6 +58,19 @@ def similar_pairs(index: Index, threshold: float = STRONG_SIMILARITY) -> DataFra
     return pairs.where(comparable("similarity") >= threshold)
 
 
+def _crowded_terms(prefixes: DataFrame, listings: int) -> DataFrame:
+    """All terms but the rarest, whose pairs of listings together fit into the join."""
+    limit = min(max(listings * CROWDED_SHARE, CROWDED_AT_LEAST), CROWDED_AT_MOST)
+    terms = materialize(prefixes.groupBy("term").agg(F.count("*").alias("uses")))
+    histogram = terms.where(F.col("uses") <= limit).groupBy("uses").count().collect()
+    joined = 0
+    for uses, count in sorted(histogram):
+        joined += count * math.comb(uses, 2)
+        if joined > JOINED_PER_LISTING * listings:
+            return terms.where(F.col("uses") >= uses)
+    return terms.where(F.col("uses") > limit)
+
+
 def _with_prefixes(index: Index, longest_tail: float) -> DataFrame:
     """Packed vectors, each with its `prefix` and the length of the remaining `tail`."""
     weights = index.weights.join(index.vocabulary.select("term", "df"), "term")
