@@ -75,6 +75,16 @@ def test_only_known_anchors_are_answered(spark, index, cosines):
     assert_same_rows(tuples(found), [row for row in true_neighbours(cosines) if row[0] in wanted])
 
 
+def test_many_anchors_take_no_more_scores_than_all_listings(
+    spark, index, cosines, small_blocks, monkeypatch
+):
+    monkeypatch.setattr(cosine, "STRIP_LISTINGS", 1)
+    scored = count_scores(spark, monkeypatch)
+    found = nearest_listings(index, table(spark, "listing_no long", zip(range(280))))
+    assert_same_rows(tuples(found), [row for row in true_neighbours(cosines) if row[0] < 280])
+    assert scored.value == 205 * 206 // 2
+
+
 def test_small_blocks_still_find_nearly_the_best_neighbours(index, cosines):
     found = tuples(nearly_nearest_listings(index, block_listings=24))
     exact = true_neighbours(cosines)
