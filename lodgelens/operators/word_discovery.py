@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.operators.joins import join_skewed
-from lodgelens.operators.segmentation import MAX_SYLLABLES, Segmenter, cut_pieces
+from lodgelens.operators.segmentation import MAX_SYLLABLES, Segmenter, cut_pieces, in_slices
 from lodgelens.workspace import materialize
 
 HIDE_ONE_IN = 4
@@ -91,8 +91,12 @@ def _joined_tokens(texts: pa.Array, listed: pa.Array, learned: pa.Array) -> pa.A
             start += len(token) + 1
         return joined
 
-    compared = map(compare, texts.to_pylist(), listed.to_pylist(), learned.to_pylist())
-    return pa.array(compared, pa.list_(pa.struct({"word": pa.string(), "recovered": pa.bool_()})))
+    def compare_all(*columns: pa.Array) -> pa.Array:
+        compared = map(compare, *(column.to_pylist() for column in columns))
+        token = pa.struct({"word": pa.string(), "recovered": pa.bool_()})
+        return pa.array(compared, pa.list_(token))
+
+    return in_slices(compare_all, texts, listed, learned, share=1 / 4)
 
 
 def _in_use(texts: DataFrame, lexicon: DataFrame, found: DataFrame) -> DataFrame:
