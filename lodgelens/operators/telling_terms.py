@@ -65,7 +65,9 @@ def _rare_terms(
     A query whose rare terms can't outweigh its others is left without any.
     """
     df, peaks = np.bincount(held.columns, minlength=held.width), np.zeros(held.width)
-    np.maximum.at(peaks, held.columns, held.weights * scales.repeat(held.lengths))
+    for first, end in spans(held.lengths, _CANDIDATES_AT_ONCE):
+        some = held.slice(first, end)
+        np.maximum.at(peaks, some.columns, some.weights * scales[first:end].repeat(some.lengths))
     rows, reach = asked.rows(), df[asked.columns]
     order, totals = np.lexsort((reach, rows)), asked.sums(reach)
     reach[order] = reach[order].cumsum() - (totals.cumsum() - totals)[rows]
