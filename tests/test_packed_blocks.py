@@ -1,8 +1,10 @@
 """Blocks that travel as single values, and the memory and rows that this takes."""
 
+import numpy as np
 import pyarrow as pa
 
-from lodgelens.operators import cosine
+from lodgelens.operators import cosine, factorization
+from lodgelens.operators.factorization import AlsSettings, TrainingSet
 from tests.support import table
 
 
@@ -20,3 +22,15 @@ def test_a_block_that_arrives_in_many_batches_is_packed_whole(spark, configure):
     ((_, packed),) = cosine._packed(vectors, "key", 1).collect()
     (block,) = pa.ipc.open_stream(packed)
     assert [(row["key"], row["terms"], row["weights"]) for row in block.to_pylist()] == rows
+
+
+def test_an_iteration_moves_a_row_per_pair_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(factorization, "RATINGS_PER_BLOCK", 200)
+    rng = np.random.default_rng(1)
+    rows = [(n, f"g{rng.integers(150)}", f"h{rng.integers(90)}", 8.0) for n in range(600)]
+    schema = "review_no long, guest_key string, hotel_id string, rating double"
+    training, moved = TrainingSet(table(spark, schema, rows)), []
+    by_block = training._by_block
+    monkeypatch.setattr(training, "_by_block", lambda some: moved.append(some) or by_block(some))
+    training.fit(AlsSettings(iterations=1))
+    assert max(some.count() for some in moved) == 3 * 3
