@@ -7,7 +7,9 @@ lexicon. Each further pass also segments with the words found so far, so that lo
 from shorter ones.
 """
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -26,9 +28,8 @@ PASSES = 2
 MIN_OCCURRENCES = 3
 MIN_LIFT = 2
 
-# Every two adjacent tokens of letters; the lookahead lets the pairs overlap.
-_TOKEN = r"\p{L}++(?:_\p{L}++)*+"
-_ADJACENT_TOKENS = rf"(?<![^ ])(?=({_TOKEN} {_TOKEN})(?![^ ]))"
+# Only tokens of letters form pairs.
+_TOKEN = r"^\p{L}+(?:_\p{L}+)*$"
 
 _FEATURES = ["frequency", "of_left", "of_right", "association"]
 
@@ -101,42 +102,63 @@ def _joined_tokens(texts: pa.Array, listed: pa.Array, learned: pa.Array) -> pa.A
 
 def _in_use(texts: DataFrame, lexicon: DataFrame, found: DataFrame) -> DataFrame:
     """The words `found` that are tokens when they extend the lexicon, and their `occurrences`."""
-    segmented = Segmenter(lexicon.union(found.select("word"))).segment(texts.select("text"))
     return (
-        segmented.select(F.explode_outer(F.split(F.lower("segmented"), " ")).alias("word"))
-        .where(F.col("word").contains("_"))
+        Segmenter(lexicon.union(found.select("word")))
+        .count(texts, _tally_joined)
+        .select(F.lower("item").alias("word"), "occurrences")
         .groupBy("word")
-        .agg(F.count("*").alias("occurrences"))
+        .agg(F.sum("occurrences").alias("occurrences"))
         .join(found, "word")
     )
 
 
+def _tally_joined(tokens: pa.ListArray) -> pa.StructArray:
+    """The tokens with an underscore, and how often each occurs."""
+    names, counts = tokens.values.dictionary, np.bincount(tokens.values.indices.to_numpy())
+    tally = pa.StructArray.from_arrays([names, counts], ["values", "counts"])
+    return tally.filter(pc.match_substring(names, "_"))
+
+
+def _tally_pairs(tokens: pa.ListArray) -> pa.StructArray:
+    """Pairs of adjacent tokens with a space between them, and how often each occurs.
+
+    An empty side stands for any token, so such a pair holds the total of its other side.
+    """
+    names, codes = tokens.values.dictionary, tokens.values.indices.to_numpy().astype(np.int64)
+    is_letters = pc.match_substring_regex(names, _TOKEN).to_numpy(zero_copy_only=False)[codes]
+    in_one_text = np.diff(pc.list_parent_indices(tokens).to_numpy()) == 0
+    at = np.flatnonzero(is_letters[:-1] & is_letters[1:] & in_one_text)
+    names = pa.concat_arrays([pa.array([""]), names])
+    left, right = (codes[at] + 1) * len(names), codes[at + 1] + 1
+    pairs, counts = np.unique(np.concatenate([left + right, left, right]), return_counts=True)
+    spelled = pc.binary_join_element_wise(*map(names.take, np.divmod(pairs, len(names))), " ")
+    return pa.StructArray.from_arrays([spelled, counts], ["values", "counts"])
+
+
 def _adjacent_pairs(corpus: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Recurring pairs of adjacent tokens, each as a possible `word` with its features."""
-    adjacent = F.explode(F.regexp_extract_all("segmented", F.lit(_ADJACENT_TOKENS), 1))
+    count = F.col("occurrences")
+    is_total = (F.col("left") == "") | (F.col("right") == "")
     pairs = materialize(
         Segmenter(lexicon)
-        .segment(corpus)
-        .select(adjacent.alias("pair"))
-        .groupBy("pair")
-        .count()
+        .count(corpus, _tally_pairs)
+        .where((count >= MIN_OCCURRENCES) | F.col("item").endswith(" "))
         .select(
-            F.substring_index("pair", " ", 1).alias("left"),
-            F.substring_index("pair", " ", -1).alias("right"),
-            F.col("count").alias("occurrences"),
+            F.substring_index("item", " ", 1).alias("left"),
+            F.substring_index("item", " ", -1).alias("right"),
+            count,
         )
     )
-    count = F.col("occurrences")
     recurring = (
-        pairs.where(count >= MIN_OCCURRENCES)
+        pairs.where(~is_total)
         .withColumn("word", F.concat_ws("_", "left", "right"))
         .where(_syllables("word") <= MAX_SYLLABLES)
     )
-    for side in ("left", "right"):
-        totals = pairs.groupBy(side).agg(F.sum(count).alias(f"{side}_total"))
+    for side, other in (("left", "right"), ("right", "left")):
+        totals = pairs.where(F.col(other) == "").select(side, count.alias(f"{side}_total"))
         recurring = join_skewed(recurring, totals, side)
     left_share, right_share = count / F.col("left_total"), count / F.col("right_total")
-    share = count / (pairs.agg(F.sum(count)).scalar() + 1)
+    share = count / (pairs.where(F.col("right") == "").agg(F.sum(count)).scalar() + 1)
     lift = left_share * right_share / share
     return recurring.where(lift >= MIN_LIFT).select(
         "word",
