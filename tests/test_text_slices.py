@@ -1,8 +1,10 @@
 import tracemalloc
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from lodgelens.operators import segmentation
+from tests.support import table, tuples, words
 
 
 def test_texts_are_worked_on_a_few_bytes_at_a_time(monkeypatch):
@@ -25,3 +27,14 @@ def test_the_runs_of_a_large_batch_are_never_all_python_strings():
         tracemalloc.stop()
     assert len(runs.flatten()) == 400 * (99 + 98 + 97)
     assert peak < 15e6
+
+
+def test_segmented_texts_leave_the_worker_slice_by_slice(spark, monkeypatch):
+    monkeypatch.setattr(segmentation, "SLICE_BYTES", 100)
+    functions, arrow_udf = [], F.arrow_udf
+    monkeypatch.setattr(F, "arrow_udf", lambda f, to: functions.append(f) or arrow_udf(f, to))
+    texts = ["bãi biển đẹp " * 10] * 30
+    rows = table(spark, "text string", zip(texts))
+    segmented = segmentation.Segmenter(words(spark, "bãi_biển")).segment(rows)
+    assert tuples(segmented) == [(" ".join(["bãi_biển đẹp"] * 10), 20, 10)] * 30
+    assert [len(part) for part in functions[0](iter([pa.array(texts)]))] == [1] * 30
