@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from lodgelens.operators.kernels import as_matrix
-from lodgelens.operators.least_squares import as_lists, solve_block
+from lodgelens.operators.least_squares import as_lists, solve_block, solve_ridge
 
 
 def test_a_block_of_many_ids_is_solved_in_little_memory():
@@ -35,3 +35,17 @@ def test_a_block_of_many_ids_is_solved_in_little_memory():
     assert solved["id"].to_pylist() == guests.tolist()
     error = np.abs(as_matrix(solved["factors"]) - expected[guests % 50]).max()
     assert error == pytest.approx(0, abs=1e-5)
+
+
+@pytest.mark.parametrize("size", [1, 5, 10])
+def test_systems_are_solved_together_as_exactly_as_one_by_one(monkeypatch, size):
+    rng = np.random.default_rng(2)
+    design, moments = rng.normal(size=(300, 7, size)), rng.normal(size=(300, size))
+    grams = design.transpose(0, 2, 1) @ design
+    expected = np.linalg.solve(grams + 0.7 * np.eye(size), moments[..., None])[..., 0]
+    rows, columns = np.triu_indices(size)
+    equations = np.vstack([np.full(300, 7), grams[:, rows, columns].T, moments.T]).T
+    given = equations.copy()
+    monkeypatch.setattr(np.linalg, "solve", lambda *_: pytest.fail("Solved one by one"))
+    assert solve_ridge(equations, size, 0.1) == pytest.approx(expected, rel=1e-6)
+    assert (equations == given).all()
