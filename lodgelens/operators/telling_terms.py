@@ -1,28 +1,50 @@
-"""Settling searches from the short posting lists of their rarest terms.
+"""Settling searches from the heavy ends of their terms' posting lists.
 
-A listing that has none of a query's rare terms can score no more than the query's other terms give
-at their largest weights. If the listings with a rare term already hold `k` better scores, the query
-is answered exactly and the others need no score (Turtle and Flood, "Query Evaluation", 1995).
+A query has a floor, which its `k` best scores are known to reach: from the shards before, or else
+from the first listings of its lists. These are read heaviest first. A listing that lies below some
+depth in every list scores no more than the weights at that depth add up to, so reading stops where
+that sum is well under the floor. Only the listings whose weights above that depth make up the
+difference are scored, and the answer is exact (Fagin, Lotem and Naor, "Optimal Aggregation
+Algorithms for Middleware", 2003).
 
 This is decided within each tile, for its shard, so no candidate is ever shuffled.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lodgelens.operators.cosine import matches_for
-from lodgelens.operators.kernels import RunningBest, SparseRows, paired_products, spans, sparse_rows
+from lodgelens.operators.kernels import (
+    RunningBest,
+    SparseRows,
+    gathered,
+    ranges,
+    single_precision_error,
+    spans,
+    sparse_rows,
+    true_places,
+)
 from lodgelens.operators.ranking import COMPARED_DECIMALS
 
-# A pair costs far more by itself than in a whole strip. So a query's rare terms may lead to this
-# share of a shard's listings. A query that they don't settle is scored against all of them.
+# A pair costs far more by itself than in a whole strip. So a query may have this share of a shard's
+# listings as candidates. One that has more is scored against all of them.
 CANDIDATE_SHARE = 0.01
 
 # With fewer pairs of queries and listings, all are scored in less than a second.
 FEWEST_PAIRS = 50_000_000
 
+# For its floor, a query scores up to this many listings per result that it wants.
+_PROBES = 6
+
+# The unread ends of its lists add up to this share of the floor at most. With a larger share, less
+# is read but more is scored.
+_UNREAD_SHARE = 0.5
+
 _CANDIDATES_AT_ONCE = 1 << 18
+_CACHED_CELLS = 1 << 20
 
 
 def pruned_matches(queries: DataFrame, listings: DataFrame, pairs: int) -> DataFrame:
@@ -33,46 +55,153 @@ def pruned_matches(queries: DataFrame, listings: DataFrame, pairs: int) -> DataF
 def settle(
     queries: pa.Table, listings: pa.Table, scales: np.ndarray, best: RunningBest
 ) -> np.ndarray:
-    """Mark the queries whose rare terms lead to their best matches, and add those to `best`."""
+    """Mark the queries that have few candidates in this shard, and add their matches to `best`."""
     asked, held = sparse_rows(queries, listings)
-    k, corpus = queries["k"].to_numpy(), queries["corpus"].to_numpy()
-    numbers = listings["listing_no"].to_numpy()
-    rare, bounds, df = _rare_terms(asked, held, np.nan_to_num(scales).max(axis=0))
-    bounds += 2 * 10.0**-COMPARED_DECIMALS
-    is_used = np.bincount(rare.columns, minlength=held.width) > 0
-    postings = held.where(is_used[held.columns]).transposed()
-
-    settled = np.zeros(len(asked), bool)
-    for first, end in spans(rare.sums(df[rare.columns]), _CANDIDATES_AT_ONCE):
-        cells, products = rare.slice(first, end).products(postings)
-        cells, places = np.unique(cells, return_inverse=True)
-        row, column = np.divmod(first * len(held) + cells, len(held))
-        scale = scales[corpus[row], column]
-        is_proof = np.bincount(places, products) * scale > bounds[row]
-        settled |= np.bincount(row[is_proof], minlength=len(asked)) >= k
-        wanted = settled[row] & ~np.isnan(scale)
-        row, column = row[wanted], column[wanted]
-        scores = paired_products(held, asked, column, row) * scale[wanted]
-        best.add_cells(row, numbers[column], scores)
+    k, corpus = queries["k"].to_numpy().astype(np.int64), queries["corpus"].to_numpy()
+    numbers, allowed = listings["listing_no"].to_numpy(), len(held) * CANDIDATE_SHARE
+    lists, floors = HeaviestFirst(held, np.nan_to_num(scales).max(axis=0)), best.bars()
+
+    probing = np.flatnonzero((floors <= 0) & (k <= allowed) & (asked.lengths > 0))
+    for first, end in spans(k[probing] * _PROBES, _CANDIDATES_AT_ONCE):
+        own = probing[first:end]
+        some = asked.take(own)
+        row, column = lists.heads(some, k[own] * _PROBES)
+        scores = lists.products(some, row, column) * np.nan_to_num(scales[corpus[own[row]], column])
+        floors[own] = _kth_highest(row, scores, k[own]) - 2 * 10.0**-COMPARED_DECIMALS
+
+    settled = floors > 0
+    for row, column, crowded in lists.candidates(asked, floors, allowed):
+        scores = lists.products(asked, row, column) * scales[corpus[row], column]
+        wanted = scores >= floors[row]
+        best.add_cells(row[wanted], numbers[column[wanted]], scores[wanted])
+        settled[crowded] = False
     return settled
 
 
-def _rare_terms(
-    asked: SparseRows, held: SparseRows, scales: np.ndarray
-) -> tuple[SparseRows, np.ndarray, np.ndarray]:
-    """The queries' rare terms, the most that their others can score, and each term's listings.
+class HeaviestFirst:
+    """The posting lists of a shard by descending impact: a weight times its listing's scale.
 
-    A query whose rare terms can't outweigh its others is left without any.
+    Pairs of a query and a listing are given as their rows and columns, in ascending order.
     """
-    df, peaks = np.bincount(held.columns, minlength=held.width), np.zeros(held.width)
-    for first, end in spans(held.lengths, _CANDIDATES_AT_ONCE):
-        some = held.slice(first, end)
-        np.maximum.at(peaks, some.columns, some.weights * scales[first:end].repeat(some.lengths))
-    rows, reach = asked.rows(), df[asked.columns]
-    order, totals = np.lexsort((reach, rows)), asked.sums(reach)
-    reach[order] = reach[order].cumsum() - (totals.cumsum() - totals)[rows]
-    is_rare = reach <= len(held) * CANDIDATE_SHARE
-    at_most = asked.weights * peaks[asked.columns]
-    bounds = asked.sums(at_most * ~is_rare)
-    is_promising = asked.sums(at_most * is_rare) > bounds
-    return asked.where(is_rare & is_promising[rows]), bounds, df
+
+    def __init__(self, listings: SparseRows, scales: np.ndarray) -> None:
+        rows = listings.rows()
+        place_bits = len(rows).bit_length()
+        impact_bits = min(31, 63 - place_bits - listings.width.bit_length())
+        # Positive floats are in the order of their bits. Rounded up to their leading ones, they fit
+        # in one number with their term and place, and plain numbers are the fastest to sort.
+        impacts = (listings.weights * scales[rows]).astype(np.float32).view(np.int32)
+        impacts = (impacts >> 31 - impact_bits) + 1
+        order = listings.columns.astype(np.int64)
+        order <<= impact_bits
+        order -= impacts
+        order <<= place_bits
+        order += np.arange(len(rows), dtype=np.int32)
+        order.sort()
+        order &= (1 << place_bits) - 1
+        self._impacts = np.append(impacts[order] << 31 - impact_bits, np.int32(0)).view(np.float32)
+        lengths = np.bincount(listings.columns, minlength=listings.width)
+        self._lists = SparseRows(lengths, rows[order], listings.weights[order], len(listings))
+
+    def heads(self, queries: SparseRows, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Up to `counts` promising pairs per query, most of them from its most telling terms."""
+        lists, rows = self._lists, queries.rows()
+        promise = (queries.weights * self._impact_at(queries.columns, 0)) ** 2
+        promise *= np.minimum(lists.lengths[queries.columns], counts[rows])
+        shares = promise / np.maximum(queries.sums(promise), np.finfo(float).tiny)[rows]
+        depths = np.minimum((shares * counts[rows]).astype(int), lists.lengths[queries.columns])
+        found = lists.columns[ranges(lists.starts[queries.columns], depths)]
+        cells = rows.repeat(depths) * np.int64(lists.width) + found
+        return np.divmod(_distinct(cells), lists.width)
+
+    def candidates(
+        self, queries: SparseRows, floors: np.ndarray, allowed: float
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The pairs that may reach their query's positive floor, a bounded number at a time.
+
+        Queries with more than `allowed` of them get none; their rows are yielded third.
+        """
+        found, crowded, count = [], [], 0
+        for first, end, cells in self._reaching(queries, floors):
+            row = cells // self._lists.width
+            is_crowded = np.bincount(row) > allowed
+            found.append(first * self._lists.width + cells[~is_crowded[row]])
+            crowded.append(first + np.flatnonzero(is_crowded))
+            count += len(found[-1])
+            if count >= _CANDIDATES_AT_ONCE or end == len(queries):
+                yield *np.divmod(np.concatenate(found), self._lists.width), np.concatenate(crowded)
+                found, crowded, count = [], [], 0
+
+    def products(self, queries: SparseRows, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """The exact dot products of pairs, looked up in the full rows of a few terms at a time."""
+        lists, users = self._lists, queries.transposed()
+        counts = np.bincount(rows, minlength=len(queries))
+        starts, lookups = counts.cumsum() - counts, users.sums(counts[users.columns])
+        terms = np.flatnonzero(lookups * lists.lengths)
+
+        products, weights = np.zeros(len(rows)), np.zeros(_CACHED_CELLS + lists.width)
+        for first, end in spans(lists.width + lookups[terms], _CACHED_CELLS):
+            held, asked = lists.take(terms[first:end]), users.take(terms[first:end])
+            cells = held.rows() * np.int64(lists.width) + held.columns
+            weights[cells] = held.weights
+            lengths = counts[asked.columns]
+            pairs = ranges(starts[asked.columns], lengths)
+            found = weights.take((asked.rows() * lists.width).repeat(lengths) + columns.take(pairs))
+            np.add.at(products, pairs, found * asked.weights.repeat(lengths))
+            weights[cells] = 0
+        return products
+
+    def _reaching(
+        self, queries: SparseRows, floors: np.ndarray
+    ) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Ranges of queries, each with the flat numbers of its cells that may reach the floors."""
+        lists, floors = self._lists, np.where(floors > 0, floors, np.inf)
+        depths = self._depths(queries, floors * _UNREAD_SHARE)
+        unread = self._impact_at(queries.columns, depths)
+        missing = floors - queries.sums(queries.weights * unread)
+        # Gains count in units of what is missing, and rounding must not leave a sum short of one.
+        units = missing * (1 - single_precision_error(queries.lengths))
+        factors = (queries.weights / units.repeat(queries.lengths)).astype(np.float32)
+        starts, reads = lists.starts[queries.columns], queries.sums(depths)
+
+        sums = np.zeros(_CACHED_CELLS + lists.width, np.float32)
+        for first, end in spans(lists.width + reads, _CACHED_CELLS):
+            terms = slice(queries.starts[first], queries.starts[end])
+            gains, columns = gathered(starts[terms], depths[terms], self._impacts, lists.columns)
+            gains = gains - unread[terms].repeat(depths[terms])
+            gains *= factors[terms].repeat(depths[terms])
+            own = sums[: (end - first) * lists.width]
+            cells = np.arange(0, len(own), lists.width).repeat(reads[first:end])
+            cells += columns
+            np.add.at(own, cells, gains)
+            yield first, end, true_places(own >= 1)
+            own.view(np.uint8).fill(0)
+
+    def _depths(self, queries: SparseRows, limits: np.ndarray) -> np.ndarray:
+        """How far to read each term's list, so that the rest stays within its query's limit."""
+        rows = queries.rows()
+        depths = np.zeros(len(queries), np.int64)
+        for bit in reversed(range(self._lists.width.bit_length())):
+            last = self._impact_at(queries.columns, depths[rows] + (1 << bit) - 1)
+            depths[queries.sums(queries.weights * last) > limits] += 1 << bit
+        return np.minimum(depths[rows], self._lists.lengths[queries.columns])
+
+    def _impact_at(self, terms: np.ndarray, depths: np.ndarray | int) -> np.ndarray:
+        """The impact at a depth of each term's list, rounded up; 0 beyond its end."""
+        is_inside = depths < self._lists.lengths[terms]
+        return self._impacts[np.where(is_inside, self._lists.starts[terms] + depths, -1)]
+
+
+def _distinct(cells: np.ndarray) -> np.ndarray:
+    """Like `np.unique`, which hashes and takes several times as long."""
+    cells = np.sort(cells)
+    return np.concatenate((cells[:1], cells[1:][cells[1:] != cells[:-1]]))
+
+
+def _kth_highest(rows: np.ndarray, scores: np.ndarray, k: np.ndarray) -> np.ndarray:
+    """The `k[row]`-th highest score of each row, rounded down; 0 if it has fewer."""
+    rounded = np.nextafter(scores.astype(np.float32), 0)
+    ordered = np.sort(rows << 32 | rounded.view(np.uint32)).astype(np.uint32).view(np.float32)
+    counts, highest = np.bincount(rows, minlength=len(k)), np.zeros(len(k))
+    highest[counts >= k] = ordered[(counts.cumsum() - k)[counts >= k]]
+    return highest
