@@ -114,13 +114,23 @@ class Corpora(NamedTuple):
         return self._replace(terms=self.terms.where(is_used), postings=self.postings.where(is_used))
 
 
-def search(requests: DataFrame, index: Index, analyzer: Analyzer) -> DataFrame:
+def listing_vectors(index: Index) -> DataFrame:
+    """The weights of an index regrouped by listing and stored, to serve several searches."""
+    corpus = Corpora.of_index(index)
+    return materialize(with_vectors(corpus.listings, corpus.postings, "listing_no"))
+
+
+def search(
+    requests: DataFrame, index: Index, analyzer: Analyzer, vectors: DataFrame | None = None
+) -> DataFrame:
     """The best listings for each request, in `ANSWER_SCHEMA`.
 
     `requests` has a unique `request_id`, `query_text` and the number of results `k`. Listings that
-    share no term with a query fill its list up, lowest number first.
+    share no term with a query fill its list up, lowest number first. A caller that searches one
+    index again and again saves work by passing its `listing_vectors`.
     """
-    return _search(requests.withColumn("corpus", F.lit(0)), Corpora.of_index(index), analyzer)
+    requests = requests.withColumn("corpus", F.lit(0))
+    return _search(requests, Corpora.of_index(index), analyzer, vectors)
 
 
 def search_with_settings(
@@ -152,11 +162,14 @@ def search_with_settings(
     return reduce(DataFrame.unionByName, answers, spark.createDataFrame([], ANSWER_SCHEMA).limit(0))
 
 
-def _search(requests: DataFrame, corpora: Corpora, analyzer: Analyzer) -> DataFrame:
+def _search(
+    requests: DataFrame, corpora: Corpora, analyzer: Analyzer, vectors: DataFrame | None = None
+) -> DataFrame:
     """Answer requests that each name their `corpus`.
 
     Each distinct query is searched once, and only the postings of terms that some query uses leave
-    the index. A few queries don't even read the others, if the index is stored in term order.
+    the index. A few queries don't even read the others, if the index is stored in term order. Many
+    use most terms anyway, so they take the listings' whole `vectors` if these are at hand.
     """
     text = F.coalesce("query_text", F.lit(""))
     fingerprint = F.unhex(F.sha2(F.concat_ws(":", "corpus", text), 256))
@@ -173,9 +186,10 @@ def _search(requests: DataFrame, corpora: Corpora, analyzer: Analyzer) -> DataFr
     asked = to_unit_length(asked, "query").withColumn("weight", F.col("weight") * F.col("by"))
     query_vectors = materialize(with_vectors(queries.drop("text"), asked, "query"))
 
-    asked_terms = query_vectors.select(F.explode("terms").alias("term")).distinct()
-    reached = join_skewed(corpora.postings, asked_terms, "term", "left_semi")
-    vectors = materialize(with_vectors(corpora.listings, reached, "listing_no"))
+    if vectors is None or n_queries <= NAMED_TERMS:
+        asked_terms = query_vectors.select(F.explode("terms").alias("term")).distinct()
+        reached = join_skewed(corpora.postings, asked_terms, "term", "left_semi")
+        vectors = materialize(with_vectors(corpora.listings, reached, "listing_no"))
     is_reached = F.size("terms") > 0
     unreached = vectors.where(~is_reached).withColumn("level", F.size("scales"))
     fillers = top_k(unreached, ["level"], ["listing_no"], max_k).select(*vectors.columns)

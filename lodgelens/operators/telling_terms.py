@@ -60,8 +60,18 @@ def settle(
     k, corpus = queries["k"].to_numpy().astype(np.int64), queries["corpus"].to_numpy()
     numbers, allowed = listings["listing_no"].to_numpy(), len(held) * CANDIDATE_SHARE
     lists, floors = HeaviestFirst(held, np.nan_to_num(scales).max(axis=0)), best.bars()
-
-    probing = np.flatnonzero((floors <= 0) & (k <= allowed) & (asked.lengths > 0))
+    ceilings = lists.ceilings(asked)
+
+    # A query without any term of the shard scores 0 throughout, and the first listings win ties.
+    is_foreign = (ceilings == 0) & (k <= allowed)
+    filling = np.flatnonzero(is_foreign & (floors < 0))
+    for number in np.unique(corpus[filling]):
+        own, members = filling[corpus[filling] == number], numbers[~np.isnan(scales[number])]
+        counts = np.minimum(k[own], len(members))
+        firsts = members[ranges(np.zeros_like(counts), counts)]
+        best.add_cells(own.repeat(counts), firsts, np.zeros(len(firsts)))
+
+    probing = np.flatnonzero((floors <= 0) & (k <= allowed) & ~is_foreign)
     for first, end in spans(k[probing] * _PROBES, _CANDIDATES_AT_ONCE):
         own = probing[first:end]
         some = asked.take(own)
@@ -69,12 +79,14 @@ def settle(
         scores = lists.products(some, row, column) * np.nan_to_num(scales[corpus[own[row]], column])
         floors[own] = _kth_highest(row, scores, k[own]) - 2 * 10.0**-COMPARED_DECIMALS
 
-    settled = floors > 0
-    for row, column, crowded in lists.candidates(asked, floors, allowed):
+    settled = (floors > 0) | is_foreign
+    hopeful = np.flatnonzero((floors > 0) & (ceilings >= floors))
+    for place, column, crowded in lists.candidates(asked.take(hopeful), floors[hopeful], allowed):
+        row = hopeful[place]
         scores = lists.products(asked, row, column) * scales[corpus[row], column]
         wanted = scores >= floors[row]
         best.add_cells(row[wanted], numbers[column[wanted]], scores[wanted])
-        settled[crowded] = False
+        settled[hopeful[crowded]] = False
     return settled
 
 
@@ -103,6 +115,10 @@ class HeaviestFirst:
         lengths = np.bincount(listings.columns, minlength=listings.width)
         self._lists = SparseRows(lengths, rows[order], listings.weights[order], len(listings))
 
+    def ceilings(self, queries: SparseRows) -> np.ndarray:
+        """The most that each query can score with any listing."""
+        return queries.sums(queries.weights * self._impact_at(queries.columns, 0))
+
     def heads(self, queries: SparseRows, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Up to `counts` promising pairs per query, most of them from its most telling terms."""
         lists, rows = self._lists, queries.rows()

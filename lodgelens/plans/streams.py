@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgelens.operators.factorization import RatingModel, TrainingSet
 from lodgelens.operators.ratings import training_share
+from lodgelens.operators.search import listing_vectors
 from lodgelens.operators.tfidf import SMOOTH, Index
 from lodgelens.plans.run import MODEL_TABLE, Run
 from lodgelens.streaming.inbox import backfill
@@ -77,7 +78,8 @@ def stream_search(spark: SparkSession, data_dir: str, output_dir: str | None = N
         index = Index.load(spark, index_path)
     else:
         index = run.build_index(SMOOTH).save(index_path)
-    table = partial(SearchAnswers, spark, run.path("live_answers"), index, run.analyzer(SMOOTH))
+    analyzer, vectors = run.analyzer(SMOOTH), listing_vectors(index)
+    table = partial(SearchAnswers, spark, run.path("live_answers"), index, analyzer, vectors)
     return backfill(run.raw("search_requests"), "request_id", table)
 
 

@@ -16,19 +16,27 @@ from lodgelens.workspace import materialize
 
 
 class SearchAnswers(LiveTable):
-    """Answers search requests from a stored index."""
-
-    def __init__(self, spark: SparkSession, path: str, index: Index, analyzer: Analyzer) -> None:
+    """Answers search requests from a stored index, faster if given its `listing_vectors` too."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        index: Index,
+        analyzer: Analyzer,
+        vectors: DataFrame | None = None,
+    ) -> None:
         super().__init__(spark, path)
         self._index = index
         self._analyzer = analyzer
+        self._vectors = vectors
 
     def on_stream(self, stream: DataFrame) -> DataFrame:
         return distinct_requests(stream)
 
     def on_batch(self, batch: DataFrame) -> DataFrame:
         requests = wanting_results(materialize(batch, self.spark))
-        return search(requests, self._index, self._analyzer)
+        return search(requests, self._index, self._analyzer, self._vectors)
 
 
 class Recommendations(LiveTable):

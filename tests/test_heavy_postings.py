@@ -32,6 +32,18 @@ def test_queries_without_a_rare_term_are_settled():
     assert best.result()[1].tolist() == expected.ravel().tolist()
 
 
+def test_queries_that_a_shard_has_nothing_for_read_none_of_its_lists(monkeypatch):
+    held, k = np.tile([0.1, 0.0], (1000, 1)), np.full(2, 2)
+    queries = as_vectors(np.eye(2), k=k, corpus=np.zeros(2, int))
+    listings, best = as_vectors(held, listing_no=np.arange(1000)), RunningBest(k, 6)
+    best.add_cells(np.zeros(2, int), np.array([2000, 2001]), np.array([0.9, 0.8]))
+    scales = np.append(np.nan, np.ones(999))[None]
+    monkeypatch.setattr(telling_terms, "gathered", lambda *_: pytest.fail("Lists were read"))
+
+    assert telling_terms.settle(queries, listings, scales, best).all()
+    assert list(zip(*best.result())) == [(0, 2000, 0.9), (0, 2001, 0.8), (1, 1, 0), (1, 2, 0)]
+
+
 def test_the_matches_of_a_batch_do_not_multiply_with_the_shards(spark, monkeypatch):
     monkeypatch.setattr(cosine, "BLOCK_VECTORS", 25)
     queries = [(n, 2, ["t"], [1.0]) for n in range(75)]

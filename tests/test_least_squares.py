@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from lodgelens.operators.kernels import as_matrix
-from lodgelens.operators.least_squares import as_lists, solve_block, solve_ridge
+from lodgelens.operators.least_squares import as_lists, read_messages, solve_block, solve_ridge
 
 
 def test_a_block_of_many_ids_is_solved_in_little_memory():
@@ -37,6 +37,23 @@ def test_a_block_of_many_ids_is_solved_in_little_memory():
     assert error == pytest.approx(0, abs=1e-5)
 
 
+def test_the_messages_of_many_blocks_are_read_without_a_second_copy():
+    rng = np.random.default_rng(3)
+    ids, vectors = rng.permutation(200_000).astype(np.int32), rng.random((200_000, 10), np.float32)
+    unshared = pa.nulls(len(ids), pa.list_(pa.float64()))
+    messages = pa.table({"id": ids, "factors": as_lists(vectors[ids]), "equations": unshared})
+
+    tracemalloc.start()
+    try:
+        _, read = read_messages(pa.Table.from_batches(messages.to_batches(10_000)), 10, 0.5)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+    assert (read == vectors).all()
+    assert peak < 1.3 * vectors.nbytes
+
+
 @pytest.mark.parametrize("size", [1, 5, 10])
 def test_systems_are_solved_together_as_exactly_as_one_by_one(monkeypatch, size):
     rng = np.random.default_rng(2)

@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from lodgelens.operators import cosine, factorization
+from lodgelens.operators import cosine, factorization, packing
 from lodgelens.operators.factorization import AlsSettings, TrainingSet
 from tests.support import table
 
@@ -24,6 +24,16 @@ def test_a_block_that_arrives_in_many_batches_is_packed_whole(spark, configure):
     assert [(row["key"], row["terms"], row["weights"]) for row in block.to_pylist()] == rows
 
 
+def test_pieces_that_are_packed_as_they_come_keep_their_blocks_and_order(monkeypatch):
+    monkeypatch.setattr(packing, "_BYTES_AT_ONCE", 300)
+    rows = pa.table({"block": np.arange(100) % 3, "id": np.arange(100)})
+    packed = packing.pack_pieces(rows[first : first + 10] for first in range(0, 100, 10))
+    assert len(packed) == 5 * 3
+    for block in range(3):
+        own = packed["packed"].filter(packed["block"].to_numpy() == block)
+        assert packing.unpack(*own)["id"].to_pylist() == list(range(block, 100, 3))
+
+
 def test_an_iteration_moves_a_row_per_pair_of_blocks(spark, monkeypatch):
     monkeypatch.setattr(factorization, "RATINGS_PER_BLOCK", 200)
     rng = np.random.default_rng(1)

@@ -6,15 +6,27 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lodgelens.functions.reviews import HIGH_LEVEL
+from lodgelens.operators import search
 from lodgelens.operators.analyzers import PlainWords
 from lodgelens.operators.tfidf import SMOOTH, Index, build_index
+from lodgelens.plans.search import search_smooth
+from lodgelens.plans.streams import stream_search
 from lodgelens.schemas import RAW_TABLES
 from lodgelens.sources.store import StoredTable
 from lodgelens.streaming.inbox import backfill, read_inbox
 from lodgelens.streaming.live_table import LiveTable
 from lodgelens.streaming.requests import SearchAnswers
 from lodgelens.streaming.reviews import BestReviews, MonthlyTrend, TopWords, TypedReviews
-from tests.support import raw_table, review, table, tuples, words
+from tests.support import (
+    assert_same_rows,
+    listing,
+    raw_table,
+    review,
+    table,
+    tuples,
+    words,
+    write_raw_tables,
+)
 
 
 def deliver(live: LiveTable, *rows: dict, name: str = "hotel_reviews") -> None:
@@ -85,6 +97,19 @@ def test_a_request_repeated_after_a_restart_is_answered_once(spark, tmp_path):
     assert tuples(answers.read()) == [(1, 1, 2, 1.0), (2, 1, 1, 0.0), (2, 2, 2, 0.0)]
 
 
+def test_the_index_is_regrouped_once_for_all_deliveries(spark, tmp_path, monkeypatch):
+    hotels = [listing(n, hotel_description=f"w{n} v{n % 3}") for n in range(8)]
+    requests = [{"request_id": n, "query_text": f"w{2 * n} v{n}"} for n in range(6)]
+    folder = write_raw_tables(tmp_path, hotels=hotels, search_requests=requests)
+    expected = tuples(search_smooth(spark, folder).drop("hotel_id"))
+    keys, with_vectors = [], search.with_vectors
+    monkeypatch.setattr(search, "NAMED_TERMS", 0)
+    monkeypatch.setattr(search, "with_vectors", lambda *a: keys.append(a[2]) or with_vectors(*a))
+    assert_same_rows(tuples(stream_search(spark, folder)), expected)
+    assert len(expected) == 30
+    assert keys.count("listing_no") == 1
+
+
 def test_a_backfill_can_be_repeated_on_a_longer_history(spark, tmp_path):
     for length in (4, 6):
         history = raw_table(spark, "hotel_reviews", [review(n) for n in range(length)])
