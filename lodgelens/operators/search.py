@@ -116,8 +116,7 @@ class Corpora(NamedTuple):
 
 def listing_vectors(index: Index) -> DataFrame:
     """The weights of an index regrouped by listing and stored, to serve several searches."""
-    corpus = Corpora.of_index(index)
-    return materialize(with_vectors(corpus.listings, corpus.postings, "listing_no"))
+    return materialize(index.vectors().withColumn("scales", F.array(F.lit(1.0))))
 
 
 def search(
@@ -130,7 +129,11 @@ def search(
     index again and again saves work by passing its `listing_vectors`.
     """
     requests = requests.withColumn("corpus", F.lit(0))
-    return _search(requests, Corpora.of_index(index), analyzer, vectors)
+
+    def whole_vectors() -> DataFrame:
+        return listing_vectors(index) if vectors is None else vectors
+
+    return _search(requests, Corpora.of_index(index), analyzer, whole_vectors)
 
 
 def search_with_settings(
@@ -163,13 +166,16 @@ def search_with_settings(
 
 
 def _search(
-    requests: DataFrame, corpora: Corpora, analyzer: Analyzer, vectors: DataFrame | None = None
+    requests: DataFrame,
+    corpora: Corpora,
+    analyzer: Analyzer,
+    whole_vectors: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
     """Answer requests that each name their `corpus`.
 
     Each distinct query is searched once, and only the postings of terms that some query uses leave
     the index. A few queries don't even read the others, if the index is stored in term order. Many
-    use most terms anyway, so they take the listings' whole `vectors` if these are at hand.
+    use most terms anyway, so they take the listings' `whole_vectors` if these are at hand.
     """
     text = F.coalesce("query_text", F.lit(""))
     fingerprint = F.unhex(F.sha2(F.concat_ws(":", "corpus", text), 256))
@@ -186,7 +192,9 @@ def _search(
     asked = to_unit_length(asked, "query").withColumn("weight", F.col("weight") * F.col("by"))
     query_vectors = materialize(with_vectors(queries.drop("text"), asked, "query"))
 
-    if vectors is None or n_queries <= NAMED_TERMS:
+    if whole_vectors and n_queries > NAMED_TERMS:
+        vectors = whole_vectors()
+    else:
         asked_terms = query_vectors.select(F.explode("terms").alias("term")).distinct()
         reached = join_skewed(corpora.postings, asked_terms, "term", "left_semi")
         vectors = materialize(with_vectors(corpora.listings, reached, "listing_no"))
