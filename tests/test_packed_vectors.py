@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lodgelens.operators.tfidf import LOG2, SMOOTH, weigh_postings
+from lodgelens.operators.neighbours import nearest_listings
+from lodgelens.operators.tfidf import LOG2, SMOOTH, weigh_postings, without_common_terms
 from tests.support import assert_same_rows, table, tuples
 
 COUNTS = [{"a": 2, "b": 1}, {"a": 1, "c": 3}, {"a": 1}, {}, {"a": 4, "b": 2}, {"a": 1, "d": 1}]
@@ -27,3 +28,14 @@ def assert_packed_without_a_window(index, capsys):
 @pytest.mark.parametrize("scheme", [SMOOTH, LOG2], ids=lambda scheme: scheme.name)
 def test_a_new_index_is_packed_without_shuffling_each_weight(spark, capsys, scheme):
     assert_packed_without_a_window(index_of(spark, COUNTS, scheme), capsys)
+
+
+def test_a_pruned_index_is_packed_without_shuffling_each_weight(spark, capsys):
+    assert_packed_without_a_window(without_common_terms(index_of(spark, COUNTS), 2), capsys)
+
+
+def test_texts_with_huge_counts_are_not_taken_for_copies(spark):
+    counts = [{"a": 10**8, "b": times * 10**8} for times in (1, 1, 9, 9)]
+    found = nearest_listings(index_of(spark, counts), k=1)
+    pairs = tuples(found.select("listing_no", "similar_listing_no"))
+    assert pairs == [(0, 1), (1, 0), (2, 3), (3, 2)]
