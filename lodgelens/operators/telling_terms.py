@@ -62,8 +62,8 @@ def settle(
     lists, floors = HeaviestFirst(held, np.nan_to_num(scales).max(axis=0)), best.bars()
     ceilings = lists.ceilings(asked)
 
-    # A query without any term of the shard scores 0 throughout, and the first listings win ties.
-    is_foreign = (ceilings == 0) & (k <= allowed)
+    # A query whose terms are all in other shards scores 0 here, and the first listings win ties.
+    is_foreign = (asked.lengths > 0) & (ceilings == 0) & (k <= allowed)
     filling = np.flatnonzero(is_foreign & (floors < 0))
     for number in np.unique(corpus[filling]):
         own, members = filling[corpus[filling] == number], numbers[~np.isnan(scales[number])]
