@@ -116,7 +116,10 @@ class Corpora(NamedTuple):
 
 def listing_vectors(index: Index) -> DataFrame:
     """The weights of an index regrouped by listing and stored, to serve several searches."""
-    return materialize(index.vectors().withColumn("scales", F.array(F.lit(1.0))))
+    if index.unscaled is not None:
+        return materialize(index.vectors().withColumn("scales", F.array(F.lit(1.0))))
+    corpus = Corpora.of_index(index)
+    return materialize(with_vectors(corpus.listings, corpus.postings, "listing_no"))
 
 
 def search(
